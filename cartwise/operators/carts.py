@@ -63,7 +63,7 @@ def cart_metrics(cart_lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"),
         F.sum(F.col("price") * F.col("quantity")).cast("decimal(38,2)").alias("total"),
         F.sum("quantity").alias("_units"),
-        F.avg("price").cast("double").alias("avg_line_price"),
+        F.avg(F.col("price").cast("double")).alias("avg_line_price"),
     ).select(
         "cart_id", "distinct_products", "line_count", "total",
         F.try_divide(F.col("total").cast("double"), F.col("_units").cast("double")).alias("avg_unit_price"),

@@ -202,5 +202,5 @@ def daily_sales(facts: DataFrame) -> DataFrame:
         F.sum("total_price").cast("decimal(28,2)").alias("total_sales"),
         F.sum("quantity").cast("long").alias("total_quantity"),
         F.countDistinct("customer_id").alias("unique_customers"),
-        F.avg("total_price").cast("double").alias("avg_transaction"),
+        F.avg(F.col("total_price").cast("double")).alias("avg_transaction"),
     )

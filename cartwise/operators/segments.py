@@ -28,7 +28,7 @@ def customer_features(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Per purchasing customer: distinct products, mean line price, total spend, line count."""
     return customer_lines(facts, products).groupBy("customer_id").agg(
         F.countDistinct("product_id").alias("unique_products"),
-        F.avg("total_price").cast("double").alias("avg_transaction"),
+        F.avg(F.col("total_price").cast("double")).alias("avg_transaction"),
         F.sum("total_price").cast("decimal(28,2)").alias("total_spent"),
         F.count(F.lit(1)).alias("purchase_frequency"),
     )
@@ -38,13 +38,16 @@ def standardize(features: DataFrame, cols: tuple[str, ...] = FEATURES, prefix: s
     """Z-scores with the population deviation over rows without a null feature; 0 for a constant column.
 
     The means and deviations form one aggregate row that is attached to every
-    point (a one-row broadcast), so no shuffle of the points is needed.
+    point (a one-row broadcast), so no shuffle of the points is needed.  A column
+    is constant when its minimum equals its maximum, which is exact, whereas a
+    merged floating-point deviation of equal values need not be exactly 0.
     """
     rows = features.dropna(subset=list(cols))
     stats = rows.agg(*[x for c in cols for x in (
-        F.avg(F.col(c).cast("double")).alias(f"_m_{c}"), F.stddev_pop(F.col(c).cast("double")).alias(f"_s_{c}"))])
+        F.avg(F.col(c).cast("double")).alias(f"_m_{c}"), F.stddev_pop(F.col(c).cast("double")).alias(f"_s_{c}"),
+        (F.min(c) == F.max(c)).alias(f"_c_{c}"))])
     z = [
-        F.when(F.col(f"_s_{c}") == 0, F.lit(0.0)).otherwise(
+        F.when(F.col(f"_c_{c}"), F.lit(0.0)).otherwise(
             (F.col(c).cast("double") - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).alias(f"{prefix}{c}")
         for c in cols
     ]

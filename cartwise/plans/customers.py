@@ -136,3 +136,125 @@ def demographic_category_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def category_naive_bayes(spark: SparkSession, data_dir: str, weighted: bool = True) -> DataFrame:
     """Naive Bayes from demographics to bought category, weighted by line counts, with accuracy."""
     return segments.category_naive_bayes(demographic_category_counts(spark, data_dir), weighted)
+
+
+# DuckDB oracles of the jobs above, over the raw tables.
+CUSTOMER_FEATURES_SQL = """
+SELECT f.customer_id, count(DISTINCT f.product_id) AS unique_products, avg(f.total_price::DOUBLE) AS avg_transaction,
+       sum(f.total_price) AS total_spent, count(*) AS purchase_frequency
+FROM fact_transactions f JOIN products p ON f.product_id = p.product_id
+WHERE f.customer_id IS NOT NULL GROUP BY f.customer_id
+"""
+
+STANDARDIZE_FEATURES_SQL = """
+WITH r AS (SELECT customer_id, unique_products::DOUBLE AS x1, avg_transaction::DOUBLE AS x2, total_spent::DOUBLE AS x3,
+                  purchase_frequency::DOUBLE AS x4
+           FROM ({features}) WHERE avg_transaction IS NOT NULL AND total_spent IS NOT NULL),
+s AS (SELECT avg(x1) m1, stddev_pop(x1) s1, min(x1) = max(x1) c1, avg(x2) m2, stddev_pop(x2) s2, min(x2) = max(x2) c2,
+             avg(x3) m3, stddev_pop(x3) s3, min(x3) = max(x3) c3, avg(x4) m4, stddev_pop(x4) s4, min(x4) = max(x4) c4
+      FROM r)
+SELECT customer_id,
+       CASE WHEN c1 THEN 0 ELSE (x1 - m1) / s1 END AS z_unique_products,
+       CASE WHEN c2 THEN 0 ELSE (x2 - m2) / s2 END AS z_avg_transaction,
+       CASE WHEN c3 THEN 0 ELSE (x3 - m3) / s3 END AS z_total_spent,
+       CASE WHEN c4 THEN 0 ELSE (x4 - m4) / s4 END AS z_purchase_frequency
+FROM r, s
+"""
+
+SILHOUETTE_BY_SEGMENT_SQL = """
+WITH prof AS ({profiles}),
+pts AS (SELECT z.*, p.customer_segment AS label FROM ({standardized}) z
+        JOIN prof p ON p.customer_id = z.customer_id WHERE p.customer_segment IS NOT NULL),
+per AS (SELECT a.customer_id AS i, a.label AS li, b.label AS lj,
+               avg(sqrt((a.z_unique_products - b.z_unique_products) ^ 2 + (a.z_avg_transaction - b.z_avg_transaction) ^ 2
+                   + (a.z_total_spent - b.z_total_spent) ^ 2
+                   + (a.z_purchase_frequency - b.z_purchase_frequency) ^ 2)) AS md
+        FROM pts a JOIN pts b ON a.customer_id <> b.customer_id GROUP BY ALL),
+ab AS (SELECT p.customer_id AS i, p.label AS li, max(CASE WHEN lj = li THEN md END) AS a,
+              min(CASE WHEN lj <> li THEN md END) AS b
+       FROM pts p LEFT JOIN per ON per.i = p.customer_id GROUP BY ALL),
+sv AS (SELECT li, CASE WHEN a IS NULL OR b IS NULL OR greatest(a, b) = 0 THEN 0 ELSE (b - a) / greatest(a, b) END AS s
+       FROM ab)
+SELECT li AS label, count(*) AS size, avg(s) AS silhouette FROM sv GROUP BY li
+UNION ALL SELECT 'ALL', count(*), avg(s) FROM sv
+"""
+
+RFM_METRICS_SQL = """
+SELECT f.customer_id, date_diff('day', max(strptime(f.time_id::VARCHAR, '%Y%m%d')::DATE), current_date) AS recency_days,
+       count(DISTINCT f.transaction_id) AS frequency, coalesce(sum(f.total_price), 0) AS monetary
+FROM fact_transactions f JOIN products p ON f.product_id = p.product_id
+WHERE f.customer_id IS NOT NULL GROUP BY f.customer_id
+"""
+
+RFM_SEGMENTS_SQL = """
+WITH m AS ({metrics}),
+e AS (SELECT quantile_cont(recency_days::DOUBLE, [0.2, 0.4, 0.6, 0.8]) AS re,
+             quantile_cont(monetary::DOUBLE, [0.2, 0.4, 0.6, 0.8]) AS me, count(*) AS n FROM m),
+r AS (SELECT m.*, row_number() OVER (ORDER BY frequency, customer_id) AS fr FROM m),
+s AS (SELECT r.customer_id, r.recency_days, r.frequency, r.monetary,
+             6 - least(5, 1 + len(list_filter(e.re, lambda x: x < r.recency_days::DOUBLE))) AS r_score,
+             CASE WHEN e.n <= 1 THEN 1 ELSE greatest(1, ceil(5.0 * (r.fr - 1) / (e.n - 1)))::INTEGER END AS f_score,
+             least(5, 1 + len(list_filter(e.me, lambda x: x < r.monetary::DOUBLE))) AS m_score
+      FROM r, e)
+SELECT *, r_score + f_score + m_score AS rfm_score,
+       CASE WHEN r_score + f_score + m_score >= 12 THEN 'Champions'
+            WHEN r_score + f_score + m_score >= 10 THEN 'Loyal Customers'
+            WHEN r_score + f_score + m_score >= 8 THEN 'Potential Loyalists'
+            WHEN r_score + f_score + m_score >= 6 THEN 'At Risk' ELSE 'Needs Attention' END AS segment
+FROM s
+"""
+
+RFM_SUMMARY_SQL = """
+SELECT segment, count(*) AS customers, count(*) * 100.0 / sum(count(*)) OVER () AS share_pct
+FROM ({segments}) GROUP BY segment
+"""
+
+DEMOGRAPHIC_CATEGORY_COUNTS_SQL = """
+WITH prof AS ({profiles})
+SELECT pr.age_group, pr.location, pr.customer_segment, p.category, count(*) AS line_count
+FROM fact_transactions f JOIN products p ON f.product_id = p.product_id JOIN prof pr ON pr.customer_id = f.customer_id
+WHERE f.customer_id IS NOT NULL GROUP BY ALL
+"""
+
+CATEGORY_NAIVE_BAYES_SQL = """
+WITH cells AS (SELECT * FROM ({counts}) WHERE age_group IS NOT NULL AND location IS NOT NULL
+               AND customer_segment IS NOT NULL AND category IS NOT NULL),
+ca AS (SELECT age_group, dense_rank() OVER (ORDER BY age_group) - 1 AS xa FROM (SELECT DISTINCT age_group FROM cells)),
+cl AS (SELECT location, dense_rank() OVER (ORDER BY location) - 1 AS xl FROM (SELECT DISTINCT location FROM cells)),
+cs AS (SELECT customer_segment, dense_rank() OVER (ORDER BY customer_segment) - 1 AS xs
+       FROM (SELECT DISTINCT customer_segment FROM cells)),
+cc AS (SELECT category, dense_rank() OVER (ORDER BY category) - 1 AS y FROM (SELECT DISTINCT category FROM cells)),
+coded AS (SELECT c.*, xa, xl, xs, y, line_count::DOUBLE AS w FROM cells c JOIN ca USING (age_group)
+          JOIN cl USING (location) JOIN cs USING (customer_segment) JOIN cc USING (category)),
+cls AS (SELECT category AS name, y AS code, sum(w) AS nc, sum(w * xa) AS s0, sum(w * xl) AS s1, sum(w * xs) AS s2
+        FROM coded GROUP BY category, y),
+par AS (SELECT name, code, ln(nc / (SELECT sum(w) FROM coded)) AS prior,
+               ln((s0 + 1.0) / (s0 + s1 + s2 + 3.0)) AS l0, ln((s1 + 1.0) / (s0 + s1 + s2 + 3.0)) AS l1,
+               ln((s2 + 1.0) / (s0 + s1 + s2 + 3.0)) AS l2 FROM cls),
+best AS (SELECT c.*, p.name AS pred FROM coded c, par p
+         QUALIFY row_number() OVER (PARTITION BY c.age_group, c.location, c.customer_segment, c.category
+                                    ORDER BY p.prior + c.xa * p.l0 + c.xl * p.l1 + c.xs * p.l2 DESC, p.code) = 1)
+SELECT age_group, location, customer_segment, category, pred AS predicted_category, pred = category AS correct,
+       sum(CASE WHEN pred = category THEN w ELSE 0 END) OVER () / sum(w) OVER () AS accuracy
+FROM best
+"""
+
+
+def oracle(name: str) -> str:
+    """The DuckDB oracle of one customer job."""
+    from cartwise.plans.warehouse import LATEST_PROFILES_SQL
+
+    standardized = STANDARDIZE_FEATURES_SQL.format(features=CUSTOMER_FEATURES_SQL)
+    segments_sql = RFM_SEGMENTS_SQL.format(metrics=RFM_METRICS_SQL)
+    counts = DEMOGRAPHIC_CATEGORY_COUNTS_SQL.format(profiles=LATEST_PROFILES_SQL)
+    return {
+        "customer_features": CUSTOMER_FEATURES_SQL,
+        "standardize_features": standardized,
+        "silhouette_by_segment": SILHOUETTE_BY_SEGMENT_SQL.format(profiles=LATEST_PROFILES_SQL,
+                                                                  standardized=standardized),
+        "rfm_metrics": RFM_METRICS_SQL,
+        "rfm_segmentation_run": segments_sql,
+        "rfm_summary": RFM_SUMMARY_SQL.format(segments=segments_sql),
+        "demographic_category_counts": counts,
+        "category_naive_bayes": CATEGORY_NAIVE_BAYES_SQL.format(counts=counts),
+    }[name]

@@ -52,6 +52,53 @@ FROM pairs JOIN freq fa ON fa.item = antecedent JOIN freq fb ON fb.item = conseq
 WHERE pc::DOUBLE / fa.c >= 0.3
 """
 
+# Visit baskets of the fact table (a test oracle).
+BASKETS_BY_VISIT_SQL = """
+SELECT f.customer_id, f.time_id, list_sort(list_distinct(list(p.name))) AS items,
+       len(list_distinct(list(p.name))) AS n_items, count(*) AS n_lines
+FROM fact_transactions f JOIN products p ON f.product_id = p.product_id
+WHERE f.customer_id IS NOT NULL
+GROUP BY f.customer_id, f.time_id
+"""
+
+# Customer baskets of the typed feed (a test oracle).
+BASKETS_BY_CUSTOMER_SQL = """
+WITH typed AS ({purchases})
+SELECT member_id, list_sort(list_distinct(list(item))) AS items, len(list_distinct(list(item))) AS n_items,
+       count(*) AS n_lines
+FROM typed WHERE member_id IS NOT NULL AND item IS NOT NULL GROUP BY member_id
+"""
+
+# Frequent items of the visit baskets (a test oracle).
+FREQUENT_ITEMS_SQL = """
+WITH sets AS (
+  SELECT DISTINCT f.customer_id, f.time_id, p.name AS item
+  FROM fact_transactions f JOIN products p ON f.product_id = p.product_id WHERE f.customer_id IS NOT NULL),
+n AS (SELECT count(*)::DOUBLE AS n FROM (SELECT DISTINCT customer_id, time_id FROM sets))
+SELECT item, count(*) AS basket_count, count(*) / any_value(n.n) AS support
+FROM sets, n GROUP BY item HAVING count(*) >= 0.01 * any_value(n.n)
+"""
+
+# Pair counts of frequent items over visit baskets (a test oracle).
+PAIR_COUNTS_SQL = """
+WITH sets AS (
+  SELECT DISTINCT f.customer_id, f.time_id, p.name AS item
+  FROM fact_transactions f JOIN products p ON f.product_id = p.product_id WHERE f.customer_id IS NOT NULL),
+n AS (SELECT count(*)::DOUBLE AS n FROM (SELECT DISTINCT customer_id, time_id FROM sets)),
+freq AS (SELECT item FROM sets, n GROUP BY item HAVING count(*) >= 0.01 * any_value(n.n)),
+fs AS (SELECT s.* FROM sets s JOIN freq USING (item))
+SELECT a.item AS item_a, b.item AS item_b, count(*) AS pair_count
+FROM fs a JOIN fs b ON a.customer_id = b.customer_id AND a.time_id = b.time_id AND a.item < b.item
+GROUP BY 1, 2
+"""
+
+TOP_RULES_SQL = """
+SELECT rank, antecedent, consequent, users_bought, support, confidence, lift,
+       CASE WHEN lift > 1.5 THEN 'strong' WHEN lift > 1 THEN 'moderate' ELSE 'negative' END AS lift_label
+FROM (SELECT *, row_number() OVER (ORDER BY confidence DESC, antecedent, consequent) AS rank FROM ({rules}))
+WHERE rank <= 10
+"""
+
 ALSO_BOUGHT_SQL = """
 SELECT antecedent, rank, consequent, confidence_pct, lift, users_bought FROM (
   SELECT antecedent, consequent, 100 * confidence AS confidence_pct, lift, users_bought,
@@ -127,3 +174,18 @@ __all__ = [
     "baskets_by_visit", "baskets_by_customer", "frequent_items", "pair_counts",
     "association_rules_by_customer", "rule_mining_job", "top_rules", "also_bought",
 ]
+
+
+def oracle(name: str) -> str:
+    """The DuckDB oracle of one mining job."""
+    visit = rules_sql()
+    return {
+        "baskets_by_visit": BASKETS_BY_VISIT_SQL,
+        "baskets_by_customer": BASKETS_BY_CUSTOMER_SQL.format(purchases=PURCHASES_SQL),
+        "frequent_items": FREQUENT_ITEMS_SQL,
+        "pair_counts": PAIR_COUNTS_SQL,
+        "association_rules_by_customer": customer_rules_sql(),
+        "rule_mining_job": visit,
+        "top_rules": TOP_RULES_SQL.format(rules=visit),
+        "also_bought": ALSO_BOUGHT_SQL.format(rules=customer_rules_sql()),
+    }[name]

@@ -96,3 +96,106 @@ def quality_check_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     log.write.mode("append").parquet(path)
     return spark.read.parquet(path).filter(F.col("check_date") == F.lit(checked_at).cast("timestamp_ntz")).select(
         "rule_name", "table_name", "records_affected", "severity")
+
+
+# DuckDB oracles of the jobs above, over the raw tables.
+LIST_PRODUCTS_SQL = """
+SELECT product_id, name, category, price, img FROM products ORDER BY product_id LIMIT 50
+"""
+
+PRODUCTS_BY_POPULARITY_SQL = """
+SELECT row_number() OVER (ORDER BY coalesce(n, 0) DESC, p.product_id) AS rank, p.product_id, name, category, price,
+       coalesce(n, 0) AS total_purchases
+FROM products p LEFT JOIN (SELECT product_id, count(*) AS n FROM fact_transactions GROUP BY product_id) f
+  ON p.product_id = f.product_id
+"""
+
+DISTINCT_CATEGORIES_SQL = """
+SELECT DISTINCT category FROM products WHERE category IS NOT NULL
+"""
+
+SEARCH_PRODUCTS_SQL = """
+SELECT product_id, name, category, price, img FROM products WHERE contains(lower(name), 'milk')
+"""
+
+RESOLVE_CART_ITEMS_SQL = """
+SELECT DISTINCT c.cart_id, p.product_id, p.name, p.category, p.price, p.img
+FROM cart_lines c JOIN products p ON c.product_id = p.product_id
+"""
+
+CO_PURCHASE_LOOKUP_SQL = """
+WITH cart AS (SELECT DISTINCT cart_id, product_id FROM cart_lines WHERE product_id IS NOT NULL)
+SELECT c.cart_id, e.product_id, s.name AS source_name, e.recommended_product_id, t.name, t.price, t.category, t.img,
+       e.match_percentage, e.users_bought
+FROM cart c JOIN co_purchases e ON e.product_id = c.product_id
+JOIN products s ON s.product_id = e.product_id
+JOIN products t ON t.product_id = e.recommended_product_id
+WHERE NOT EXISTS (SELECT 1 FROM cart c2 WHERE c2.cart_id = c.cart_id AND c2.product_id = e.recommended_product_id)
+"""
+
+OLAP_ROLLUP_SQL = """
+SELECT category AS dimension_value, sum(total_price) AS total_sales, sum(quantity) AS total_quantity,
+       count(DISTINCT customer_id) AS unique_customers
+FROM fact_transactions GROUP BY category
+"""
+
+OLAP_DRILLDOWN_SQL = """
+SELECT row_number() OVER (ORDER BY total_sales DESC NULLS LAST, name) AS rank, name, total_sales, total_quantity
+FROM (SELECT p.name, sum(f.total_price) AS total_sales, sum(f.quantity) AS total_quantity
+      FROM fact_transactions f JOIN products p ON f.product_id = p.product_id
+      WHERE f.category = 'dairy' GROUP BY p.name)
+ORDER BY rank LIMIT 10
+"""
+
+OLAP_SLICE_DICE_SQL = """
+WITH prof AS ({latest_profiles})
+SELECT pr.location AS dimension_value, sum(f.total_price) AS total_sales, sum(f.quantity) AS total_quantity,
+       count(DISTINCT f.customer_id) AS unique_customers
+FROM fact_transactions f LEFT JOIN prof pr ON f.customer_id = pr.customer_id
+WHERE f.category IN ('dairy', 'bakery', 'beverages') AND f.time_id // 10000 = 2024
+  AND pr.customer_segment IN ('Premium', 'Regular')
+GROUP BY pr.location
+"""
+
+DQ_NEGATIVE_PRICES_SQL = """
+SELECT count(*) FILTER (WHERE total_price < 0) AS records_affected, 'ERROR' AS severity FROM fact_transactions
+"""
+
+DQ_NULL_CUSTOMERS_SQL = """
+SELECT count(*) FILTER (WHERE customer_id IS NULL) AS records_affected, 'WARNING' AS severity FROM fact_transactions
+"""
+
+DQ_DUPLICATES_SQL = """
+SELECT count(*) AS records_affected, 'WARNING' AS severity FROM (
+  SELECT customer_id, product_id, time_id FROM fact_transactions GROUP BY ALL HAVING count(*) > 1)
+"""
+
+DQ_ORPHANS_SQL = """
+SELECT count(*) AS records_affected, 'ERROR' AS severity FROM fact_transactions f
+WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = f.product_id)
+"""
+
+QUALITY_CHECK_RUN_SQL = f"""
+SELECT * FROM (
+  SELECT 'negative_prices' AS rule_name, 'fact_transactions' AS table_name, records_affected, severity
+  FROM ({DQ_NEGATIVE_PRICES_SQL})
+  UNION ALL SELECT 'null_customers', 'fact_transactions', records_affected, severity FROM ({DQ_NULL_CUSTOMERS_SQL})
+  UNION ALL SELECT 'duplicates', 'fact_transactions', records_affected, severity FROM ({DQ_DUPLICATES_SQL})
+  UNION ALL SELECT 'orphans', 'fact_transactions', records_affected, severity FROM ({DQ_ORPHANS_SQL}))
+WHERE records_affected > 0
+"""
+
+
+def oracle(name: str) -> str:
+    """The DuckDB oracle of one catalog, OLAP or quality job."""
+    from cartwise.plans.warehouse import LATEST_PROFILES_SQL
+
+    return {
+        "list_products": LIST_PRODUCTS_SQL, "products_by_popularity": PRODUCTS_BY_POPULARITY_SQL,
+        "distinct_categories": DISTINCT_CATEGORIES_SQL, "search_products": SEARCH_PRODUCTS_SQL,
+        "resolve_cart_items": RESOLVE_CART_ITEMS_SQL, "co_purchase_lookup": CO_PURCHASE_LOOKUP_SQL,
+        "olap_rollup": OLAP_ROLLUP_SQL, "olap_drilldown": OLAP_DRILLDOWN_SQL,
+        "olap_slice_dice": OLAP_SLICE_DICE_SQL.format(latest_profiles=LATEST_PROFILES_SQL),
+        "dq_negative_prices": DQ_NEGATIVE_PRICES_SQL, "dq_null_customers": DQ_NULL_CUSTOMERS_SQL,
+        "dq_duplicates": DQ_DUPLICATES_SQL, "dq_orphans": DQ_ORPHANS_SQL, "quality_check_run": QUALITY_CHECK_RUN_SQL,
+    }[name]

@@ -228,3 +228,163 @@ __all__ = [
     "customer_dimension_upsert", "warehouse_full_load", "incremental_load", "etl_history",
     "daily_sales_refresh", "daily_sales_late_update",
 ]
+
+
+# DuckDB oracles of the jobs above, over the raw tables.
+def _norm_sql(col: str) -> str:
+    return rf"lower(nullif(regexp_replace({col}, '^\s+|\s+$', '', 'g'), ''))"
+
+
+def _title_sql(col: str) -> str:
+    trimmed = rf"nullif(regexp_replace({col}, '^\s+|\s+$', '', 'g'), '')"
+    return (f"CASE WHEN {trimmed} IS NULL THEN NULL ELSE array_to_string(list_transform(string_split(lower({trimmed}),"
+            " ' '), lambda w: array_to_string(list_transform(string_split(w, '-'), lambda p: upper(p[1]) || p[2:]), '-')), ' ')"
+            " END")
+
+
+def _time_id_sql(col: str) -> str:
+    return f"(year({col}) * 10000 + month({col}) * 100 + day({col}))::INTEGER"
+
+
+LATEST_PRICES_SQL = f"""
+SELECT name, price FROM (
+  SELECT {_norm_sql('item')} AS name, price,
+         row_number() OVER (PARTITION BY {_norm_sql('item')} ORDER BY effective_from DESC, price DESC) AS rn
+  FROM price_list WHERE price IS NOT NULL)
+WHERE rn = 1 AND name IS NOT NULL
+"""
+
+LATEST_PROFILES_SQL = f"""
+SELECT customer_id, age_group, location, customer_segment, registration_date, last_updated FROM (
+  SELECT customer_id, age_group, {_title_sql('location')} AS location, customer_segment, registration_date,
+         last_updated,
+         row_number() OVER (PARTITION BY customer_id ORDER BY last_updated DESC, age_group DESC NULLS LAST,
+                            {_title_sql('location')} DESC NULLS LAST, customer_segment DESC NULLS LAST) AS rn
+  FROM customer_profiles WHERE customer_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+PRODUCT_CATALOG_SQL = """
+WITH typed AS ({purchases}),
+names AS (SELECT DISTINCT item AS name FROM typed WHERE item IS NOT NULL),
+prices AS ({prices})
+SELECT row_number() OVER (ORDER BY n.name) AS product_id, n.name, pr.price, 0 AS total_purchases,
+       translate(n.name, '/-', '  ') AS keywords
+FROM names n LEFT JOIN prices pr ON pr.name = n.name
+"""
+
+CATEGORIZE_PRODUCTS_SQL = """
+SELECT p.product_id, p.name, coalesce(arg_min(k.category, k.priority), 'other') AS category
+FROM products p LEFT JOIN category_keywords k ON contains(lower(p.name), k.keyword)
+GROUP BY p.product_id, p.name
+"""
+
+DIM_TIME_SQL = f"""
+WITH typed AS ({{purchases}})
+SELECT {_time_id_sql('d')} AS time_id, d AS date, 0 AS hour, day(d) AS day, month(d) AS month, year(d) AS year,
+       dayname(d) AS day_of_week, isodow(d) >= 6 AS is_weekend
+FROM (SELECT DISTINCT purchase_date AS d FROM typed WHERE purchase_date IS NOT NULL)
+"""
+
+LOAD_FACTS_SQL = f"""
+WITH typed AS ({{purchases}})
+SELECT t.seq AS transaction_id, t.member_id AS customer_id, p.product_id, {_time_id_sql('t.purchase_date')} AS time_id,
+       1 AS quantity, p.price AS total_price, 0 AS discount, p.category
+FROM typed t JOIN products p ON {_norm_sql('p.name')} = t.item
+WHERE t.reject_reason IS NULL
+"""
+
+CATALOG_REFRESH_SQL = f"""
+WITH feed AS (SELECT DISTINCT {_norm_sql('item_description')} AS name FROM purchase_lines),
+known AS (SELECT {_norm_sql('name')} AS name FROM products),
+prices AS ({{prices}}),
+new AS (SELECT f.name, pr.price FROM feed f JOIN prices pr ON pr.name = f.name
+        WHERE f.name IS NOT NULL AND f.name NOT IN (SELECT name FROM known WHERE name IS NOT NULL)),
+base AS (SELECT coalesce(max(product_id), 0) AS b FROM products),
+cat AS (SELECT n.name, coalesce(arg_min(k.category, k.priority), 'other') AS category
+        FROM new n LEFT JOIN category_keywords k ON contains(n.name, k.keyword) GROUP BY n.name)
+SELECT product_id, name, category, price, total_purchases, keywords FROM products
+UNION ALL
+SELECT b + row_number() OVER (ORDER BY n.name), n.name, c.category, n.price, 0, translate(n.name, '/-', '  ')
+FROM new n JOIN cat c ON c.name = n.name, base
+"""
+
+CUSTOMER_DIMENSION_SQL = """
+WITH prof AS ({profiles})
+SELECT m.customer_id, 'Customer_' || m.customer_id AS customer_name, p.age_group, p.location, p.customer_segment,
+       p.registration_date, p.last_updated
+FROM (SELECT DISTINCT member_number AS customer_id FROM purchase_lines WHERE member_number IS NOT NULL) m
+LEFT JOIN prof p ON p.customer_id = m.customer_id
+"""
+
+WAREHOUSE_FULL_LOAD_SQL = f"""
+WITH typed AS ({{purchases}}), catalog AS ({{catalog}})
+SELECT t.seq AS transaction_id, t.member_id AS customer_id, c.product_id, {_time_id_sql('t.purchase_date')} AS time_id,
+       1 AS quantity, c.price AS total_price, 0 AS discount, c.category, t.item
+FROM typed t JOIN catalog c ON {_norm_sql('c.name')} = t.item
+WHERE t.reject_reason IS NULL
+"""
+
+INCREMENTAL_LOAD_SQL = f"""
+WITH off AS (SELECT coalesce(max(end_offset), 0) AS o FROM load_audit
+             WHERE status = 'SUCCESS' AND table_name = 'fact_transactions'),
+batch AS (SELECT DISTINCT seq, item_description FROM purchase_lines, off WHERE seq > off.o ORDER BY seq LIMIT 1000),
+known AS (SELECT DISTINCT {_norm_sql('name')} AS item FROM products WHERE name IS NOT NULL),
+checked AS (SELECT seq, {_norm_sql('item_description')} AS item FROM batch)
+SELECT count(*) AS records_read,
+       count(*) FILTER (WHERE item IN (SELECT item FROM known)) AS records_loaded,
+       count(*) FILTER (WHERE item IS NULL OR item NOT IN (SELECT item FROM known)) AS records_rejected,
+       coalesce((SELECT max(seq) FROM checked), (SELECT o FROM off)) AS end_offset
+FROM checked
+"""
+
+ETL_HISTORY_SQL = """
+SELECT row_number() OVER (ORDER BY a.load_date DESC, a.etl_id DESC) AS rank, a.etl_id, a.load_date, a.table_name,
+       a.records_loaded, a.records_rejected, a.status, a.error_message, a.duration_seconds, s.last_success
+FROM load_audit a LEFT JOIN (SELECT table_name, max(load_date) AS last_success FROM load_audit
+                             WHERE status = 'SUCCESS' GROUP BY table_name) s ON s.table_name = a.table_name
+ORDER BY rank LIMIT 10
+"""
+
+DAILY_SALES_SQL = """
+SELECT strptime(time_id::VARCHAR, '%Y%m%d')::DATE AS date, category, sum(total_price) AS total_sales,
+       sum(quantity) AS total_quantity, count(DISTINCT customer_id) AS unique_customers,
+       avg(total_price::DOUBLE) AS avg_transaction
+FROM fact_transactions GROUP BY ALL
+"""
+
+DAILY_SALES_LATE_UPDATE_SQL = f"""
+WITH typed AS ({{purchases}}), catalog AS ({{catalog}}),
+day AS (SELECT max(received_at)::DATE AS d FROM purchase_lines),
+delivery AS (SELECT t.* FROM typed t, day WHERE t.received_at::DATE = day.d AND t.reject_reason IS NULL),
+touched AS (SELECT DISTINCT purchase_date AS date FROM delivery),
+new_facts AS (SELECT d.member_id AS customer_id, c.product_id, {_time_id_sql('d.purchase_date')} AS time_id,
+                     1 AS quantity, c.price AS total_price, c.category
+              FROM delivery d JOIN catalog c ON {_norm_sql('c.name')} = d.item),
+all_facts AS (SELECT customer_id, product_id, time_id, quantity, total_price, category FROM fact_transactions
+              UNION ALL SELECT * FROM new_facts)
+SELECT strptime(time_id::VARCHAR, '%Y%m%d')::DATE AS date, category, sum(total_price) AS total_sales,
+       sum(quantity) AS total_quantity, count(DISTINCT customer_id) AS unique_customers,
+       avg(total_price::DOUBLE) AS avg_transaction
+FROM all_facts WHERE strptime(time_id::VARCHAR, '%Y%m%d')::DATE IN (SELECT date FROM touched)
+GROUP BY ALL
+"""
+
+
+def oracle(name: str) -> str:
+    """The DuckDB oracle of one warehouse job, with its shared parts filled in."""
+    from cartwise.sources.feed import PURCHASES_SQL
+
+    catalog = CATALOG_REFRESH_SQL.format(prices=LATEST_PRICES_SQL)
+    parts = {"purchases": PURCHASES_SQL, "prices": LATEST_PRICES_SQL, "profiles": LATEST_PROFILES_SQL,
+             "catalog": catalog}
+    templates = {
+        "read_purchases": PURCHASES_SQL, "product_catalog": PRODUCT_CATALOG_SQL,
+        "categorize_products": CATEGORIZE_PRODUCTS_SQL, "dim_time": DIM_TIME_SQL, "load_facts": LOAD_FACTS_SQL,
+        "catalog_refresh": CATALOG_REFRESH_SQL, "customer_dimension_upsert": CUSTOMER_DIMENSION_SQL,
+        "warehouse_full_load": WAREHOUSE_FULL_LOAD_SQL, "incremental_load": INCREMENTAL_LOAD_SQL,
+        "etl_history": ETL_HISTORY_SQL, "daily_sales_refresh": DAILY_SALES_SQL,
+        "daily_sales_late_update": DAILY_SALES_LATE_UPDATE_SQL,
+    }
+    sql = templates[name]
+    return sql if name == "read_purchases" else sql.format(**parts)

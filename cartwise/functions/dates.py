@@ -6,23 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day-first feed dates: one or two digit day and month, four digit year.
-DAY_FIRST_PATTERN = r"^(\d{1,2})-(\d{1,2})-(\d{4})$"
+DAY_FIRST_PATTERN = r"^\d{1,2}-\d{1,2}-\d{4}$"
 
 
 def parse_day_first(col: Column | str) -> Column:
     """Parse ``d-m-yyyy`` text to a date; anything else, or an impossible date, is null.
 
-    ``06-01-2024`` is 6 January.  ISO text, slashes and ``31-02-2024`` give null.
-    The text is matched first and then rebuilt as ISO, so the result does not
-    depend on the lenience of a date pattern.
+    ``06-01-2024`` is 6 January.  ISO text, slashes, padded text and
+    ``31-02-2024`` give null.  One anchored pattern check fixes the shape (the
+    date pattern alone would accept longer years); the strict ``d-M-yyyy``
+    parser then rejects impossible calendar dates.
     """
     c = F.col(col) if isinstance(col, str) else col
-    ok = c.rlike(DAY_FIRST_PATTERN)
-    day = F.lpad(F.regexp_extract(c, DAY_FIRST_PATTERN, 1), 2, "0")
-    month = F.lpad(F.regexp_extract(c, DAY_FIRST_PATTERN, 2), 2, "0")
-    year = F.regexp_extract(c, DAY_FIRST_PATTERN, 3)
-    iso = F.concat_ws("-", year, month, day)
-    return F.when(ok, F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(c.rlike(DAY_FIRST_PATTERN), F.try_to_date(c, "d-M-yyyy"))
 
 
 def time_id(date_col: Column | str) -> Column:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space of any kind (space, tab, line breaks).
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed at both ends of names: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def clean_text(col: Column | str) -> Column:
     """Trim white space at both ends; an empty result becomes null."""
-    c = F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_SPACE, "")
+    c = F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE))
     return F.when(c == "", F.lit(None)).otherwise(c)
 
 

@@ -180,7 +180,7 @@ def recommendation_graph(cart_items: DataFrame, rules: DataFrame, top_n: int = 5
 
 
 def association_tree(cart_items: DataFrame, rules: DataFrame, max_depth: int = 5,
-                     fan_in: int = 10, fan_out: int = 3) -> DataFrame:
+                     fan_in: int = 10, fan_out: int = 3, materialize=None) -> DataFrame:
     """Depth-bounded association tree per cart, as flat node rows.
 
     The root expands the whole cart; a deeper node expands only its own item.  At
@@ -189,15 +189,19 @@ def association_tree(cart_items: DataFrame, rules: DataFrame, max_depth: int = 5
     deeper node's candidate list depends only on its item, each item's first
     ``fan_in`` rules are prepared once as an array and broadcast; every depth is
     then a narrow step over the previous one.
+
+    ``materialize`` (for example a reliable checkpoint) is applied to each level
+    before the next is built, so later levels do not recompute earlier ones.
     """
+    keep = materialize or (lambda df: df)
     ranked = ranked_rules(rules)
     items = cart_items.select("cart_id", "item")
     carts = items.groupBy("cart_id").agg(F.collect_set("item").alias("_cart"))
     root = recommend_sets(items, ranked, ["cart_id"], fan_out)
-    level = root.join(carts, "cart_id").select(
+    level = keep(root.join(carts, "cart_id").select(
         "cart_id", F.lit(1).alias("depth"), F.lit(None).cast("string").alias("parent"), "item",
         F.array("item").alias("path"), "confidence", "lift", "users_bought", "_cart",
-    )
+    ))
     lists = (
         ranked.filter(F.col("_rule_rank") <= fan_in)
         .groupBy("antecedent")
@@ -226,7 +230,7 @@ def association_tree(cart_items: DataFrame, rules: DataFrame, max_depth: int = 5
                 F.col("k.users_bought").alias("users_bought"), "_cart",
             )
         )
-        levels.append(nxt)
+        levels.append(keep(nxt))
     out = levels[0]
     for nxt in levels[1:]:
         out = out.unionByName(nxt)

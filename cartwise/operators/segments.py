@@ -122,13 +122,15 @@ def category_naive_bayes(cells: DataFrame, weighted: bool = False) -> DataFrame:
     ``n_c/n`` and feature sums ``S_cj``, a cell scores
     ``log(n_c/n) + sum_j x_j log((S_cj + 1)/(sum_j S_cj + 3))`` per class; the
     highest score wins, ties to the lowest class code.  The class table is one
-    row per category, gathered into one broadcast array.
+    row per category, gathered into one broadcast array.  The code tables are
+    one row per distinct field value; pass checkpointed ``cells`` when they are
+    expensive, as every code table reads them.
     """
     fields = ("age_group", "location", "customer_segment", "category")
-    rows = cells.dropna(subset=list(fields))
+    base = cells.dropna(subset=list(fields))
+    rows = base
     for f in fields:
-        codes = rows.select(f).distinct().withColumn(
-            f"{f}_code", F.dense_rank().over(Window.orderBy(f)) - 1)
+        codes = base.select(f).distinct().withColumn(f"{f}_code", F.dense_rank().over(Window.orderBy(f)) - 1)
         rows = rows.join(F.broadcast(codes), f)
     w = F.col("line_count").cast("double") if weighted else F.lit(1.0)
     rows = rows.withColumn("_w", w)

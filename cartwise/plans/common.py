@@ -23,12 +23,15 @@ def visit_rules(spark: SparkSession, data_dir: str, min_support: float = MIN_SUP
                 min_confidence: float = MIN_CONFIDENCE, materialize: bool = True) -> DataFrame:
     """Rules mined from visit baskets of the fact table (the served rules).
 
-    With ``materialize`` the rules are checkpointed to the shared folder, so the
-    several consumers of one job read them instead of re-mining.
+    The basket sets feed three aggregates (basket count, item counts, pair
+    counts), so they are checkpointed once.  With ``materialize`` the rules are
+    checkpointed too, so the several consumers of one job read them instead of
+    re-mining.
     """
     lines = mining.visit_lines(read_table(spark, data_dir, "fact_transactions"),
                                read_table(spark, data_dir, "products"))
-    rules = mining.mine_rules(lines, ["customer_id", "time_id"], min_support, min_confidence)
+    sets = checkpointed(mining.basket_sets(lines, ["customer_id", "time_id"]))
+    rules = mining.rules_from_sets(sets, min_support, min_confidence)
     return checkpointed(rules) if materialize else rules
 
 
@@ -36,7 +39,8 @@ def customer_rules(spark: SparkSession, data_dir: str, min_support: float = MIN_
                    min_confidence: float = MIN_CONFIDENCE, materialize: bool = True) -> DataFrame:
     """Rules mined from customer baskets of the raw feed (the report rules)."""
     lines = member_item_lines(purchases(spark, data_dir)).select("member_id", "item")
-    rules = mining.mine_rules(lines, ["member_id"], min_support, min_confidence)
+    sets = checkpointed(mining.basket_sets(lines, ["member_id"]))
+    rules = mining.rules_from_sets(sets, min_support, min_confidence)
     return checkpointed(rules) if materialize else rules
 
 

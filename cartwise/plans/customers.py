@@ -43,9 +43,10 @@ def elbow_sweep(points: DataFrame, ks=ELBOW_K, n_init: int = 10, sample: int = c
     if n < 3:
         raise ValueError("K-Means needs at least three customers")
     usable = [k for k in ks if k <= n - 1]
+    models = clustering.fit_kmeans_many(points, usable, n_init=n_init)
     rows = []
     for k in usable:
-        model = clustering.fit_kmeans(points, k, n_init=n_init)
+        model = models[k]
         labeled = clustering.assign(model, points).withColumn("label", F.col("cluster").cast("string"))
         sil = clustering.silhouette_sampled(labeled, sample).first()["silhouette"]
         rows.append((k, float(model.summary.trainingCost), sil))
@@ -135,7 +136,7 @@ def demographic_category_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def category_naive_bayes(spark: SparkSession, data_dir: str, weighted: bool = True) -> DataFrame:
     """Naive Bayes from demographics to bought category, weighted by line counts, with accuracy."""
-    return segments.category_naive_bayes(demographic_category_counts(spark, data_dir), weighted)
+    return segments.category_naive_bayes(checkpointed(demographic_category_counts(spark, data_dir)), weighted)
 
 
 # DuckDB oracles of the jobs above, over the raw tables.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from cartwise.operators import recommend as rec
 from cartwise.plans.common import checkpointed, customer_rules, purchases, resolved_cart_items, visit_rules
 from cartwise.session import run_dir
 from cartwise.sources.feed import member_item_lines, valid_purchases
-from cartwise.sources.sinks import write_table
+from cartwise.sources.sinks import write_tables
 from cartwise.sources.tables import read_table
 
 HOLDOUT_CUTOFF = "2024-07-01"
@@ -151,8 +150,8 @@ def report_tables_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     typed = checkpointed(purchases(spark, data_dir))
     valid = valid_purchases(typed)
     baskets = mining.customer_baskets(member_item_lines(typed))
-    rules = mining.mine_rules(member_item_lines(typed).select("member_id", "item"), ["member_id"])
-    rules = checkpointed(rules)
+    sets = checkpointed(mining.basket_sets(member_item_lines(typed).select("member_id", "item"), ["member_id"]))
+    rules = checkpointed(mining.rules_from_sets(sets))
     tables = {
         "dataset_summary": explore.dataset_summary(member_item_lines(typed)),
         "basket_size_histogram": explore.basket_size_histogram(baskets),
@@ -172,11 +171,8 @@ def report_tables_run(spark: SparkSession, data_dir: str, out_dir: str | None =
         "recommendation_flow": rule_stats.recommendation_flow(rules),
         "also_bought": rec.also_bought(rules, 4),
     }
-    index = []
-    for name, df in tables.items():
-        path = os.path.join(out, name)
-        written = write_table(df, path)
-        index.append((name, path, written.count()))
+    paths = write_tables(tables, out)
+    index = [(name, path, spark.read.parquet(path).count()) for name, path in paths.items()]
     return spark.createDataFrame(index, "table string, path string, rows long")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwise import schemas
 from cartwise.operators import etl
-from cartwise.plans.common import purchases
+from cartwise.plans.common import checkpointed, purchases
 from cartwise.session import run_dir
 from cartwise.sources.feed import valid_purchases
 from cartwise.sources.sinks import overwrite_partitions, read_if_exists, write_table
@@ -103,32 +103,41 @@ def _audit_row(spark: SparkSession, etl_id: int, table: str, loaded: int, reject
 def warehouse_full_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the whole feed into the star schema and return the written fact rows.
 
-    Steps: parse the feed with its declared schema; quarantine invalid lines with
-    a reason; add new priced items to the catalog; write ``dim_customer`` and
-    ``dim_time``; write facts partitioned by month; append one audit row.  All
-    outputs are overwritten as a whole, so rerunning on the same input writes the
-    same rows.
+    Steps: parse the feed with its declared schema (once, checkpointed, since
+    five outputs read it); quarantine invalid lines with a reason; add new priced
+    items to the catalog; write ``dim_customer`` and ``dim_time``; write facts
+    partitioned by month; append one audit row.  All outputs are overwritten as a
+    whole, so rerunning on the same input writes the same rows.
+
+    Facts are range-partitioned on (month, transaction id) before the write, so
+    each task writes one contiguous slice and a month never lands in one task.
     """
     started = time.time()
     out = _out(spark, out_dir, "warehouse")
-    rows = purchases(spark, data_dir)
+    rows = checkpointed(purchases(spark, data_dir))
     rows.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").partitionBy("reject_reason").parquet(
         os.path.join(out, "quarantine"))
-    catalog_refresh(spark, data_dir, out_dir=out)
-    catalog = spark.read.parquet(os.path.join(out, "products"))
+    refreshed = etl.refresh_catalog(rows.select(F.col("item").alias("name")),
+                                    read_table(spark, data_dir, "products"),
+                                    read_table(spark, data_dir, "price_list"),
+                                    read_table(spark, data_dir, "category_keywords"))
+    catalog = write_table(refreshed, os.path.join(out, "products"))
     valid = valid_purchases(rows)
-    facts = etl.fact_rows(valid, catalog).withColumn("month", (F.col("time_id") / 100).cast("int"))
+    month = (F.col("time_id") / 100).cast("int")
+    facts = etl.fact_rows(valid, catalog).withColumn("month", month)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fact_path = os.path.join(out, "fact_transactions")
-    facts.write.mode("overwrite").partitionBy("month").parquet(fact_path)
+    facts.repartitionByRange(parts, "month", "transaction_id").write.mode("overwrite").partitionBy(
+        "month").parquet(fact_path)
     written = spark.read.parquet(fact_path)
     members = valid.select(F.col("member_id").alias("customer_id"))
     write_table(etl.dim_customer(members, read_table(spark, data_dir, "customer_profiles")),
                 os.path.join(out, "dim_customer"))
     write_table(etl.dim_time(rows), os.path.join(out, "dim_time"))
-    counts = written.count()
-    rejected = rows.count() - counts
+    loaded = written.count()
+    rejected = rows.count() - loaded
     audit = read_table(spark, data_dir, "load_audit")
-    _audit_row(spark, _next_etl_id(audit), "fact_transactions", counts, rejected, "SUCCESS", None,
+    _audit_row(spark, _next_etl_id(audit), "fact_transactions", loaded, rejected, "SUCCESS", None,
                time.time() - started, None).write.mode("append").parquet(os.path.join(out, "load_audit"))
     return written.select("transaction_id", "customer_id", "product_id", "time_id", "quantity", "total_price",
                           "discount", "category", "item")

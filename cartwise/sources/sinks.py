@@ -46,3 +46,20 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = N
         return df
     except AnalysisException:
         return None
+
+
+def write_tables(tables: dict[str, DataFrame], root: str, parallel: int = 4) -> dict[str, str]:
+    """Write several independent tables below ``root``, up to ``parallel`` jobs at a time.
+
+    Small report tables leave most cores idle when written one after another;
+    Spark schedules jobs submitted from several threads side by side.
+    """
+    import os
+    from concurrent.futures import ThreadPoolExecutor
+
+    paths = {name: os.path.join(root, name) for name in tables}
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(tables[name].write.mode("overwrite").parquet, paths[name]) for name in tables]
+        for f in futures:
+            f.result()
+    return paths

@@ -51,3 +51,29 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     larger table is returned unchanged, and Spark picks a shuffle join for it.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def exact_quantiles(df: DataFrame, col: str, probabilities: list[float]) -> DataFrame:
+    """One row with ``edges``: exact quantiles of ``col`` with linear interpolation.
+
+    For ``n`` non-null values sorted ascending, quantile ``p`` lies at position
+    ``h = (n - 1) p``: ``v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)])``
+    (0-based), the same definition as ``percentile``.  Instead of gathering every
+    distinct value into one task, the values are ranked with :func:`global_rank`
+    and only the ``2 * len(probabilities)`` order statistics are picked out.
+    """
+    values = df.select(F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    n = values.agg(F.count(F.lit(1)).alias("_n"))
+    wanted = n.select("_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probabilities])).alias("_i", "_p"))
+    wanted = wanted.withColumn("_h", (F.col("_n") - 1) * F.col("_p")).withColumn(
+        "_lo", F.floor("_h").cast("long") + 1).withColumn("_hi", F.ceil("_h").cast("long") + 1)
+    positions = wanted.select(F.explode(F.array("_lo", "_hi")).alias("_r")).distinct()
+    ranked = global_rank(values, [F.col("_v")], "_r")
+    picked = ranked.join(F.broadcast(positions), "_r")
+    lo = picked.select(F.col("_r").alias("_lo"), F.col("_v").alias("_vlo"))
+    hi = picked.select(F.col("_r").alias("_hi"), F.col("_v").alias("_vhi"))
+    edges = (
+        F.broadcast(wanted).join(lo, "_lo").join(hi, "_hi")
+        .select("_i", (F.col("_vlo") + (F.col("_h") - (F.col("_lo") - 1)) * (F.col("_vhi") - F.col("_vlo"))).alias("e"))
+    )
+    return edges.agg(F.transform(F.array_sort(F.collect_list(F.struct("_i", "e"))), lambda s: s["e"]).alias("edges"))

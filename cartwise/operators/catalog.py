@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.functions.ranking import global_rank
 from cartwise.functions.text import keyword_text, normalize_name
 
 
@@ -17,8 +18,8 @@ def products_by_popularity(products: DataFrame, facts: DataFrame) -> DataFrame:
     """Every product with its purchase-line count from the facts, ranked.
 
     The stored ``total_purchases`` counter is stale; it is replaced by a count of
-    fact rows per product (partial aggregation before the shuffle).  The rank
-    runs over the catalog, which is one row per product.
+    fact rows per product (partial aggregation before the shuffle).  The rank is
+    a distributed global rank, so a large catalog is not sorted in one task.
     """
     counts = facts.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("_n")
@@ -26,9 +27,9 @@ def products_by_popularity(products: DataFrame, facts: DataFrame) -> DataFrame:
     joined = products.join(counts, "product_id", "left").withColumn(
         "total_purchases", F.coalesce(F.col("_n"), F.lit(0)).cast("long")
     )
-    w = Window.orderBy(F.col("total_purchases").desc(), F.col("product_id").asc())
-    return joined.select(
-        F.row_number().over(w).cast("int").alias("rank"),
+    ranked = global_rank(joined, [F.col("total_purchases").desc(), F.col("product_id").asc()], "rank")
+    return ranked.select(
+        F.col("rank").cast("int").alias("rank"),
         "product_id", "name", "category", "price", "total_purchases",
     )
 

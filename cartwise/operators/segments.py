@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.dates import date_of_time_id
-from cartwise.functions.ranking import global_rank
+from cartwise.functions.ranking import exact_quantiles, global_rank
 from cartwise.operators.etl import latest_profiles
 
 FEATURES = ("unique_products", "avg_transaction", "total_spent", "purchase_frequency")
@@ -72,15 +72,16 @@ def _edge_score(value: str, edges: str):
 def rfm_segments(metrics: DataFrame) -> DataFrame:
     """Quintile scores and the named RFM segment of every customer.
 
-    R and M use exact percentile edges (linear interpolation) at 0.2 .. 0.8; a
+    R and M use exact quantile edges (linear interpolation) at 0.2 .. 0.8; a
     value scores one plus the number of edges strictly below it (R reversed).  F
-    ranks frequency with ties broken by customer id, using a distributed global
-    rank, and maps rank ``r`` of ``n`` to ``max(1, ceil(5 (r-1)/(n-1)))``.
+    ranks frequency with ties broken by customer id, and maps rank ``r`` of ``n``
+    to ``max(1, ceil(5 (r-1)/(n-1)))``.  Ranks and quantile edges both come from
+    the distributed global rank, so no step gathers all customers in one task.
     """
-    edges = metrics.agg(
-        F.percentile(F.col("recency_days").cast("double"), list(QUINTILE_EDGES)).alias("_r_edges"),
-        F.percentile(F.col("monetary").cast("double"), list(QUINTILE_EDGES)).alias("_m_edges"),
-        F.count(F.lit(1)).alias("_n"),
+    edges = (
+        exact_quantiles(metrics, "recency_days", list(QUINTILE_EDGES)).select(F.col("edges").alias("_r_edges"))
+        .crossJoin(exact_quantiles(metrics, "monetary", list(QUINTILE_EDGES)).select(F.col("edges").alias("_m_edges")))
+        .crossJoin(metrics.agg(F.count(F.lit(1)).alias("_n")))
     )
     ranked = global_rank(metrics, [F.col("frequency").asc(), F.col("customer_id").asc()], "_f_rank")
     scored = ranked.crossJoin(F.broadcast(edges))

@@ -45,7 +45,12 @@ def customer_rules(spark: SparkSession, data_dir: str, min_support: float = MIN_
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder (cuts lineage, survives executor loss)."""
+    """Reliable checkpoint into the shared folder (``spark.checkpoint.dir``).
+
+    Cuts the lineage, so a lost executor recomputes from the checkpoint files and
+    not from the whole upstream plan; the checkpointed plan keeps its output
+    partitioning, so consumers grouping on the same keys do not shuffle again.
+    """
     from cartwise.session import shared_dir
 
     shared_dir(df.sparkSession)

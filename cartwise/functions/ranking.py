@@ -44,7 +44,12 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", part
     )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+# Row bounds under which lookup tables are broadcast by hint.
+LOOKUP_ROWS = 100_000
+CATALOG_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROWS) -> DataFrame:
     """Hint a broadcast only when the table has at most ``max_rows`` rows.
 
     Meant for lookup and dimension tables whose row count is cheap to read; a

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.numeric import round_half_up
+from cartwise.functions.ranking import bounded_broadcast
 
 AGE_GROUPS = ("18-25", "25-35", "35-45", "45-60")
 DEFAULT_AGE_WEIGHT = 0.5
@@ -105,7 +106,7 @@ def cart_age_group(carts: DataFrame, cart_products: DataFrame, weights: DataFram
     null category weighs 0.5; a cart without products gets 25 per group.
     """
     groups = F.explode(F.array(*[F.lit(g) for g in AGE_GROUPS])).alias("age_group")
-    w = F.broadcast(weights.select("age_group", "category", F.col("weight").cast("decimal(10,1)").alias("w")))
+    w = bounded_broadcast(weights.select("age_group", "category", F.col("weight").cast("decimal(10,1)").alias("w")))
     per_product = cart_products.select("cart_id", "product_id", "category", groups)
     weighted = per_product.join(w, ["age_group", "category"], "left").withColumn(
         "w", F.coalesce("w", F.lit(DEFAULT_AGE_WEIGHT).cast("decimal(10,1)")))
@@ -133,10 +134,10 @@ def cart_intent(carts: DataFrame, cart_names: DataFrame, patterns: DataFrame, k:
     kw = patterns.select("priority", "intent", F.explode(F.array_distinct("keywords")).alias("keyword"))
     sizes = kw.groupBy("priority", "intent").agg(F.count(F.lit(1)).alias("n_keywords"))
     names = cart_names.select("cart_id", F.lower("name").alias("name")).filter(F.col("name").isNotNull()).distinct()
-    hits = names.join(F.broadcast(kw), F.col("name").contains(F.col("keyword"))).select(
+    hits = names.join(bounded_broadcast(kw), F.col("name").contains(F.col("keyword"))).select(
         "cart_id", "priority", "intent", "keyword").distinct()
     found = hits.groupBy("cart_id", "priority", "intent").agg(F.count(F.lit(1)).alias("found"))
-    scored = found.join(F.broadcast(sizes), ["priority", "intent"]).withColumn(
+    scored = found.join(bounded_broadcast(sizes), ["priority", "intent"]).withColumn(
         "pct", F.col("found") * 100.0 / F.col("n_keywords"))
     w = Window.partitionBy("cart_id").orderBy(F.col("pct").desc(), F.col("priority").asc())
     top = scored.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k).select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.functions.ranking import global_rank
+from cartwise.functions.ranking import bounded_broadcast, global_rank
 from cartwise.functions.text import keyword_text, normalize_name
 
 
@@ -85,10 +85,11 @@ def co_purchase_lookup(cart_lines: DataFrame, edges: DataFrame, products: DataFr
 def categorize(names: DataFrame, keywords: DataFrame, name_col: str = "name") -> DataFrame:
     """Category of the highest-priority keyword contained in the lower-cased name, else ``other``.
 
-    The keyword table is a small lookup joined as a broadcast side with a
-    ``contains`` condition; ``min_by`` over priority picks the first match.
+    The keyword table is a lookup joined with a ``contains`` condition, as a
+    broadcast side when its row count is within the lookup bound; ``min_by``
+    over priority picks the first match.
     """
-    kw = F.broadcast(keywords.select("priority", "keyword", F.col("category").alias("_kw_category")))
+    kw = bounded_broadcast(keywords.select("priority", "keyword", F.col("category").alias("_kw_category")))
     keyed = names.withColumn("_lname", F.lower(F.col(name_col)))
     matched = keyed.join(kw, F.col("_lname").contains(F.col("keyword")), "left")
     key_cols = [c for c in names.columns]

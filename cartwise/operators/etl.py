@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.dates import date_of_time_id, time_id, weekday_name
-from cartwise.functions.ranking import global_rank
+from cartwise.functions.ranking import CATALOG_ROWS, bounded_broadcast, global_rank
 from cartwise.functions.text import keyword_text, normalize_name, title_case
 from cartwise.operators.catalog import categorize, latest_prices
 
@@ -160,7 +160,7 @@ def validate_batch(batch: DataFrame, products: DataFrame) -> DataFrame:
         "seq", F.col("member_number").alias("member_id"), "purchase_date",
         normalize_name("item_description").alias("item"), "source_file", "received_at",
     )
-    checked = typed.join(F.broadcast(catalog), "item", "left")
+    checked = typed.join(bounded_broadcast(catalog, CATALOG_ROWS), "item", "left")
     reason = F.when(F.col("item").isNull(), NULL_ITEM).when(F.col("_known").isNull(), UNKNOWN_PRODUCT)
     return checked.withColumn("reject_reason", reason).drop("_known")
 

@@ -21,6 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.numeric import round_half_up
+from cartwise.functions.ranking import bounded_broadcast
+
+# Rules are broadcast to the cart side up to this many rows; a larger table is shuffled instead.
+RULE_ROWS = 500_000
 
 
 def ranked_rules(rules: DataFrame) -> DataFrame:
@@ -45,7 +49,7 @@ def recommend_sets(set_items: DataFrame, rules: DataFrame, keys: list[str], top_
     blocked = F.array_union("_set", "_exclude") if exclude_col else F.col("_set")
     members = sets.select(*keys, blocked.alias("_blocked"), F.explode("_set").alias("antecedent"))
     cands = (
-        members.join(rules, "antecedent")
+        members.join(bounded_broadcast(rules, RULE_ROWS), "antecedent")
         .filter(F.col("_rule_rank") <= F.lit(top_n) + F.size("_blocked") - 1)
         .filter(~F.array_contains("_blocked", F.col("consequent")))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.dates import date_of_time_id
-from cartwise.functions.ranking import exact_quantiles, global_rank
+from cartwise.functions.ranking import bounded_broadcast, exact_quantiles, global_rank
 from cartwise.operators.etl import latest_profiles
 
 FEATURES = ("unique_products", "avg_transaction", "total_spent", "purchase_frequency")
@@ -132,7 +132,7 @@ def category_naive_bayes(cells: DataFrame, weighted: bool = False) -> DataFrame:
     rows = base
     for f in fields:
         codes = base.select(f).distinct().withColumn(f"{f}_code", F.dense_rank().over(Window.orderBy(f)) - 1)
-        rows = rows.join(F.broadcast(codes), f)
+        rows = rows.join(bounded_broadcast(codes), f)
     w = F.col("line_count").cast("double") if weighted else F.lit(1.0)
     rows = rows.withColumn("_w", w)
     xs = ("age_group_code", "location_code", "customer_segment_code")

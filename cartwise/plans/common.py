@@ -58,9 +58,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def resolved_cart_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``cart_id, product_id, item`` for cart products found in the catalog."""
-    from cartwise.operators.catalog import resolve_cart_items
+    """``cart_id, product_id, item`` per cart line whose product is in the catalog.
 
-    products = read_table(spark, data_dir, "products")
-    carts = read_table(spark, data_dir, "cart_lines")
-    return resolve_cart_items(carts, products).select("cart_id", "product_id", F.col("name").alias("item"))
+    Repeated lines of a product stay: every consumer groups a cart into an item
+    set (``collect_set``), which drops repeats during its own single shuffle, so
+    a separate distinct would only add a shuffle.
+    """
+    products = read_table(spark, data_dir, "products").select("product_id", F.col("name").alias("item"))
+    lines = read_table(spark, data_dir, "cart_lines").filter(F.col("product_id").isNotNull())
+    return lines.select("cart_id", "product_id").join(products, "product_id").select("cart_id", "product_id", "item")

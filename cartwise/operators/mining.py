@@ -24,6 +24,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.numeric import ratio
+from cartwise.functions.ranking import bounded_broadcast
+
+# Frequent items are broadcast up to this many rows (their number is at most
+# mean basket-set size / min_support); beyond it the joins shuffle.
+FREQUENT_ROWS = 100_000
 
 
 
@@ -102,20 +107,28 @@ def pair_counts_of(sets: DataFrame, frequent: DataFrame) -> DataFrame:
     return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("pair_count"))
 
 
-def rules_from_sets(sets: DataFrame, min_support: float = 0.01, min_confidence: float = 0.3) -> DataFrame:
-    """Directed pair rules of a basket-set table (see the module docstring)."""
-    frequent = item_supports(sets, min_support)
+def rules_from_sets(sets: DataFrame, min_support: float = 0.01, min_confidence: float = 0.3,
+                    materialize=None) -> DataFrame:
+    """Directed pair rules of a basket-set table (see the module docstring).
+
+    Each pair count row yields both rule directions in one pass (no union of two
+    copies of the pair plan).  The frequent-item table is joined as a broadcast
+    side behind a row-count check; ``materialize`` (for example a checkpoint) is
+    applied to it first, so the count and the joins read it once.
+    """
+    keep = materialize or (lambda df: df)
+    frequent = keep(item_supports(sets, min_support))
     pairs = pair_counts_of(sets, frequent)
     total = sets.agg(F.count(F.lit(1)).alias("_N"))
-    both = pairs.select(
-        F.col("item_a").alias("antecedent"), F.col("item_b").alias("consequent"), "pair_count"
-    ).unionByName(
-        pairs.select(F.col("item_b").alias("antecedent"), F.col("item_a").alias("consequent"), "pair_count")
-    )
-    n_a = frequent.select(F.col("item").alias("antecedent"), F.col("basket_count").alias("_na"))
-    n_b = frequent.select(F.col("item").alias("consequent"), F.col("basket_count").alias("_nb"))
+    both = pairs.select(F.explode(F.array(
+        F.struct(F.col("item_a").alias("antecedent"), F.col("item_b").alias("consequent"), "pair_count"),
+        F.struct(F.col("item_b").alias("antecedent"), F.col("item_a").alias("consequent"), "pair_count"),
+    )).alias("r")).select("r.*")
+    counts = bounded_broadcast(frequent.select("item", "basket_count"), FREQUENT_ROWS)
+    n_a = counts.select(F.col("item").alias("antecedent"), F.col("basket_count").alias("_na"))
+    n_b = counts.select(F.col("item").alias("consequent"), F.col("basket_count").alias("_nb"))
     confidence = ratio(F.col("pair_count"), F.col("_na"))
-    rules = (
+    return (
         both.join(n_a, "antecedent").join(n_b, "consequent").crossJoin(F.broadcast(total))
         .select(
             "antecedent",
@@ -127,7 +140,6 @@ def rules_from_sets(sets: DataFrame, min_support: float = 0.01, min_confidence:
         )
         .filter(F.col("confidence") >= F.lit(float(min_confidence)))
     )
-    return rules
 
 
 def mine_rules(lines: DataFrame, basket_cols: list[str], min_support: float = 0.01,

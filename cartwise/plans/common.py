@@ -31,7 +31,7 @@ def visit_rules(spark: SparkSession, data_dir: str, min_support: float = MIN_SUP
     lines = mining.visit_lines(read_table(spark, data_dir, "fact_transactions"),
                                read_table(spark, data_dir, "products"))
     sets = checkpointed(mining.basket_sets(lines, ["customer_id", "time_id"]))
-    rules = mining.rules_from_sets(sets, min_support, min_confidence)
+    rules = mining.rules_from_sets(sets, min_support, min_confidence, materialize=checkpointed)
     return checkpointed(rules) if materialize else rules
 
 
@@ -40,7 +40,7 @@ def customer_rules(spark: SparkSession, data_dir: str, min_support: float = MIN_
     """Rules mined from customer baskets of the raw feed (the report rules)."""
     lines = member_item_lines(purchases(spark, data_dir)).select("member_id", "item")
     sets = checkpointed(mining.basket_sets(lines, ["member_id"]))
-    rules = mining.rules_from_sets(sets, min_support, min_confidence)
+    rules = mining.rules_from_sets(sets, min_support, min_confidence, materialize=checkpointed)
     return checkpointed(rules) if materialize else rules
 
 

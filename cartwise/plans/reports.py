@@ -151,7 +151,7 @@ def report_tables_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     valid = valid_purchases(typed)
     baskets = mining.customer_baskets(member_item_lines(typed))
     sets = checkpointed(mining.basket_sets(member_item_lines(typed).select("member_id", "item"), ["member_id"]))
-    rules = checkpointed(mining.rules_from_sets(sets))
+    rules = checkpointed(mining.rules_from_sets(sets, materialize=checkpointed))
     tables = {
         "dataset_summary": explore.dataset_summary(member_item_lines(typed)),
         "basket_size_histogram": explore.basket_size_histogram(baskets),

@@ -13,13 +13,16 @@ from cartwise.operators.catalog import categorize, latest_prices
 NULL_ITEM, UNKNOWN_PRODUCT, NO_PRICE = "null_item", "unknown_product", "no_price"
 
 
-def product_catalog(purchases: DataFrame, price_list: DataFrame) -> DataFrame:
+def product_catalog(purchases: DataFrame, price_list: DataFrame, materialize=None) -> DataFrame:
     """One catalog row per distinct item name of the typed feed.
 
     Ids are the rank of the name in code-point order (a distributed global rank),
     prices come from the latest price-list row, purchases start at 0.
+    ``materialize`` (for example a checkpoint) is applied to the distinct names,
+    which the rank reads twice.
     """
-    names = purchases.filter(F.col("item").isNotNull()).select(F.col("item").alias("name")).distinct()
+    keep = materialize or (lambda df: df)
+    names = keep(purchases.filter(F.col("item").isNotNull()).select(F.col("item").alias("name")).distinct())
     ranked = global_rank(names, [F.col("name")], "product_id")
     return ranked.join(latest_prices(price_list), "name", "left").select(
         F.col("product_id").cast("long"), "name", "price",

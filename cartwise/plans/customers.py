@@ -112,8 +112,12 @@ def rfm_metrics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 
 def rfm_segments(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Quintile scores and named RFM segment of every purchasing customer."""
-    return segments.rfm_segments(rfm_metrics(spark, data_dir, as_of))
+    """Quintile scores and named RFM segment of every purchasing customer.
+
+    The metrics feed three distributed ranks (frequency and two quantile sets),
+    so they are checkpointed once instead of being re-aggregated from the facts.
+    """
+    return segments.rfm_segments(checkpointed(rfm_metrics(spark, data_dir, as_of)))
 
 
 def rfm_segmentation_run(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:

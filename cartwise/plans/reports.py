@@ -108,12 +108,19 @@ def recommendation_holdout(spark: SparkSession, data_dir: str, cutoff: str = HOL
     return rule_stats.holdout_confusion(test, rules, catalog)
 
 
-def dashboard_feed(spark: SparkSession, data_dir: str, clusters: DataFrame | None = None) -> DataFrame:
+def dashboard_feed(spark: SparkSession, data_dir: str, clusters: DataFrame | None = None,
+                   k: int = 3) -> DataFrame:
     """Long-format dashboard series: per cart top confidences and support-lift points;
-    overall top categories by sales and, when given, cluster sizes.
+    overall top categories by sales and the customer clusters.
 
     Rows: ``cart_id`` (null for overall series), ``series``, ``rank``, ``label``, ``x``, ``y``.
+    ``clusters`` defaults to the K-Means profiles with ``k`` clusters (x = mean
+    spend, y = size).
     """
+    if clusters is None:
+        from cartwise.plans.customers import cluster_profiles
+
+        clusters = cluster_profiles(spark, data_dir, k=k)
     recs = rec.recommend(resolved_cart_items(spark, data_dir), visit_rules(spark, data_dir), 10)
     conf = recs.filter(F.col("rank") <= 5).select(
         "cart_id", F.lit("top_confidence").alias("series"), "rank", F.col("item").alias("label"),
@@ -132,11 +139,10 @@ def dashboard_feed(spark: SparkSession, data_dir: str, clusters: DataFrame | Non
         F.col("total_sales").cast("double").alias("y"))
     six = overall.filter(F.col("rank") <= 6).withColumn("series", F.lit("category_share"))
     out = conf.unionByName(points).unionByName(overall).unionByName(six)
-    if clusters is not None:
-        out = out.unionByName(clusters.select(
-            F.lit(None).cast("long").alias("cart_id"), F.lit("clusters").alias("series"),
-            (F.col("cluster") + 1).alias("rank"), F.col("segment").alias("label"),
-            F.col("avg_spent").alias("x"), F.col("size").cast("double").alias("y")))
+    out = out.unionByName(clusters.select(
+        F.lit(None).cast("long").alias("cart_id"), F.lit("clusters").alias("series"),
+        (F.col("cluster") + 1).alias("rank"), F.col("segment").alias("label"),
+        F.col("avg_spent").alias("x"), F.col("size").cast("double").alias("y")))
     return out.withColumn("rank", F.col("rank").cast("int"))
 
 

@@ -41,7 +41,8 @@ def read_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One catalog row per distinct feed item name, ids by name order, latest list price."""
-    return etl.product_catalog(purchases(spark, data_dir), read_table(spark, data_dir, "price_list"))
+    return etl.product_catalog(purchases(spark, data_dir), read_table(spark, data_dir, "price_list"),
+                               materialize=checkpointed)
 
 
 def categorize_products(spark: SparkSession, data_dir: str) -> DataFrame:

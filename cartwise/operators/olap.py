@@ -62,13 +62,23 @@ def slice_dice(facts: DataFrame, profiles: DataFrame, group_by: str = "category"
     if wanted & set(CALENDAR_COLUMNS):
         df = df.withColumn("year", (F.col("time_id") / 10000).cast("int")).withColumn(
             "month", ((F.col("time_id") / 100).cast("int") % 100).cast("int"))
-    if wanted & set(CUSTOMER_COLUMNS):
-        prof = latest_profiles(profiles).select("customer_id", *CUSTOMER_COLUMNS)
-        df = df.join(prof, "customer_id", "left")
-    for col, allowed in filters.items():
+    fact_filters = {c: v for c, v in filters.items() if c not in CUSTOMER_COLUMNS}
+    customer_filters = {c: v for c, v in filters.items() if c in CUSTOMER_COLUMNS}
+    for col, allowed in fact_filters.items():
         if col not in df.columns:
             raise ValueError(f"unknown filter column {col!r}")
         df = df.filter(F.col(col).isin(list(allowed)))
+    if wanted & set(CUSTOMER_COLUMNS):
+        # Sales and quantity are sums, and customers are counted once each, so
+        # the facts can be reduced per customer (and fact-side grouping column)
+        # before the join: a customer with a huge share of facts moves few rows.
+        fact_keys = ["customer_id"] + ([group_by] if group_by not in CUSTOMER_COLUMNS else [])
+        reduced = df.groupBy(*fact_keys).agg(
+            F.sum("total_price").alias("total_price"), F.sum("quantity").alias("quantity"))
+        prof = latest_profiles(profiles).select("customer_id", *CUSTOMER_COLUMNS)
+        df = reduced.join(prof, "customer_id", "left")
+    for col, allowed in customer_filters.items():
+        df = df.filter(F.col(col).isin(list(allowed)))
     if group_by not in df.columns:
         raise ValueError(f"unknown group column {group_by!r}")
     return (

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.numeric import equal_width_histogram
+from cartwise.functions.ranking import bounded_broadcast
 from cartwise.operators.mining import rule_order
+from cartwise.operators.recommend import RULE_ROWS
 
 # Confidence banding schemes of the reports: lower cuts, each band closed below.
 CONFIDENCE_SCHEMES = {
@@ -159,7 +161,8 @@ def holdout_confusion(test_baskets: DataFrame, rules: DataFrame, catalog_size: D
     antecedents = prepared.select("customer_id", "time_id", "hidden", "remaining",
                                   F.explode("remaining").alias("antecedent"))
     cands = (
-        antecedents.join(rules.select("antecedent", "consequent", "confidence"), "antecedent")
+        antecedents.join(bounded_broadcast(rules.select("antecedent", "consequent", "confidence"), RULE_ROWS),
+                         "antecedent")
         .filter(~F.array_contains("remaining", F.col("consequent")))
         .groupBy("customer_id", "time_id", "consequent")
         .agg(F.max("confidence").alias("c"), F.first(F.col("consequent") == F.col("hidden")).alias("pos"))

@@ -107,12 +107,18 @@ def rfm_summary(segments: DataFrame) -> DataFrame:
 
 
 def demographic_category_counts(facts: DataFrame, products: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Fact lines per (age group, location, customer segment, product category)."""
+    """Fact lines per (age group, location, customer segment, product category).
+
+    Lines are first counted per (customer, category) with map-side combining, so
+    the join with the profiles moves at most one row per customer and category,
+    however many lines a single customer has.
+    """
     lines = facts.filter(F.col("customer_id").isNotNull()).select("customer_id", "product_id").join(
         products.select("product_id", "category"), "product_id")
+    per_customer = lines.groupBy("customer_id", "category").agg(F.count(F.lit(1)).alias("_n"))
     prof = latest_profiles(profiles).select("customer_id", "age_group", "location", "customer_segment")
-    return lines.join(prof, "customer_id").groupBy("age_group", "location", "customer_segment", "category").agg(
-        F.count(F.lit(1)).alias("line_count"))
+    return per_customer.join(prof, "customer_id").groupBy("age_group", "location", "customer_segment", "category").agg(
+        F.sum("_n").cast("long").alias("line_count"))
 
 
 def category_naive_bayes(cells: DataFrame, weighted: bool = False) -> DataFrame:

@@ -113,28 +113,38 @@ def warehouse_full_load(spark: SparkSession, data_dir: str, out_dir: str | None
     Facts are range-partitioned on (month, transaction id) before the write, so
     each task writes one contiguous slice and a month never lands in one task.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     started = time.time()
     out = _out(spark, out_dir, "warehouse")
     rows = checkpointed(purchases(spark, data_dir))
-    rows.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").partitionBy("reject_reason").parquet(
-        os.path.join(out, "quarantine"))
-    refreshed = etl.refresh_catalog(rows.select(F.col("item").alias("name")),
-                                    read_table(spark, data_dir, "products"),
-                                    read_table(spark, data_dir, "price_list"),
-                                    read_table(spark, data_dir, "category_keywords"))
-    catalog = write_table(refreshed, os.path.join(out, "products"))
     valid = valid_purchases(rows)
-    month = (F.col("time_id") / 100).cast("int")
-    facts = etl.fact_rows(valid, catalog).withColumn("month", month)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fact_path = os.path.join(out, "fact_transactions")
-    facts.repartitionByRange(parts, "month", "transaction_id").write.mode("overwrite").partitionBy(
-        "month").parquet(fact_path)
-    written = spark.read.parquet(fact_path)
     members = valid.select(F.col("member_id").alias("customer_id"))
-    write_table(etl.dim_customer(members, read_table(spark, data_dir, "customer_profiles")),
-                os.path.join(out, "dim_customer"))
-    write_table(etl.dim_time(rows), os.path.join(out, "dim_time"))
+    side_outputs = {
+        "quarantine": rows.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").partitionBy(
+            "reject_reason"),
+        "dim_customer": etl.dim_customer(members, read_table(spark, data_dir, "customer_profiles")).write.mode(
+            "overwrite"),
+        "dim_time": etl.dim_time(rows).write.mode("overwrite"),
+    }
+    # The side tables do not depend on the catalog and facts, so they are written
+    # by concurrent jobs while the catalog refresh and the fact load run.
+    with ThreadPoolExecutor(max_workers=len(side_outputs)) as pool:
+        pending = [pool.submit(w.parquet, os.path.join(out, name)) for name, w in side_outputs.items()]
+        refreshed = etl.refresh_catalog(rows.select(F.col("item").alias("name")),
+                                        read_table(spark, data_dir, "products"),
+                                        read_table(spark, data_dir, "price_list"),
+                                        read_table(spark, data_dir, "category_keywords"))
+        catalog = write_table(refreshed, os.path.join(out, "products"))
+        month = (F.col("time_id") / 100).cast("int")
+        facts = etl.fact_rows(valid, catalog).withColumn("month", month)
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        fact_path = os.path.join(out, "fact_transactions")
+        facts.repartitionByRange(parts, "month", "transaction_id").write.mode("overwrite").partitionBy(
+            "month").parquet(fact_path)
+        for p in pending:
+            p.result()
+    written = spark.read.parquet(fact_path)
     loaded = written.count()
     rejected = rows.count() - loaded
     audit = read_table(spark, data_dir, "load_audit")

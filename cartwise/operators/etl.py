@@ -145,15 +145,17 @@ def fact_rows(lines: DataFrame, products: DataFrame) -> DataFrame:
 def next_batch(purchases_raw: DataFrame, offset_value: int, batch_size: int) -> DataFrame:
     """The ``batch_size`` smallest distinct ``seq`` lines above ``offset_value``.
 
-    The ``seq`` filter reaches the Parquet scan; the limit is a top-k that keeps
-    only ``batch_size`` rows per partition before the final merge.
+    First the batch's last ``seq`` is found from the ``seq`` column alone
+    (distinct values, then a top-k that keeps ``batch_size`` values per
+    partition) and brought back as one number; then only lines in
+    ``(offset, last]`` are read, a literal range that reaches the Parquet scan
+    and its row-group statistics, and their copies collapse.
     """
-    return (
-        purchases_raw.filter(F.col("seq") > F.lit(offset_value))
-        .dropDuplicates(["seq"])
-        .orderBy("seq")
-        .limit(batch_size)
-    )
+    unread = purchases_raw.filter(F.col("seq") > F.lit(offset_value))
+    last = unread.select("seq").distinct().orderBy("seq").limit(batch_size).agg(F.max("seq")).first()[0]
+    if last is None:
+        return unread.filter(F.lit(False))
+    return unread.filter(F.col("seq") <= F.lit(last)).dropDuplicates(["seq"])
 
 
 def validate_batch(batch: DataFrame, products: DataFrame) -> DataFrame:

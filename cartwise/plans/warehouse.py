@@ -17,7 +17,7 @@ from cartwise import schemas
 from cartwise.operators import etl
 from cartwise.plans.common import checkpointed, purchases
 from cartwise.session import run_dir
-from cartwise.sources.feed import valid_purchases
+from cartwise.sources.feed import parse_purchases, valid_purchases
 from cartwise.sources.sinks import overwrite_partitions, read_if_exists, write_table
 from cartwise.sources.tables import read_table
 from cartwise.functions.dates import parse_day_first
@@ -204,12 +204,18 @@ def daily_sales_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _delivery_facts(spark: SparkSession, data_dir: str, day: _dt.date) -> tuple[DataFrame, DataFrame]:
-    """Touched dates and loadable fact rows of the feed lines received on ``day``."""
-    rows = purchases(spark, data_dir).filter(F.to_date("received_at") == F.lit(day))
-    valid = valid_purchases(rows)
+    """Touched dates and loadable fact rows of the feed lines received on ``day``.
+
+    The arrival-day range filter is applied to the raw feed, before the copy
+    collapse (copies share their arrival time), so it reaches the Parquet scan.
+    """
+    start = _dt.datetime.combine(day, _dt.time())
+    raw = read_table(spark, data_dir, "purchase_lines").filter(
+        (F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(start + _dt.timedelta(days=1))))
+    valid = valid_purchases(parse_purchases(raw))
     touched = valid.select(F.col("purchase_date").alias("date")).distinct()
     products = read_table(spark, data_dir, "products")
-    catalog = etl.refresh_catalog(_feed_names(spark, data_dir), products,
+    catalog = etl.refresh_catalog(valid.select(F.col("item").alias("name")), products,
                                   read_table(spark, data_dir, "price_list"),
                                   read_table(spark, data_dir, "category_keywords"))
     return touched, etl.fact_rows(valid, catalog)
@@ -220,25 +226,38 @@ def latest_delivery_day(spark: SparkSession, data_dir: str) -> _dt.date:
     return read_table(spark, data_dir, "purchase_lines").agg(F.max(F.to_date("received_at"))).first()[0]
 
 
+def _month(date_col: str = "date"):
+    return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
+
+
 def daily_sales_late_update(spark: SparkSession, data_dir: str, delivery_day: _dt.date | str | None = None,
                             out_dir: str | None = None) -> DataFrame:
     """Recompute daily sales only for the dates touched by one delivery of feed lines.
 
-    The summary is stored partitioned by date; the touched dates' partitions are
-    replaced (dynamic partition overwrite) and every other date stays as it was.
-    Returns the recomputed rows.
+    The stored summary is partitioned by month (a date-level layout would be
+    hundreds of one-row folders).  A touched month is rewritten as its stored
+    rows of untouched dates, unchanged, plus the recomputed rows of the touched
+    dates; the merge is materialized before the month partitions are replaced,
+    so the overwrite never reads the files it replaces.  Returns the recomputed
+    rows.
     """
     day = _dt.date.fromisoformat(str(delivery_day)) if delivery_day else latest_delivery_day(spark, data_dir)
     out = os.path.join(_out(spark, out_dir, "daily_sales"), "agg_daily_sales")
     facts = read_table(spark, data_dir, "fact_transactions")
     if read_if_exists(spark, out) is None:
-        etl.daily_sales(facts).write.mode("overwrite").partitionBy("date").parquet(out)
+        summary = etl.daily_sales(facts).withColumn("month", _month())
+        summary.repartition("month").write.mode("overwrite").partitionBy("month").parquet(out)
     touched, new_facts = _delivery_facts(spark, data_dir, day)
+    touched = checkpointed(touched.withColumn("month", _month()))
     cols = ["customer_id", "product_id", "time_id", "quantity", "total_price", "category"]
     all_facts = facts.select(*cols).unionByName(new_facts.select(*cols))
-    dates = F.broadcast(touched)
-    recomputed = etl.daily_sales(all_facts).join(dates, "date", "left_semi")
-    overwrite_partitions(recomputed, out, ["date"])
+    dates = F.broadcast(touched.select("date"))
+    recomputed = etl.daily_sales(all_facts).join(dates, "date", "left_semi").withColumn("month", _month())
+    stored = spark.read.parquet(out)
+    kept = stored.join(F.broadcast(touched.select("month").distinct()), "month", "left_semi").join(
+        dates, "date", "left_anti")
+    merged = checkpointed(kept.unionByName(recomputed.select(*stored.columns)))
+    overwrite_partitions(merged.repartition("month"), out, ["month"])
     return spark.read.parquet(out).join(dates, "date", "left_semi").select(
         "date", "category", "total_sales", "total_quantity", "unique_customers", "avg_transaction")
 

@@ -48,7 +48,7 @@ def elbow_sweep(points: DataFrame, ks=ELBOW_K, n_init: int = 10, sample: int = c
     for k in usable:
         model = models[k]
         labeled = clustering.assign(model, points).withColumn("label", F.col("cluster").cast("string"))
-        sil = clustering.silhouette_sampled(labeled, sample).first()["silhouette"]
+        sil = clustering.silhouette_sampled(labeled, sample, seed=k).first()["silhouette"]
         rows.append((k, float(model.summary.trainingCost), sil))
     elbow = clustering.elbow_k([r[0] for r in rows], [r[1] for r in rows])
     best = max(rows, key=lambda r: (-1e300 if r[2] is None else r[2], -r[0]))[0]
@@ -100,8 +100,8 @@ def silhouette_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silhouette_sampled(spark: SparkSession, data_dir: str, size: int = clustering.SAMPLE_SIZE,
-                       seed: int = 0) -> DataFrame:
-    """Sampled mean silhouette of customers grouped by profile segment."""
+                       seed: int | None = None) -> DataFrame:
+    """Sampled mean silhouette of customers grouped by profile segment (a new sample per run unless seeded)."""
     return clustering.silhouette_sampled(checkpointed(segment_points(spark, data_dir)), size, seed)
 
 

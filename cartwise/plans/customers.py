@@ -44,12 +44,10 @@ def elbow_sweep(points: DataFrame, ks=ELBOW_K, n_init: int = 10, sample: int = c
         raise ValueError("K-Means needs at least three customers")
     usable = [k for k in ks if k <= n - 1]
     models = clustering.fit_kmeans_many(points, usable, n_init=n_init)
-    rows = []
-    for k in usable:
-        model = models[k]
-        labeled = clustering.assign(model, points).withColumn("label", F.col("cluster").cast("string"))
-        sil = clustering.silhouette_sampled(labeled, sample, seed=k).first()["silhouette"]
-        rows.append((k, float(model.summary.trainingCost), sil))
+    labeled = clustering.assign_many(models, points)
+    sils = {r.labeling: r.silhouette for r in clustering.silhouette_sampled_by(
+        labeled, [f"k{k}" for k in usable], sample, seed=0).collect()}
+    rows = [(k, float(models[k].summary.trainingCost), sils.get(f"k{k}")) for k in usable]
     elbow = clustering.elbow_k([r[0] for r in rows], [r[1] for r in rows])
     best = max(rows, key=lambda r: (-1e300 if r[2] is None else r[2], -r[0]))[0]
     return spark.createDataFrame(

@@ -100,8 +100,8 @@ def recommendation_holdout(spark: SparkSession, data_dir: str, cutoff: str = HOL
     facts = read_table(spark, data_dir, "fact_transactions")
     products = read_table(spark, data_dir, "products")
     lines = mining.visit_lines(facts, products)
-    train = lines.filter(F.col("time_id") < cut)
-    rules = mining.mine_rules(train, ["customer_id", "time_id"], min_support, min_confidence)
+    train = checkpointed(mining.basket_sets(lines.filter(F.col("time_id") < cut), ["customer_id", "time_id"]))
+    rules = mining.rules_from_sets(train, min_support, min_confidence, materialize=checkpointed)
     test = mining.basket_sets(lines.filter(F.col("time_id") >= cut), ["customer_id", "time_id"]).filter(
         F.size("items") >= 2)
     catalog = products.agg(F.countDistinct("name").alias("_catalog"))

@@ -112,11 +112,28 @@ def warehouse_full_load(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Facts are range-partitioned on (month, transaction id) before the write, so
     each task writes one contiguous slice and a month never lands in one task.
+    A failed load appends a ``FAILED`` audit row with the error, then re-raises.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     started = time.time()
     out = _out(spark, out_dir, "warehouse")
+    audit = read_table(spark, data_dir, "load_audit")
+    own = read_if_exists(spark, os.path.join(out, "load_audit"), AUDIT_SCHEMA)
+    etl_id = _next_etl_id(audit if own is None else audit.unionByName(own))
+    try:
+        written, loaded, rejected = _full_load(spark, data_dir, out)
+    except Exception as err:
+        _audit_row(spark, etl_id, "fact_transactions", 0, 0, "FAILED", str(err)[:1000], time.time() - started,
+                   None).write.mode("append").parquet(os.path.join(out, "load_audit"))
+        raise
+    _audit_row(spark, etl_id, "fact_transactions", loaded, rejected, "SUCCESS", None,
+               time.time() - started, None).write.mode("append").parquet(os.path.join(out, "load_audit"))
+    return written.select("transaction_id", "customer_id", "product_id", "time_id", "quantity", "total_price",
+                          "discount", "category", "item")
+
+
+def _full_load(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame, int, int]:
+    from concurrent.futures import ThreadPoolExecutor
+
     rows = checkpointed(purchases(spark, data_dir))
     valid = valid_purchases(rows)
     members = valid.select(F.col("member_id").alias("customer_id"))
@@ -146,12 +163,7 @@ def warehouse_full_load(spark: SparkSession, data_dir: str, out_dir: str | None
             p.result()
     written = spark.read.parquet(fact_path)
     loaded = written.count()
-    rejected = rows.count() - loaded
-    audit = read_table(spark, data_dir, "load_audit")
-    _audit_row(spark, _next_etl_id(audit), "fact_transactions", loaded, rejected, "SUCCESS", None,
-               time.time() - started, None).write.mode("append").parquet(os.path.join(out, "load_audit"))
-    return written.select("transaction_id", "customer_id", "product_id", "time_id", "quantity", "total_price",
-                          "discount", "category", "item")
+    return written, loaded, rows.count() - loaded
 
 
 def incremental_load(spark: SparkSession, data_dir: str, batch_size: int = 1000,
@@ -162,7 +174,7 @@ def incremental_load(spark: SparkSession, data_dir: str, batch_size: int = 1000,
     wrote to ``state_dir``.  Loaded facts go to a partition named after the
     batch's start offset (overwritten on retry), rejected lines to quarantine with
     their reason, then one audit row records counts and the end offset.  A run
-    that fails before the audit row is written leaves the offset unchanged, so
+    that fails records a ``FAILED`` audit row with the error and no offset, so
     the restart reads the same batch and overwrites its partitions.
     """
     started = time.time()
@@ -172,22 +184,27 @@ def incremental_load(spark: SparkSession, data_dir: str, batch_size: int = 1000,
     own = read_if_exists(spark, audit_path, AUDIT_SCHEMA)
     if own is not None:
         audit = audit.unionByName(own)
-    offset = int(etl.last_offset(audit).first()["offset"])
-    products = read_table(spark, data_dir, "products")
-    batch = etl.next_batch(read_table(spark, data_dir, "purchase_lines"), offset, batch_size)
-    checked = etl.validate_batch(batch, products).withColumn("batch_offset", F.lit(offset)).persist()
-    loaded = checked.filter(F.col("reject_reason").isNull()).select(
-        "seq", "member_id", F.col("purchase_date").alias("_raw_date"), "item", "batch_offset")
-    typed = loaded.withColumn("purchase_date", parse_day_first("_raw_date")).drop("_raw_date")
-    facts = etl.fact_rows(typed, products).withColumn("batch_offset", F.lit(offset))
-    overwrite_partitions(facts, os.path.join(state, "fact_transactions"), ["batch_offset"])
-    overwrite_partitions(checked.filter(F.col("reject_reason").isNotNull()), os.path.join(state, "quarantine"),
-                         ["batch_offset"])
-    result = etl.batch_counts(checked, offset).first()
-    checked.unpersist()
-    _audit_row(spark, _next_etl_id(audit), "fact_transactions", result["records_loaded"],
-               result["records_rejected"], "SUCCESS", None, time.time() - started,
-               result["end_offset"]).write.mode("append").parquet(audit_path)
+    etl_id = _next_etl_id(audit)
+    try:
+        offset = int(etl.last_offset(audit).first()["offset"])
+        products = read_table(spark, data_dir, "products")
+        batch = etl.next_batch(read_table(spark, data_dir, "purchase_lines"), offset, batch_size)
+        checked = etl.validate_batch(batch, products).withColumn("batch_offset", F.lit(offset)).persist()
+        loaded = checked.filter(F.col("reject_reason").isNull()).select(
+            "seq", "member_id", F.col("purchase_date").alias("_raw_date"), "item", "batch_offset")
+        typed = loaded.withColumn("purchase_date", parse_day_first("_raw_date")).drop("_raw_date")
+        facts = etl.fact_rows(typed, products).withColumn("batch_offset", F.lit(offset))
+        overwrite_partitions(facts, os.path.join(state, "fact_transactions"), ["batch_offset"])
+        overwrite_partitions(checked.filter(F.col("reject_reason").isNotNull()), os.path.join(state, "quarantine"),
+                             ["batch_offset"])
+        result = etl.batch_counts(checked, offset).first()
+        checked.unpersist()
+    except Exception as err:
+        _audit_row(spark, etl_id, "fact_transactions", 0, 0, "FAILED", str(err)[:1000], time.time() - started,
+                   None).write.mode("append").parquet(audit_path)
+        raise
+    _audit_row(spark, etl_id, "fact_transactions", result["records_loaded"], result["records_rejected"], "SUCCESS",
+               None, time.time() - started, result["end_offset"]).write.mode("append").parquet(audit_path)
     return spark.createDataFrame([tuple(result)], "records_read long, records_loaded long, "
                                                   "records_rejected long, end_offset long")
 

@@ -202,3 +202,23 @@ def test_incremental_load_batches(spark, tmp_path):
     assert runs == [(4, 2, 2), (1, 1, 0), (0, 0, 0)]
     facts = spark.read.parquet(os.path.join(state, "fact_transactions"))
     assert sorted(r.transaction_id for r in facts.collect()) == [1, 4, 5]
+
+
+def test_failed_incremental_load_is_logged_and_retried(spark, tmp_path):
+    from cartwise import schemas
+    from cartwise.plans import warehouse
+
+    data = str(tmp_path / "tables")
+    feed = [(1, 1, "01-01-2024", "milk"), (2, 1, "01-01-2024", "bread")]
+    spark.createDataFrame([(*r, "f.csv", dt.datetime(2024, 1, 2)) for r in feed], schemas.PURCHASE_LINES).write.parquet(
+        os.path.join(data, "purchase_lines.parquet"))
+    spark.createDataFrame([], schemas.LOAD_AUDIT).write.parquet(os.path.join(data, "load_audit.parquet"))
+    state = str(tmp_path / "state")
+    # No products table yet: the run fails, logs FAILED, and records no offset.
+    with pytest.raises(Exception):
+        warehouse.incremental_load(spark, data, batch_size=10, state_dir=state)
+    spark.createDataFrame([(1, "milk", "x", Decimal("1"), "i", 0, "milk")], schemas.PRODUCTS).write.parquet(
+        os.path.join(data, "products.parquet"))
+    assert tuple(warehouse.incremental_load(spark, data, batch_size=10, state_dir=state).first()) == (2, 1, 1, 2)
+    log = {r.status for r in spark.read.parquet(os.path.join(state, "load_audit")).collect()}
+    assert log == {"FAILED", "SUCCESS"}

@@ -68,3 +68,11 @@ def test_csv_reader_round_trip(spark, odd_dir, tmp_path):
     from_csv = parse_purchases(read_purchase_csv(spark, path)).select("seq", "member_id", "purchase_date", "item")
     direct = parse_purchases(feed).select("seq", "member_id", "purchase_date", "item")
     assert_same_rows(from_csv, [tuple(r) for r in direct.collect()])
+
+
+def test_full_load_audit_ids_stay_unique(spark, small_dir, tmp_path):
+    out = str(tmp_path / "wh")
+    warehouse.warehouse_full_load(spark, small_dir, out_dir=out)
+    warehouse.warehouse_full_load(spark, small_dir, out_dir=out)
+    ids = [r.etl_id for r in spark.read.parquet(os.path.join(out, "load_audit")).collect()]
+    assert len(ids) == len(set(ids)) == 2

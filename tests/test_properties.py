@@ -214,3 +214,29 @@ def test_batch_plans_use_no_python_udfs(spark, small_dir):
         plan = buf.getvalue()
         assert "Scan" in plan
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _plan(df) -> str:
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
+def test_recommend_plan_keeps_cart_partitioning(spark, small_dir):
+    plan = _plan(cart_jobs.recommend(spark, small_dir))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+    # Cart lines are shuffled once, by cart; the aggregate and the ranking reuse that partitioning.
+    assert plan.count("hashpartitioning(cart_id") == 1
+
+
+def test_incremental_batch_pushes_seq_range_to_scan(spark, small_dir):
+    from cartwise.operators import etl
+
+    batch = etl.next_batch(read_table(spark, small_dir, "purchase_lines"), 0, 50)
+    plan = _plan(batch)
+    assert "PushedFilters" in plan and "GreaterThan(seq" in plan and "LessThanOrEqual(seq" in plan

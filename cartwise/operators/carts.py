@@ -30,12 +30,16 @@ MIXED_SHOPPING = "Mixed Shopping"
 
 
 def cart_state(events: DataFrame) -> DataFrame:
-    """Current quantity of every cart line with a positive quantity."""
+    """Current quantity of every cart line with a positive quantity.
+
+    Events delivered twice are exact copies (same ``event_id``, same values), so
+    they collapse with a whole-row ``distinct`` (a hash aggregate, no sort).
+    """
     action = F.lower(F.trim("action"))
     delta = F.when(action == "add", 1).when(action == "remove", -1)
     ev = (
         events.filter(F.col("product_id").isNotNull())
-        .dropDuplicates(["event_id"])
+        .distinct()
         .select("cart_id", "product_id", "ts", "event_id", delta.alias("delta"))
         .filter(F.col("delta").isNotNull())
         .withColumn("_chunk", F.date_trunc("hour", "ts"))

@@ -38,10 +38,13 @@ def parse_purchases(feed: DataFrame) -> DataFrame:
     * ``reject_reason`` is ``null_member``, ``null_item`` or ``bad_date`` (first that
       applies) and null for valid lines.
 
-    The copy collapse is an aggregate on ``seq`` with map-side partial aggregation,
-    so repeated deliveries shrink before the shuffle.
+    Lines delivered twice are exact copies (same ``seq``, same values), so the
+    collapse is a whole-row ``distinct``: a hash aggregate on the row with
+    map-side combining, so repeated deliveries shrink before the shuffle and no
+    sort of the feed is needed (keeping one row per key with ``first`` values
+    would force a sort-based aggregate).
     """
-    one_per_seq = feed.dropDuplicates(["seq"])
+    one_per_seq = feed.distinct()
     typed = one_per_seq.select(
         F.col("seq"),
         F.col("member_number").alias("member_id"),

@@ -28,7 +28,7 @@ FILE_COUNTS_SCHEMA = "source_file string, lines long, loaded long, rejected long
 def _process_batch(batch: DataFrame, batch_id: int, products: DataFrame, out_dir: str) -> None:
     started = time.time()
     spark = batch.sparkSession
-    lines = batch.dropDuplicates(["seq"])
+    lines = batch.distinct()
     checked = etl.validate_batch(lines, products).withColumn("batch_id", F.lit(batch_id)).persist()
     loaded = checked.filter(F.col("reject_reason").isNull()).withColumn(
         "purchase_date", parse_day_first("purchase_date"))

@@ -26,6 +26,8 @@ FILE_COUNTS_SCHEMA = "source_file string, lines long, loaded long, rejected long
 
 
 def _process_batch(batch: DataFrame, batch_id: int, products: DataFrame, out_dir: str) -> None:
+    from concurrent.futures import ThreadPoolExecutor
+
     started = time.time()
     spark = batch.sparkSession
     lines = batch.distinct()
@@ -33,18 +35,24 @@ def _process_batch(batch: DataFrame, batch_id: int, products: DataFrame, out_dir
     loaded = checked.filter(F.col("reject_reason").isNull()).withColumn(
         "purchase_date", parse_day_first("purchase_date"))
     facts = etl.fact_rows(loaded, products).withColumn("batch_id", F.lit(batch_id))
-    overwrite_partitions(facts, os.path.join(out_dir, "fact_transactions"), ["batch_id"])
-    overwrite_partitions(checked.filter(F.col("reject_reason").isNotNull()), os.path.join(out_dir, "quarantine"),
-                         ["batch_id"])
     per_file = checked.groupBy("source_file").agg(
         F.countDistinct("seq").alias("lines"),
         F.count_if(F.col("reject_reason").isNull()).alias("loaded"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
-    ).withColumn("batch_id", F.lit(batch_id))
-    overwrite_partitions(per_file, os.path.join(out_dir, "file_counts"), ["batch_id"])
-    totals = checked.agg(F.count_if(F.col("reject_reason").isNull()).alias("l"),
-                         F.count_if(F.col("reject_reason").isNotNull()).alias("r"),
-                         F.max("seq").alias("o")).first()
+        F.max("seq").alias("_last_seq"),
+    ).withColumn("batch_id", F.lit(batch_id)).persist()
+    outputs = [
+        (facts, "fact_transactions"),
+        (checked.filter(F.col("reject_reason").isNotNull()), "quarantine"),
+        (per_file.drop("_last_seq"), "file_counts"),
+    ]
+    # The three outputs are independent, so they are written by concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        for f in [pool.submit(overwrite_partitions, df, os.path.join(out_dir, name), ["batch_id"])
+                  for df, name in outputs]:
+            f.result()
+    totals = per_file.agg(F.sum("loaded").alias("l"), F.sum("rejected").alias("r"), F.max("_last_seq").alias("o")).first()
+    per_file.unpersist()
     checked.unpersist()
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     audit = spark.createDataFrame(

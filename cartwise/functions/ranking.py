@@ -58,7 +58,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def exact_quantiles(df: DataFrame, col: str, probabilities: list[float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, col: str, probabilities: list[float], tiebreak: list[str] | None = None) -> DataFrame:
     """One row with ``edges``: exact quantiles of ``col`` with linear interpolation.
 
     For ``n`` non-null values sorted ascending, quantile ``p`` lies at position
@@ -66,14 +66,17 @@ def exact_quantiles(df: DataFrame, col: str, probabilities: list[float]) -> Data
     (0-based), the same definition as ``percentile``.  Instead of gathering every
     distinct value into one task, the values are ranked with :func:`global_rank`
     and only the ``2 * len(probabilities)`` order statistics are picked out.
+    ``tiebreak`` names unique key columns appended to the sort, so that many
+    equal values (a hot value) are split across range partitions.
     """
-    values = df.select(F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    keys = list(tiebreak or [])
+    values = df.select(F.col(col).cast("double").alias("_v"), *keys).filter(F.col("_v").isNotNull())
     n = values.agg(F.count(F.lit(1)).alias("_n"))
     wanted = n.select("_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probabilities])).alias("_i", "_p"))
     wanted = wanted.withColumn("_h", (F.col("_n") - 1) * F.col("_p")).withColumn(
         "_lo", F.floor("_h").cast("long") + 1).withColumn("_hi", F.ceil("_h").cast("long") + 1)
     positions = wanted.select(F.explode(F.array("_lo", "_hi")).alias("_r")).distinct()
-    ranked = global_rank(values, [F.col("_v")], "_r")
+    ranked = global_rank(values, [F.col("_v"), *[F.col(k) for k in keys]], "_r")
     picked = ranked.join(F.broadcast(positions), "_r")
     lo = picked.select(F.col("_r").alias("_lo"), F.col("_v").alias("_vlo"))
     hi = picked.select(F.col("_r").alias("_hi"), F.col("_v").alias("_vhi"))

@@ -79,8 +79,10 @@ def rfm_segments(metrics: DataFrame) -> DataFrame:
     the distributed global rank, so no step gathers all customers in one task.
     """
     edges = (
-        exact_quantiles(metrics, "recency_days", list(QUINTILE_EDGES)).select(F.col("edges").alias("_r_edges"))
-        .crossJoin(exact_quantiles(metrics, "monetary", list(QUINTILE_EDGES)).select(F.col("edges").alias("_m_edges")))
+        exact_quantiles(metrics, "recency_days", list(QUINTILE_EDGES), ["customer_id"]).select(
+            F.col("edges").alias("_r_edges"))
+        .crossJoin(exact_quantiles(metrics, "monetary", list(QUINTILE_EDGES), ["customer_id"]).select(
+            F.col("edges").alias("_m_edges")))
         .crossJoin(metrics.agg(F.count(F.lit(1)).alias("_n")))
     )
     ranked = global_rank(metrics, [F.col("frequency").asc(), F.col("customer_id").asc()], "_f_rank")

@@ -240,3 +240,14 @@ def test_incremental_batch_pushes_seq_range_to_scan(spark, small_dir):
     batch = etl.next_batch(read_table(spark, small_dir, "purchase_lines"), 0, 50)
     plan = _plan(batch)
     assert "PushedFilters" in plan and "GreaterThan(seq" in plan and "LessThanOrEqual(seq" in plan
+
+
+def test_exact_quantiles_match_numpy_with_hot_value(spark):
+    from cartwise.functions.ranking import exact_quantiles
+
+    rng = np.random.default_rng(9)
+    # A third of the values are one hot value; the rest spread out.
+    vals = np.concatenate([np.full(300, 7.0), rng.normal(size=600) * 10])
+    df = spark.createDataFrame(pd.DataFrame({"id": np.arange(len(vals)), "v": vals})).repartition(6)
+    got = exact_quantiles(df, "v", [0.2, 0.4, 0.6, 0.8], ["id"]).first().edges
+    assert got == pytest.approx(np.quantile(vals, [0.2, 0.4, 0.6, 0.8]).tolist(), abs=1e-12)

@@ -177,8 +177,8 @@ def report_tables_run(spark: SparkSession, data_dir: str, out_dir: str | None =
         "recommendation_flow": rule_stats.recommendation_flow(rules),
         "also_bought": rec.also_bought(rules, 4),
     }
-    paths = write_tables(tables, out, parallel=8)
-    index = [(name, path, spark.read.parquet(path).count()) for name, path in paths.items()]
+    written = write_tables(tables, out, parallel=8)
+    index = [(name, path, rows) for name, (path, rows) in written.items()]
     return spark.createDataFrame(index, "table string, path string, rows long")
 
 

@@ -42,18 +42,22 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = N
         return None
 
 
-def write_tables(tables: dict[str, DataFrame], root: str, parallel: int = 4) -> dict[str, str]:
+def write_tables(tables: dict[str, DataFrame], root: str, parallel: int = 4) -> dict[str, tuple[str, int]]:
     """Write several independent tables below ``root``, up to ``parallel`` jobs at a time.
 
     Small report tables leave most cores idle when written one after another;
-    Spark schedules jobs submitted from several threads side by side.
+    Spark schedules jobs submitted from several threads side by side.  Returns
+    ``{name: (path, rows)}``, the row count read back from each written table.
     """
     import os
     from concurrent.futures import ThreadPoolExecutor
 
-    paths = {name: os.path.join(root, name) for name in tables}
+    def write(name: str) -> tuple[str, int]:
+        path = os.path.join(root, name)
+        df = tables[name]
+        df.write.mode("overwrite").parquet(path)
+        return path, df.sparkSession.read.parquet(path).count()
+
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        futures = [pool.submit(tables[name].write.mode("overwrite").parquet, paths[name]) for name in tables]
-        for f in futures:
-            f.result()
-    return paths
+        futures = {name: pool.submit(write, name) for name in tables}
+        return {name: f.result() for name, f in futures.items()}

@@ -1,10 +1,12 @@
 """Live cart state and recommendations from the add/remove event stream.
 
-State is kept per cart with ``applyInPandasWithState``: the cart's events (id,
-product, client time, +1/-1).  A copy of an event (same ``event_id``) is
-ignored, and a late event is inserted at its client time, so after every
-micro-batch the quantities equal a replay of all events in ``(ts, event_id)``
-order with the floor at zero.  Only carts that received events emit rows, and
+State is kept per cart with ``applyInPandasWithState``: the cart's recent events
+(id, product, client time, +1/-1) and, for older events, one folded summary per
+product.  A copy of an event (same ``event_id``) is ignored, and a late event is
+inserted at its client time, so after every micro-batch the quantities equal a
+replay of all events in ``(ts, event_id)`` order with the floor at zero.
+Folding events older than a horizon keeps the state bounded by recent activity
+instead of the whole event history.  Only carts that received events emit rows, and
 they emit their whole current state (lines at 0 included), so the sink can
 replace a cart's previous rows.
 
@@ -15,6 +17,8 @@ current view of a cart is its rows in the latest batch that touched it.
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
 import os
 from collections.abc import Iterator
 
@@ -28,61 +32,99 @@ from cartwise import schemas
 from cartwise.operators import recommend as rec
 from cartwise.sources.sinks import overwrite_partitions, read_if_exists
 
-STATE_SCHEMA = "event_ids array<long>, products array<long>, ts array<long>, deltas array<int>"
+STATE_SCHEMA = ("event_ids array<long>, products array<long>, ts array<long>, deltas array<int>, "
+                "folded_products array<long>, folded_totals array<long>, folded_lows array<long>, newest long")
 OUTPUT_SCHEMA = "cart_id long, product_id long, quantity long"
+# Events are kept one by one while they are newer than this horizon before the
+# cart's newest event; older ones are folded into a per-product summary.
+HORIZON = dt.timedelta(days=7)
 
 
-def _replay(event_ids: np.ndarray, products: np.ndarray, ts: np.ndarray, deltas: np.ndarray) -> pd.DataFrame:
-    """Final floored quantity per product from the cart's events in (ts, event_id) order."""
-    frame = pd.DataFrame({"event_id": event_ids, "product_id": products, "ts": ts, "delta": deltas})
-    frame = frame.sort_values(["product_id", "ts", "event_id"], kind="mergesort")
-    out = []
-    for product, grp in frame.groupby("product_id", sort=True):
-        q = 0
-        for d in grp["delta"].to_numpy():
-            q = max(0, q + int(d))
-        out.append((int(product), q))
-    return pd.DataFrame(out, columns=["product_id", "quantity"])
+def _summarize(products: np.ndarray, deltas: np.ndarray, order: np.ndarray,
+               totals: dict[int, int], lows: dict[int, int]) -> None:
+    """Fold events (in ``order``) into per-product running total and lowest prefix sum."""
+    for i in order:
+        p = int(products[i])
+        t = totals.get(p, 0) + int(deltas[i])
+        totals[p] = t
+        lows[p] = min(lows.get(p, 0), t)
 
 
-def _update_cart(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+def _update_cart(key, batches: Iterator[pd.DataFrame], state, horizon_us: int) -> Iterator[pd.DataFrame]:
+    """Apply new events of one cart and emit the quantities of all its lines.
+
+    The floored quantity of a line is ``S - min(0, lowest prefix sum)``.  For a
+    folded prefix with total ``S_f`` and lowest prefix ``m_f`` (0 included),
+    followed by recent events with total ``S_r`` and lowest non-empty prefix
+    ``m_r``, it is ``S_f + S_r - min(m_f, S_f + m_r)``; so folding old events
+    into ``(S_f, m_f)`` loses nothing.
+    """
     (cart_id,) = key
     if state.exists:
         old = state.get
-        ids, prods, ts, deltas = (np.asarray(old[0], dtype=np.int64), np.asarray(old[1], dtype=np.int64),
-                                  np.asarray(old[2], dtype=np.int64), np.asarray(old[3], dtype=np.int64))
+        ids, prods, ts, deltas = (np.asarray(old[i], dtype=np.int64) for i in range(4))
+        totals = dict(zip((int(x) for x in old[4]), (int(x) for x in old[5])))
+        lows = dict(zip((int(x) for x in old[4]), (int(x) for x in old[6])))
+        newest = int(old[7])
     else:
         ids = prods = ts = deltas = np.zeros(0, dtype=np.int64)
+        totals, lows, newest = {}, {}, None
     seen = set(ids.tolist())
-    new_rows = []
+    fresh = []
     for pdf in batches:
         for eid, pid, t, d in zip(pdf["event_id"], pdf["product_id"], pdf["ts_us"], pdf["delta"]):
-            eid = int(eid)
-            if eid in seen:
+            eid, t = int(eid), int(t)
+            if eid in seen or (newest is not None and t < newest - horizon_us):
                 continue
             seen.add(eid)
-            new_rows.append((eid, int(pid), int(t), int(d)))
-    if new_rows:
-        add = np.array(new_rows, dtype=np.int64)
-        ids = np.concatenate([ids, add[:, 0]])
-        prods = np.concatenate([prods, add[:, 1]])
-        ts = np.concatenate([ts, add[:, 2]])
-        deltas = np.concatenate([deltas, add[:, 3]])
-    state.update((ids.tolist(), prods.tolist(), ts.tolist(), [int(x) for x in deltas]))
-    current = _replay(ids, prods, ts, deltas)
-    current.insert(0, "cart_id", int(cart_id))
-    yield current
-
-
-def cart_event_changes(events: DataFrame) -> DataFrame:
-    """Streaming rows ``cart_id, product_id, quantity`` for every line of each cart touched in a batch."""
+            fresh.append((eid, int(pid), t, int(d)))
+    if fresh:
+        add = np.array(fresh, dtype=np.int64)
+        ids, prods = np.concatenate([ids, add[:, 0]]), np.concatenate([prods, add[:, 1]])
+        ts, deltas = np.concatenate([ts, add[:, 2]]), np.concatenate([deltas, add[:, 3]])
+    if len(ts):
+        newest = int(ts.max()) if newest is None else max(newest, int(ts.max()))
+    order = np.lexsort((ids, ts))
+    old_part = order[ts[order] < newest - horizon_us] if len(ts) else order
+    keep = order[ts[order] >= newest - horizon_us] if len(ts) else order
+    _summarize(prods, deltas, old_part, totals, lows)
+    ids, prods, ts, deltas = ids[keep], prods[keep], ts[keep], deltas[keep]
+    state.update((ids.tolist(), prods.tolist(), ts.tolist(), [int(x) for x in deltas],
+                  list(totals), [totals[p] for p in totals], [lows[p] for p in totals], int(newest or 0)))
+    recent_totals: dict[int, int] = {}
+    recent_lows: dict[int, int] = {}
+    for i in range(len(ts)):
+        p = int(prods[i])
+        t = recent_totals.get(p, 0) + int(deltas[i])
+        recent_totals[p] = t
+        recent_lows[p] = min(recent_lows.get(p, t), t)
+    rows = []
+    for p in sorted(set(totals) | set(recent_totals)):
+        s_f, m_f = totals.get(p, 0), lows.get(p, 0)
+        if p in recent_totals:
+            q = s_f + recent_totals[p] - min(m_f, s_f + recent_lows[p])
+        else:
+            q = s_f - m_f
+        rows.append((int(cart_id), p, int(q)))
+    yield pd.DataFrame(rows, columns=["cart_id", "product_id", "quantity"])
+
+
+def cart_event_changes(events: DataFrame, horizon: dt.timedelta = HORIZON) -> DataFrame:
+    """Streaming rows ``cart_id, product_id, quantity`` for every line of each cart touched in a batch.
+
+    Events more than ``horizon`` older than the newest event already seen for
+    their cart are dropped, like data behind a watermark; within the horizon a
+    late event is placed at its client time and a copy is recognised by its id.
+    """
     action = F.lower(F.trim("action"))
     delta = F.when(action == "add", 1).when(action == "remove", -1)
     prepared = events.filter(F.col("product_id").isNotNull()).select(
         "cart_id", "event_id", "product_id", F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_us"),
         delta.alias("delta")).filter(F.col("delta").isNotNull())
+    horizon_us = int(horizon.total_seconds() * 1_000_000)
     return prepared.groupBy("cart_id").applyInPandasWithState(
-        _update_cart, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        functools.partial(_update_cart, horizon_us=horizon_us), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
+        GroupStateTimeout.NoTimeout)
 
 
 def event_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:

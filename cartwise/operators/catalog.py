@@ -115,3 +115,20 @@ def latest_prices(price_list: DataFrame) -> DataFrame:
 def with_keywords(df: DataFrame, name_col: str = "name") -> DataFrame:
     """Add ``keywords``: the name with ``/`` and ``-`` as spaces."""
     return df.withColumn("keywords", keyword_text(name_col))
+
+
+def co_purchase_edges(rules: DataFrame, products: DataFrame) -> DataFrame:
+    """Stored co-purchase edges from mined rules: one per rule whose two items are catalog products.
+
+    ``match_percentage`` is the rule confidence in whole percent (rounded down)
+    and ``users_bought`` the number of baskets holding both items.  The catalog
+    is joined by name on both sides.
+    """
+    ids = products.select(F.col("name").alias("_name"), F.col("product_id").alias("_id"))
+    src = ids.select(F.col("_name").alias("antecedent"), F.col("_id").alias("product_id"))
+    dst = ids.select(F.col("_name").alias("consequent"), F.col("_id").alias("recommended_product_id"))
+    return rules.join(src, "antecedent").join(dst, "consequent").select(
+        "product_id", "recommended_product_id",
+        F.floor(F.col("confidence") * 100).cast("int").alias("match_percentage"),
+        F.col("users_bought").cast("long").alias("users_bought"),
+    )

@@ -46,6 +46,15 @@ def co_purchase_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
                                       read_table(spark, data_dir, "products"))
 
 
+def co_purchase_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the stored co-purchase edges from the rules mined on visit baskets, and write them."""
+    from cartwise.plans.common import visit_rules
+    from cartwise.sources.sinks import write_table
+
+    edges = catalog.co_purchase_edges(visit_rules(spark, data_dir), read_table(spark, data_dir, "products"))
+    return write_table(edges, os.path.join(out_dir or run_dir(spark, "co_purchases"), "co_purchases"))
+
+
 def olap_rollup(spark: SparkSession, data_dir: str, dimension: str = "category") -> DataFrame:
     """Sales, quantity and distinct customers per value of a fact column."""
     return olap.rollup(read_table(spark, data_dir, "fact_transactions"), dimension)
@@ -175,6 +184,12 @@ SELECT count(*) AS records_affected, 'ERROR' AS severity FROM fact_transactions
 WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = f.product_id)
 """
 
+CO_PURCHASE_REFRESH_SQL = """
+SELECT s.product_id, t.product_id AS recommended_product_id, floor(r.confidence * 100)::INTEGER AS match_percentage,
+       r.users_bought
+FROM ({rules}) r JOIN products s ON s.name = r.antecedent JOIN products t ON t.name = r.consequent
+"""
+
 QUALITY_CHECK_RUN_SQL = f"""
 SELECT * FROM (
   SELECT 'negative_prices' AS rule_name, 'fact_transactions' AS table_name, records_affected, severity
@@ -188,9 +203,11 @@ WHERE records_affected > 0
 
 def oracle(name: str) -> str:
     """The DuckDB oracle of one catalog, OLAP or quality job."""
+    from cartwise.plans.mining import rules_sql
     from cartwise.plans.warehouse import LATEST_PROFILES_SQL
 
     return {
+        "co_purchase_refresh": CO_PURCHASE_REFRESH_SQL.format(rules=rules_sql()),
         "list_products": LIST_PRODUCTS_SQL, "products_by_popularity": PRODUCTS_BY_POPULARITY_SQL,
         "distinct_categories": DISTINCT_CATEGORIES_SQL, "search_products": SEARCH_PRODUCTS_SQL,
         "resolve_cart_items": RESOLVE_CART_ITEMS_SQL, "co_purchase_lookup": CO_PURCHASE_LOOKUP_SQL,

@@ -28,6 +28,7 @@ CASES = {
     "search_products": (storefront.search_products, storefront),
     "resolve_cart_items": (storefront.resolve_cart_items, storefront),
     "co_purchase_lookup": (storefront.co_purchase_lookup, storefront),
+    "co_purchase_refresh": (storefront.co_purchase_refresh, storefront),
     "olap_rollup": (storefront.olap_rollup, storefront),
     "olap_drilldown": (storefront.olap_drilldown, storefront),
     "olap_slice_dice": (storefront.olap_slice_dice, storefront),

@@ -1,9 +1,9 @@
 """Fact-table quality checks.
 
-The two row-level checks (negative prices, missing customers) share one scan and
-one aggregate.  Duplicates count (customer, product, day) groups with more than
-one row, with nulls grouping together; orphans are facts whose product is not in
-the catalog, a null product included.
+Duplicates count (customer, product, day) groups with more than one row, with
+nulls grouping together; orphans are facts whose product is not in the catalog,
+a null product included.  The full report computes all four checks from one
+scan of the facts.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.functions.ranking import CATALOG_ROWS, bounded_broadcast
+
 ERROR, WARNING = "ERROR", "WARNING"
 CHECKS = [
     ("negative_prices", ERROR),
@@ -47,14 +49,28 @@ def orphans(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def quality_report(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per failed check: ``rule_name, table_name, records_affected, severity``."""
-    row_checks = facts.agg(
-        F.count_if(F.col("total_price") < 0).alias("negative_prices"),
-        F.count_if(F.col("customer_id").isNull()).alias("null_customers"),
+    """One row per failed check: ``rule_name, table_name, records_affected, severity``.
+
+    All four checks come from one scan of the facts: each line is flagged as an
+    orphan against the catalog ids (broadcast when their count is within the
+    catalog bound), lines are grouped by (customer, product, day) with map-side
+    combining, and one final aggregate counts negatives, missing customers,
+    duplicate groups and orphans.
+    """
+    known = bounded_broadcast(products.select("product_id").distinct().withColumn("_known", F.lit(True)),
+                              CATALOG_ROWS)
+    flagged = facts.select("customer_id", "product_id", "time_id", "total_price").join(known, "product_id", "left")
+    groups = flagged.groupBy("customer_id", "product_id", "time_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("total_price") < 0).alias("_neg"),
+        F.count_if(F.col("_known").isNull()).alias("_orphans"),
+    )
+    wide = groups.agg(
+        F.sum("_neg").alias("negative_prices"),
+        F.sum(F.when(F.col("customer_id").isNull(), F.col("_rows")).otherwise(0)).alias("null_customers"),
+        F.count_if(F.col("_rows") > 1).alias("duplicates"),
+        F.sum("_orphans").alias("orphans"),
     )
-    dup = duplicate_groups(facts).select(F.col("records_affected").alias("duplicates"))
-    orph = orphans(facts, products).select(F.col("records_affected").alias("orphans"))
-    wide = row_checks.crossJoin(dup).crossJoin(orph)
     long = wide.unpivot([], [c for c, _ in CHECKS], "rule_name", "records_affected")
     severity = F.create_map(*[x for c, s in CHECKS for x in (F.lit(c), F.lit(s))])
     return long.filter(F.col("records_affected") > 0).select(

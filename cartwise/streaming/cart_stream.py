@@ -203,6 +203,8 @@ def run_cart_recommendation_stream(spark: SparkSession, landing_dir: str, out_di
         .start()
     )
     query.awaitTermination()
+    catalog.unpersist()
+    served.unpersist()
     return current_recommendations(spark, out_dir)
 
 

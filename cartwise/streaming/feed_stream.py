@@ -69,7 +69,7 @@ def start_feed_stream(spark: SparkSession, landing_dir: str, products: DataFrame
     and the query stops once every file present at start is processed
     (``availableNow``).  Returns the ``StreamingQuery``.
     """
-    catalog = products.select("product_id", "name", "price", "category").persist()
+    catalog = products.select("product_id", "name", "price", "category")
     source = (
         spark.readStream.schema(schemas.PURCHASE_LINES)
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -102,7 +102,9 @@ def loaded_facts(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_feed_stream(spark: SparkSession, landing_dir: str, products: DataFrame, out_dir: str,
                     max_files_per_trigger: int = 64) -> DataFrame:
     """Process every landed file (resuming from the checkpoint) and return the per-file counts."""
-    query = start_feed_stream(spark, landing_dir, products, out_dir, os.path.join(out_dir, "_checkpoint"),
+    catalog = products.select("product_id", "name", "price", "category").persist()
+    query = start_feed_stream(spark, landing_dir, catalog, out_dir, os.path.join(out_dir, "_checkpoint"),
                               max_files_per_trigger)
     query.awaitTermination()
+    catalog.unpersist()
     return file_counts(spark, out_dir)

@@ -10,7 +10,7 @@ from cartwise.functions.ranking import CATALOG_ROWS, bounded_broadcast, global_r
 from cartwise.functions.text import keyword_text, normalize_name, title_case
 from cartwise.operators.catalog import categorize, latest_prices
 
-NULL_ITEM, UNKNOWN_PRODUCT, NO_PRICE = "null_item", "unknown_product", "no_price"
+NULL_ITEM, UNKNOWN_PRODUCT = "null_item", "unknown_product"
 
 
 def product_catalog(purchases: DataFrame, price_list: DataFrame, materialize=None) -> DataFrame:

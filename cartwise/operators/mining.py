@@ -164,9 +164,3 @@ def top_rules(rules: DataFrame, k: int = 10) -> DataFrame:
         "antecedent", "consequent", "users_bought", "support", "confidence", "lift",
         label.alias("lift_label"),
     )
-
-
-def rules_per_antecedent(rules: DataFrame, k: int) -> DataFrame:
-    """Each antecedent's first ``k`` rules by confidence, then consequent, with ``rank``."""
-    w = Window.partitionBy("antecedent").orderBy(F.col("confidence").desc(), F.col("consequent").asc())
-    return rules.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)

@@ -33,25 +33,20 @@ def ranked_rules(rules: DataFrame) -> DataFrame:
     return rules.withColumn("_rule_rank", F.row_number().over(w))
 
 
-def recommend_sets(set_items: DataFrame, rules: DataFrame, keys: list[str], top_n: int = 5,
-                   exclude_col: str | None = None) -> DataFrame:
+def recommend_sets(set_items: DataFrame, rules: DataFrame, keys: list[str], top_n: int = 5) -> DataFrame:
     """Top ``top_n`` recommendations per set.
 
     ``set_items`` has the ``keys`` and an ``item`` column (repeats allowed).
-    ``rules`` should come from :func:`ranked_rules`.  ``exclude_col``, if given,
-    names an array column of ``set_items`` whose items may not be recommended
-    in addition to the set's own items (constant per set).
+    ``rules`` should come from :func:`ranked_rules`.
 
     Returns ``keys, rank, item, reason_item, confidence, support, lift, users_bought``.
     """
-    extra = [F.first(exclude_col).alias("_exclude")] if exclude_col else []
-    sets = set_items.groupBy(*keys).agg(F.collect_set("item").alias("_set"), *extra)
-    blocked = F.array_union("_set", "_exclude") if exclude_col else F.col("_set")
-    members = sets.select(*keys, blocked.alias("_blocked"), F.explode("_set").alias("antecedent"))
+    sets = set_items.groupBy(*keys).agg(F.collect_set("item").alias("_set"))
+    members = sets.select(*keys, "_set", F.explode("_set").alias("antecedent"))
     cands = (
         members.join(bounded_broadcast(rules, RULE_ROWS), "antecedent")
-        .filter(F.col("_rule_rank") <= F.lit(top_n) + F.size("_blocked") - 1)
-        .filter(~F.array_contains("_blocked", F.col("consequent")))
+        .filter(F.col("_rule_rank") <= F.lit(top_n) + F.size("_set") - 1)
+        .filter(~F.array_contains("_set", F.col("consequent")))
     )
     best = cands.groupBy(*keys, "consequent").agg(
         F.min_by(

@@ -251,3 +251,19 @@ def test_exact_quantiles_match_numpy_with_hot_value(spark):
     df = spark.createDataFrame(pd.DataFrame({"id": np.arange(len(vals)), "v": vals})).repartition(6)
     got = exact_quantiles(df, "v", [0.2, 0.4, 0.6, 0.8], ["id"]).first().edges
     assert got == pytest.approx(np.quantile(vals, [0.2, 0.4, 0.6, 0.8]).tolist(), abs=1e-12)
+
+
+def test_feed_copies_collapse_without_sorting(spark, small_dir):
+    from cartwise.plans.common import purchases
+
+    plan = _plan(purchases(spark, small_dir))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_quality_run_scans_facts_once(spark, small_dir):
+    from cartwise.operators import quality
+
+    report = quality.quality_report(read_table(spark, small_dir, "fact_transactions"),
+                                    read_table(spark, small_dir, "products"))
+    plan = _plan(report)
+    assert plan.count("fact_transactions.parquet") == 1

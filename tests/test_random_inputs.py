@@ -67,3 +67,17 @@ def test_cart_state_equals_replay(spark, evs, copies):
         q = q + 1 if act == "add" else max(0, q - 1) if act == "remove" else q
         want[(c, p)] = q
     assert got == {k: v for k, v in want.items() if v > 0}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.integers(-3, 3), min_size=0, max_size=60), parts=st.integers(1, 9))
+def test_global_rank_equals_sorted_position(spark, values, parts):
+    from pyspark.sql import functions as F
+
+    from cartwise.functions.ranking import global_rank
+
+    rows = list(enumerate(values))
+    df = spark.createDataFrame(rows, "id long, v int").repartition(3)
+    got = {r.id: r.r for r in global_rank(df, [F.col("v"), F.col("id")], "r", partitions=parts).collect()}
+    want = {i: n + 1 for n, (i, _) in enumerate(sorted(rows, key=lambda t: (t[1], t[0])))}
+    assert got == want

@@ -222,3 +222,17 @@ def test_failed_incremental_load_is_logged_and_retried(spark, tmp_path):
     assert tuple(warehouse.incremental_load(spark, data, batch_size=10, state_dir=state).first()) == (2, 1, 1, 2)
     log = {r.status for r in spark.read.parquet(os.path.join(state, "load_audit")).collect()}
     assert log == {"FAILED", "SUCCESS"}
+
+
+def test_olap_rejects_unknown_columns(spark, small_dir):
+    from cartwise.operators import olap
+
+    facts = read_table(spark, small_dir, "fact_transactions")
+    profiles = read_table(spark, small_dir, "customer_profiles")
+    with pytest.raises(ValueError):
+        olap.rollup(facts, "price; drop table")
+    with pytest.raises(ValueError):
+        olap.slice_dice(facts, profiles, "category", {"no_such_column": [1]})
+    with pytest.raises(ValueError):
+        olap.slice_dice(facts, profiles, "no_such_column", {})
+    assert olap.rollup(facts, "time_id").count() > 0

@@ -9,7 +9,8 @@ making the pairs costs less than scanning the lists.
 
 Sets that share a list are compared in blocks of bounded size: a task counts the
 shingles that each set shares with the others and returns only links that span
-components, never all pairs.
+components, never all pairs.  Before that, small sketches drop the sets that can't
+link with any other of their list, so that few texts have to travel.
 """
 
 from __future__ import annotations
@@ -85,6 +86,15 @@ def set_ids(sets: list[np.ndarray]) -> list[int]:
                 for s in sets]
 
 
+def sketches(sets: list[np.ndarray]) -> list[bytes]:
+    """512 bits for each set: whether an even or odd number of its shingles fall on each.
+
+    Two sketches differ in no more bits than their sets differ in shingles.
+    """
+    bits = [np.bincount((s >> np.uint64(55)).astype(np.int64), minlength=512) & 1 for s in sets]
+    return [np.packbits(b.astype(bool)).tobytes() for b in bits]
+
+
 class Similarity:
     """A threshold in whole percent, and what it asks of two sets."""
 
@@ -111,22 +121,23 @@ def light_boundary(list_length: float, similarity: Similarity) -> int:
 
 
 def describe_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Per document its set's id and size; and, with a null ``doc_id``, how many sets of a task share a shingle."""
-    schema = pa.schema([("doc_id", pa.int64()), ("id", pa.int64()), ("size", pa.int64())])
+    """Per document its set's id, size and sketch; and, with a null ``doc_id``, how many sets of a task share a shingle."""
+    schema = pa.schema([("doc_id", pa.int64()), ("id", pa.int64()), ("size", pa.int64()), ("sketch", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch.column("text").to_pylist(), width)
             ids = set_ids(sets)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64())], schema=schema)
+                [batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array(sketches(sets), pa.binary())], schema=schema)
             different = list(dict(zip(ids, sets)).values())
             found, counts = np.unique(np.concatenate(different), return_counts=True) if different else (np.zeros(0, np.uint64),) * 2
             often = counts >= SHARED_IN_TASK
             yield pa.RecordBatch.from_arrays([pa.nulls(int(often.sum()), pa.int64()), pa.array(found[often].view(np.int64)),
-                                              pa.array(counts[often].astype(np.int64))], schema=schema)
+                                              pa.array(counts[often].astype(np.int64)), pa.nulls(int(often.sum()), pa.binary())], schema=schema)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, id long, size long")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, id long, size long, sketch binary")
 
 
 class RareFirst:
@@ -192,8 +203,27 @@ def in_blocks(members: DataFrame) -> DataFrame:
     weight = members.groupBy("first").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     return members.join(weight, "first").withColumn("own", own).select(
-        "first", "id", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("met")).select(
-        "first", "id", F.least("own", "met").alias("one"), F.greatest("own", "met").alias("other"))
+        "first", "id", "size", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("met")).select(
+        "first", "id", "size", F.least("own", "met").alias("one"), F.greatest("own", "met").alias("other"))
+
+
+def with_partner(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members whose sketch leaves a link with another member possible (``first``, ``one``, ``other``, ``doc_id``)."""
+    schema = pa.schema([("first", pa.int64()), ("one", pa.int32()), ("other", pa.int32()), ("doc_id", pa.int64())])
+
+    def run(table: pa.Table) -> pa.Table:
+        raw = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(table.num_rows, -1)
+        bits, sizes = np.unpackbits(raw, axis=1).astype(np.float32), table.column("size").to_numpy()
+        ones, near = bits.sum(axis=1), np.zeros(len(bits), dtype=bool)
+        for i in range(0, len(bits), 1000):
+            differ = ones[i:i + 1000, None] + ones - 2 * bits[i:i + 1000] @ bits.T
+            both = sizes[i:i + 1000, None] + sizes
+            most = np.minimum((both - differ) // 2, np.minimum(sizes[i:i + 1000, None], sizes))
+            possible = 100 * most >= similarity.percent * (both - most)
+            near[i:i + 1000] = possible.sum(axis=1) > 1  # each is possible with itself
+        return table.select(schema.names).filter(pa.array(near))
+
+    return blocks.groupBy("first", "one", "other").applyInArrow(run, "first long, one int, other int, doc_id long")
 
 
 def links_within(sets: list[np.ndarray], similarity: Similarity) -> list[tuple[int, int]]:
@@ -214,7 +244,9 @@ def links_within(sets: list[np.ndarray], similarity: Similarity) -> list[tuple[i
         lists = lists[shared[lists]]
         if not len(lists):
             continue
-        counts = np.bincount(np.concatenate([owner[new[k]:ends[k]] for k in lists]), minlength=i)[:i]
+        lengths = ends[lists] - new[lists]
+        within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        counts = np.bincount(owner[np.repeat(new[lists], lengths) + within], minlength=i)[:i]
         for j in np.flatnonzero((counts > 0) & similarity.links(counts, sizes[i], sizes[:i])):
             if root[i] != root[j]:
                 links.append((i, int(j)))
@@ -228,6 +260,8 @@ def find_links(blocks: DataFrame, width: int, similarity: Similarity) -> DataFra
 
     def run(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_pylist()
+        if len(ids) < 2:
+            return schema.empty_table()
         links = links_within(shingle_sets(table.column("text").to_pylist(), width), similarity)
         return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()),
                          "b": pa.array([ids[j] for _, j in links], pa.int64())}, schema=schema)
@@ -253,11 +287,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     total = members.agg(F.sum("size")).first()[0] or 1
     boundary = light_boundary(float((often["sets"].to_numpy(np.float64) ** 2).sum()) / total, similarity)
 
-    classes = members.where("size > 0").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
+    classes = members.where("size > 0").groupBy("id").agg(
+        F.min("doc_id").alias("doc_id"), F.min("sketch").alias("sketch"))
     together = write_table(list_members(first_keys(docs, width, similarity, order, boundary)), run_dir(spark, "shared-lists"))
-    blocks = in_blocks(together).join(classes, "id").join(docs.dropDuplicates(["doc_id"]), "doc_id")
-    found = connected_components(find_links(blocks.select("first", "one", "other", "doc_id", "text"), width, similarity))
-    classes = classes.withColumnRenamed("doc_id", "first").join(found.withColumnRenamed("node", "first"), "first", "left") \
+    near = write_table(with_partner(in_blocks(together).join(classes, "id"), similarity), run_dir(spark, "near-sets"))
+    found = connected_components(find_links(near.join(docs, "doc_id"), width, similarity))
+    classes = classes.drop("sketch").withColumnRenamed("doc_id", "first").join(found.withColumnRenamed("node", "first"), "first", "left") \
         .select("id", F.coalesce("component", "first").alias("first"))
     return members.join(classes, "id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"),

@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Common given names by script and gender; a name is replaced by another one of its row.
 GIVEN_NAMES = {
@@ -199,7 +200,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     Null texts stay null and have no entities.  All other columns and rows are kept.
     """
     kept = [c for c in docs.columns if c != "entities"]
-    schema = docs.select(*kept).schema.add("entities", ENTITIES_SQL)
+    schema = StructType([*docs.select(*kept).schema, *StructType.fromDDL(f"entities {ENTITIES_SQL}")])
     places = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("length", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

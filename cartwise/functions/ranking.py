@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.session import run_dir
+from cartwise.sources.sinks import write_table
+
 # monotonically_increasing_id() puts the partition index above bit 33.
 _POSITION_BITS = 33
 
@@ -20,6 +23,10 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", part
 
     ``order`` must be a total order (end it with a unique key) so the result is
     deterministic and survives recomputation after an executor loss.
+
+    The sorted table is written to the shared folder with each row's partition and
+    position.  Partition sizes and ranks both come from these files; range bounds are
+    sampled, so a second pass over the query could deal the rows out differently.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -29,6 +36,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", part
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    tagged = write_table(tagged, run_dir(spark, "ranked"))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

@@ -59,7 +59,7 @@ def rfm_metrics(facts: DataFrame, products: DataFrame, as_of: _dt.date | str | N
     ref = F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")
     return customer_lines(facts, products).groupBy("customer_id").agg(
         F.datediff(ref, F.max(date_of_time_id("time_id"))).cast("int").alias("recency_days"),
-        F.countDistinct("transaction_id").alias("frequency"),
+        F.count("transaction_id").alias("frequency"),
         F.coalesce(F.sum("total_price"), F.lit(0)).cast("decimal(28,2)").alias("monetary"),
     )
 

@@ -136,11 +136,16 @@ def demographic_category_counts(spark: SparkSession, data_dir: str) -> DataFrame
                                                 read_table(spark, data_dir, "customer_profiles"))
 
 
-def category_naive_bayes(spark: SparkSession, data_dir: str, weighted: bool = True) -> DataFrame:
-    """Naive Bayes from demographics to bought category, weighted by line counts, with accuracy."""
+def category_naive_bayes(spark: SparkSession, data_dir: str, weighted: bool = False) -> DataFrame:
+    """Naive Bayes from demographics to bought category, with accuracy; each cell counts once unless ``weighted``."""
     return segments.category_naive_bayes(checkpointed(demographic_category_counts(spark, data_dir)), weighted)
 
 
+def category_naive_bayes_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same classifier, with each cell weighted by its purchase lines."""
+    return category_naive_bayes(spark, data_dir, weighted=True)
+
+
 # DuckDB oracles of the jobs above, over the raw tables.
 CUSTOMER_FEATURES_SQL = """
 SELECT f.customer_id, count(DISTINCT f.product_id) AS unique_products, avg(f.total_price::DOUBLE) AS avg_transaction,
@@ -227,7 +232,7 @@ cl AS (SELECT location, dense_rank() OVER (ORDER BY location) - 1 AS xl FROM (SE
 cs AS (SELECT customer_segment, dense_rank() OVER (ORDER BY customer_segment) - 1 AS xs
        FROM (SELECT DISTINCT customer_segment FROM cells)),
 cc AS (SELECT category, dense_rank() OVER (ORDER BY category) - 1 AS y FROM (SELECT DISTINCT category FROM cells)),
-coded AS (SELECT c.*, xa, xl, xs, y, line_count::DOUBLE AS w FROM cells c JOIN ca USING (age_group)
+coded AS (SELECT c.*, xa, xl, xs, y, {weight}::DOUBLE AS w FROM cells c JOIN ca USING (age_group)
           JOIN cl USING (location) JOIN cs USING (customer_segment) JOIN cc USING (category)),
 cls AS (SELECT category AS name, y AS code, sum(w) AS nc, sum(w * xa) AS s0, sum(w * xl) AS s1, sum(w * xs) AS s2
         FROM coded GROUP BY category, y),
@@ -259,5 +264,6 @@ def oracle(name: str) -> str:
         "rfm_segmentation_run": segments_sql,
         "rfm_summary": RFM_SUMMARY_SQL.format(segments=segments_sql),
         "demographic_category_counts": counts,
-        "category_naive_bayes": CATEGORY_NAIVE_BAYES_SQL.format(counts=counts),
+        "category_naive_bayes": CATEGORY_NAIVE_BAYES_SQL.format(counts=counts, weight="1"),
+        "category_naive_bayes_weighted": CATEGORY_NAIVE_BAYES_SQL.format(counts=counts, weight="line_count"),
     }[name]

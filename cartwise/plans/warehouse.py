@@ -122,7 +122,7 @@ def warehouse_full_load(spark: SparkSession, data_dir: str, out_dir: str | None
     try:
         written, loaded, rejected = _full_load(spark, data_dir, out)
     except Exception as err:
-        _audit_row(spark, etl_id, "fact_transactions", 0, 0, "FAILED", str(err)[:1000], time.time() - started,
+        _audit_row(spark, etl_id, "fact_transactions", 0, 0, "FAILED", str(err), time.time() - started,
                    None).write.mode("append").parquet(os.path.join(out, "load_audit"))
         raise
     _audit_row(spark, etl_id, "fact_transactions", loaded, rejected, "SUCCESS", None,
@@ -138,8 +138,6 @@ def _full_load(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame,
     valid = valid_purchases(rows)
     members = valid.select(F.col("member_id").alias("customer_id"))
     side_outputs = {
-        "quarantine": rows.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite").partitionBy(
-            "reject_reason"),
         "dim_customer": etl.dim_customer(members, read_table(spark, data_dir, "customer_profiles")).write.mode(
             "overwrite"),
         "dim_time": etl.dim_time(rows).write.mode("overwrite"),
@@ -155,6 +153,10 @@ def _full_load(spark: SparkSession, data_dir: str, out: str) -> tuple[DataFrame,
         catalog = write_table(refreshed, os.path.join(out, "products"))
         month = (F.col("time_id") / 100).cast("int")
         facts = etl.fact_rows(valid, catalog).withColumn("month", month)
+        unpriced = valid.join(catalog.select(F.col("name").alias("item")), "item", "left_anti").withColumn(
+            "reject_reason", F.lit("unpriced_item")).select(*rows.columns)
+        quarantined = rows.filter(F.col("reject_reason").isNotNull()).unionByName(unpriced)
+        quarantined.write.mode("overwrite").partitionBy("reject_reason").parquet(os.path.join(out, "quarantine"))
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         fact_path = os.path.join(out, "fact_transactions")
         facts.repartitionByRange(parts, "month", "transaction_id").write.mode("overwrite").partitionBy(
@@ -194,13 +196,13 @@ def incremental_load(spark: SparkSession, data_dir: str, batch_size: int = 1000,
             "seq", "member_id", F.col("purchase_date").alias("_raw_date"), "item", "batch_offset")
         typed = loaded.withColumn("purchase_date", parse_day_first("_raw_date")).drop("_raw_date")
         facts = etl.fact_rows(typed, products).withColumn("batch_offset", F.lit(offset))
-        overwrite_partitions(facts, os.path.join(state, "fact_transactions"), ["batch_offset"])
-        overwrite_partitions(checked.filter(F.col("reject_reason").isNotNull()), os.path.join(state, "quarantine"),
-                             ["batch_offset"])
+        # A batch replaces its own folders even when it has no rows for one of them, so a retry leaves nothing stale.
+        for name, rows in (("fact_transactions", facts), ("quarantine", checked.filter(F.col("reject_reason").isNotNull()))):
+            rows.drop("batch_offset").write.mode("overwrite").parquet(os.path.join(state, name, f"batch_offset={offset}"))
         result = etl.batch_counts(checked, offset).first()
         checked.unpersist()
     except Exception as err:
-        _audit_row(spark, etl_id, "fact_transactions", 0, 0, "FAILED", str(err)[:1000], time.time() - started,
+        _audit_row(spark, etl_id, "fact_transactions", 0, 0, "FAILED", str(err), time.time() - started,
                    None).write.mode("append").parquet(audit_path)
         raise
     _audit_row(spark, etl_id, "fact_transactions", result["records_loaded"], result["records_rejected"], "SUCCESS",

@@ -38,7 +38,9 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = N
         if schema is None:
             df.schema  # resolves the files now, so a missing path fails here
         return df
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # the latter: a folder without files
+            raise
         return None
 
 

@@ -1,130 +1,31 @@
 """Live cart state and recommendations from the add/remove event stream.
 
-State is kept per cart with ``applyInPandasWithState``: the cart's recent events
-(id, product, client time, +1/-1) and, for older events, one folded summary per
-product.  A copy of an event (same ``event_id``) is ignored, and a late event is
-inserted at its client time, so after every micro-batch the quantities equal a
-replay of all events in ``(ts, event_id)`` order with the floor at zero.
-Folding events older than a horizon keeps the state bounded by recent activity
-instead of the whole event history.  Only carts that received events emit rows, and
-they emit their whole current state (lines at 0 included), so the sink can
-replace a cart's previous rows.
-
-Sinks write each micro-batch into the partition of its batch id with an
-overwrite, so a batch re-run after a restart replaces its own output.  The
-current view of a cart is its rows in the latest batch that touched it.
+Every event is stored once, by the batch that brought it, in a bucket of its cart.
+Each micro-batch then recomputes the carts it touches from all their stored events,
+with the same job that computes carts from the whole log.  So a late event counts at
+its client time however late it is, and a copy of an event changes nothing.
+
+Each micro-batch writes into the partition of its batch id with an overwrite, so a
+batch that runs again after a restart replaces its own output.  The current view of a
+cart is its rows in the latest batch that touched it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import functools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cartwise import schemas
+from cartwise.operators import carts
 from cartwise.operators import recommend as rec
 from cartwise.sources.sinks import overwrite_partitions, read_if_exists
 
-STATE_SCHEMA = ("event_ids array<long>, products array<long>, ts array<long>, deltas array<int>, "
-                "folded_products array<long>, folded_totals array<long>, folded_lows array<long>, newest long")
-OUTPUT_SCHEMA = "cart_id long, product_id long, quantity long"
-# Events are kept one by one while they are newer than this horizon before the
-# cart's newest event; older ones are folded into a per-product summary.
-HORIZON = dt.timedelta(days=7)
-
-
-def _summarize(products: np.ndarray, deltas: np.ndarray, order: np.ndarray,
-               totals: dict[int, int], lows: dict[int, int]) -> None:
-    """Fold events (in ``order``) into per-product running total and lowest prefix sum."""
-    for i in order:
-        p = int(products[i])
-        t = totals.get(p, 0) + int(deltas[i])
-        totals[p] = t
-        lows[p] = min(lows.get(p, 0), t)
-
-
-def _update_cart(key, batches: Iterator[pd.DataFrame], state, horizon_us: int) -> Iterator[pd.DataFrame]:
-    """Apply new events of one cart and emit the quantities of all its lines.
-
-    The floored quantity of a line is ``S - min(0, lowest prefix sum)``.  For a
-    folded prefix with total ``S_f`` and lowest prefix ``m_f`` (0 included),
-    followed by recent events with total ``S_r`` and lowest non-empty prefix
-    ``m_r``, it is ``S_f + S_r - min(m_f, S_f + m_r)``; so folding old events
-    into ``(S_f, m_f)`` loses nothing.
-    """
-    (cart_id,) = key
-    if state.exists:
-        old = state.get
-        ids, prods, ts, deltas = (np.asarray(old[i], dtype=np.int64) for i in range(4))
-        totals = dict(zip((int(x) for x in old[4]), (int(x) for x in old[5])))
-        lows = dict(zip((int(x) for x in old[4]), (int(x) for x in old[6])))
-        newest = int(old[7])
-    else:
-        ids = prods = ts = deltas = np.zeros(0, dtype=np.int64)
-        totals, lows, newest = {}, {}, None
-    seen = set(ids.tolist())
-    fresh = []
-    for pdf in batches:
-        for eid, pid, t, d in zip(pdf["event_id"], pdf["product_id"], pdf["ts_us"], pdf["delta"]):
-            eid, t = int(eid), int(t)
-            if eid in seen or (newest is not None and t < newest - horizon_us):
-                continue
-            seen.add(eid)
-            fresh.append((eid, int(pid), t, int(d)))
-    if fresh:
-        add = np.array(fresh, dtype=np.int64)
-        ids, prods = np.concatenate([ids, add[:, 0]]), np.concatenate([prods, add[:, 1]])
-        ts, deltas = np.concatenate([ts, add[:, 2]]), np.concatenate([deltas, add[:, 3]])
-    if len(ts):
-        newest = int(ts.max()) if newest is None else max(newest, int(ts.max()))
-    order = np.lexsort((ids, ts))
-    old_part = order[ts[order] < newest - horizon_us] if len(ts) else order
-    keep = order[ts[order] >= newest - horizon_us] if len(ts) else order
-    _summarize(prods, deltas, old_part, totals, lows)
-    ids, prods, ts, deltas = ids[keep], prods[keep], ts[keep], deltas[keep]
-    state.update((ids.tolist(), prods.tolist(), ts.tolist(), [int(x) for x in deltas],
-                  list(totals), [totals[p] for p in totals], [lows[p] for p in totals], int(newest or 0)))
-    recent_totals: dict[int, int] = {}
-    recent_lows: dict[int, int] = {}
-    for i in range(len(ts)):
-        p = int(prods[i])
-        t = recent_totals.get(p, 0) + int(deltas[i])
-        recent_totals[p] = t
-        recent_lows[p] = min(recent_lows.get(p, t), t)
-    rows = []
-    for p in sorted(set(totals) | set(recent_totals)):
-        s_f, m_f = totals.get(p, 0), lows.get(p, 0)
-        if p in recent_totals:
-            q = s_f + recent_totals[p] - min(m_f, s_f + recent_lows[p])
-        else:
-            q = s_f - m_f
-        rows.append((int(cart_id), p, int(q)))
-    yield pd.DataFrame(rows, columns=["cart_id", "product_id", "quantity"])
-
-
-def cart_event_changes(events: DataFrame, horizon: dt.timedelta = HORIZON) -> DataFrame:
-    """Streaming rows ``cart_id, product_id, quantity`` for every line of each cart touched in a batch.
-
-    Events more than ``horizon`` older than the newest event already seen for
-    their cart are dropped, like data behind a watermark; within the horizon a
-    late event is placed at its client time and a copy is recognised by its id.
-    """
-    action = F.lower(F.trim("action"))
-    delta = F.when(action == "add", 1).when(action == "remove", -1)
-    prepared = events.filter(F.col("product_id").isNotNull()).select(
-        "cart_id", "event_id", "product_id", F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_us"),
-        delta.alias("delta")).filter(F.col("delta").isNotNull())
-    horizon_us = int(horizon.total_seconds() * 1_000_000)
-    return prepared.groupBy("cart_id").applyInPandasWithState(
-        functools.partial(_update_cart, horizon_us=horizon_us), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
-        GroupStateTimeout.NoTimeout)
+#: Folders over which the events of all carts are spread; a batch reads only those of its carts.
+EVENT_BUCKETS = 64
+LINES_SCHEMA = "cart_id long, product_id long, quantity long"
 
 
 def event_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -137,51 +38,62 @@ def event_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     )
 
 
+def _touched_lines(batch: DataFrame, batch_id: int, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Store the events of a batch; return the carts it touches and their current lines."""
+    spark, path = batch.sparkSession, os.path.join(out_dir, "events")
+    bucket = F.pmod(F.xxhash64("cart_id"), F.lit(EVENT_BUCKETS)).cast("int")
+    batch = batch.withColumn("batch_id", F.lit(batch_id)).withColumn("bucket", bucket)
+    overwrite_partitions(batch, path, ["batch_id", "bucket"])
+    stored = spark.read.schema(batch.schema).parquet(path).filter(F.col("batch_id") <= batch_id)
+    own = stored.filter(F.col("batch_id") == batch_id)
+    touched = own.select("cart_id").distinct()
+    buckets = [r.bucket for r in own.select("bucket").distinct().collect()]  # at most EVENT_BUCKETS
+    events = stored.filter(F.col("bucket").isin(buckets)).join(touched, "cart_id", "left_semi")
+    return touched.withColumn("batch_id", F.lit(batch_id)), carts.cart_state(events.select(*schemas.CART_EVENTS.names))
+
+
 def _write_state(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), os.path.join(out_dir, "cart_lines"),
-                         ["batch_id"])
+    touched, lines = _touched_lines(batch, batch_id, out_dir)
+    overwrite_partitions(lines.withColumn("batch_id", F.lit(batch_id)), os.path.join(out_dir, "cart_lines"), ["batch_id"])
+    overwrite_partitions(touched, os.path.join(out_dir, "touched"), ["batch_id"])
+
+
+def _run(events: DataFrame, out_dir: str, write: Callable[[DataFrame, int], None]) -> None:
+    """Process all landed files, going on from the checkpoint in ``out_dir``."""
+    events.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(out_dir, "_checkpoint")) \
+        .trigger(availableNow=True).start().awaitTermination()
 
 
 def run_cart_state_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Apply every landed event file (resuming from the checkpoint) and return the current cart lines."""
-    changes = cart_event_changes(event_stream(spark, landing_dir, max_files_per_trigger))
-    query = (
-        changes.writeStream.foreachBatch(lambda df, bid: _write_state(df, bid, out_dir))
-        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
-        .outputMode("update")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _run(event_stream(spark, landing_dir, max_files_per_trigger), out_dir, lambda df, bid: _write_state(df, bid, out_dir))
     return current_cart_lines(spark, out_dir)
 
 
-def _latest_per_cart(df: DataFrame) -> DataFrame:
-    latest = Window.partitionBy("cart_id")
-    return df.withColumn("_last", F.max("batch_id").over(latest)).filter(F.col("batch_id") == F.col("_last")).drop(
-        "_last")
+def _current(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
+    """Each cart's rows of a table from the latest batch that touched it."""
+    touched, rows = (read_if_exists(spark, os.path.join(out_dir, n)) for n in ("touched", name))
+    if touched is None or rows is None:
+        return spark.createDataFrame([], schema)
+    last = touched.groupBy("cart_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(last, ["cart_id", "batch_id"]).select(*spark.createDataFrame([], schema).columns)
 
 
 def current_cart_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current lines with a positive quantity: each cart's rows from the latest batch touching it."""
-    written = read_if_exists(spark, os.path.join(out_dir, "cart_lines"))
-    if written is None:
-        return spark.createDataFrame([], OUTPUT_SCHEMA)
-    return _latest_per_cart(written).filter(F.col("quantity") > 0).select("cart_id", "product_id", "quantity")
+    """Current lines with a positive quantity."""
+    return _current(spark, out_dir, "cart_lines", LINES_SCHEMA)
 
 
 def _write_recommendations(batch: DataFrame, batch_id: int, out_dir: str, products: DataFrame,
                            rules: DataFrame, top_n: int) -> None:
-    batch = batch.persist()
-    touched = batch.select("cart_id").distinct().withColumn("batch_id", F.lit(batch_id))
-    items = batch.filter(F.col("quantity") > 0).join(products.select("product_id", F.col("name").alias("item")),
+    touched, lines = _touched_lines(batch, batch_id, out_dir)
+    items = lines.join(products.select("product_id", F.col("name").alias("item")),
                                                      "product_id")
     recs = rec.recommend(items, rules, top_n).select(
         "cart_id", "rank", "item", "reason_item", "confidence_pct", "lift", "strength").withColumn(
         "batch_id", F.lit(batch_id))
     overwrite_partitions(touched, os.path.join(out_dir, "touched"), ["batch_id"])
     overwrite_partitions(recs, os.path.join(out_dir, "recommendations"), ["batch_id"])
-    batch.unpersist()
 
 
 def run_cart_recommendation_stream(spark: SparkSession, landing_dir: str, out_dir: str, products: DataFrame,
@@ -191,18 +103,10 @@ def run_cart_recommendation_stream(spark: SparkSession, landing_dir: str, out_di
     Each micro-batch recomputes recommendations only for the carts it changed,
     with the (bounded, broadcast) rules table.
     """
-    changes = cart_event_changes(event_stream(spark, landing_dir, max_files_per_trigger))
     catalog = products.select("product_id", "name").persist()
     served = rules.persist()
-    query = (
-        changes.writeStream.foreachBatch(
-            lambda df, bid: _write_recommendations(df, bid, out_dir, catalog, served, top_n))
-        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
-        .outputMode("update")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _run(event_stream(spark, landing_dir, max_files_per_trigger), out_dir,
+         lambda df, bid: _write_recommendations(df, bid, out_dir, catalog, served, top_n))
     catalog.unpersist()
     served.unpersist()
     return current_recommendations(spark, out_dir)
@@ -211,10 +115,4 @@ def run_cart_recommendation_stream(spark: SparkSession, landing_dir: str, out_di
 def current_recommendations(spark: SparkSession, out_dir: str) -> DataFrame:
     """Each cart's recommendations from the latest batch that touched it."""
     schema = "cart_id long, rank int, item string, reason_item string, confidence_pct double, lift double, strength string"
-    touched = read_if_exists(spark, os.path.join(out_dir, "touched"))
-    recs = read_if_exists(spark, os.path.join(out_dir, "recommendations"))
-    if touched is None or recs is None:
-        return spark.createDataFrame([], schema)
-    last = touched.groupBy("cart_id").agg(F.max("batch_id").alias("batch_id"))
-    return recs.join(last, ["cart_id", "batch_id"]).select(
-        "cart_id", "rank", "item", "reason_item", "confidence_pct", "lift", "strength")
+    return _current(spark, out_dir, "recommendations", schema)

@@ -31,6 +31,10 @@ def _process_batch(batch: DataFrame, batch_id: int, products: DataFrame, out_dir
     started = time.time()
     spark = batch.sparkSession
     lines = batch.distinct()
+    seen_path = os.path.join(out_dir, "seen_lines")
+    earlier = read_if_exists(spark, seen_path)
+    if earlier is not None:  # a line delivered again in a later file is the same line
+        lines = lines.join(earlier.filter(F.col("batch_id") < batch_id).select("seq"), "seq", "left_anti").select(*batch.columns)
     checked = etl.validate_batch(lines, products).withColumn("batch_id", F.lit(batch_id)).persist()
     loaded = checked.filter(F.col("reject_reason").isNull()).withColumn(
         "purchase_date", parse_day_first("purchase_date"))
@@ -45,8 +49,9 @@ def _process_batch(batch: DataFrame, batch_id: int, products: DataFrame, out_dir
         (facts, "fact_transactions"),
         (checked.filter(F.col("reject_reason").isNotNull()), "quarantine"),
         (per_file.drop("_last_seq"), "file_counts"),
+        (checked.select("seq", "batch_id"), "seen_lines"),
     ]
-    # The three outputs are independent, so they are written by concurrent jobs.
+    # The outputs are independent, so they are written by concurrent jobs.
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
         for f in [pool.submit(overwrite_partitions, df, os.path.join(out_dir, name), ["batch_id"])
                   for df, name in outputs]:

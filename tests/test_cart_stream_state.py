@@ -1,72 +1,27 @@
-"""The streaming cart state update: folding old events keeps results exact within the horizon."""
+"""The cart stream gives what the batch job gives, however late an event arrives."""
 
 from __future__ import annotations
 
-import random
-
-import pandas as pd
-
-from cartwise.streaming.cart_stream import _update_cart
-
-HOUR = 3_600_000_000
-
-
-class FakeState:
-    """Stands in for Spark's group state object in a plain-Python test."""
-
-    def __init__(self):
-        self.value = None
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
-
-
-def _replay(events):
-    q = {}
-    for eid, p, t, d in sorted(set(events), key=lambda e: (e[2], e[0])):
-        q[p] = max(0, q.get(p, 0) + d)
-    return q
-
-
-def _run(state, batch, horizon):
-    pdf = pd.DataFrame(batch, columns=["event_id", "product_id", "ts_us", "delta"])
-    out = next(_update_cart((7,), iter([pdf]), state, horizon_us=horizon))
-    return {int(r.product_id): int(r.quantity) for r in out.itertuples()}
-
-
-def test_folding_matches_full_replay():
-    rng = random.Random(3)
-    for _ in range(30):
-        state, seen = FakeState(), []
-        t = 0
-        for _ in range(8):
-            batch = []
-            for _ in range(rng.randint(1, 12)):
-                t += rng.randint(0, HOUR // 2)
-                # Slightly late events (within 40 minutes) and exact copies, made up for the test.
-                ev = (len(seen) + len(batch), rng.randint(1, 3), t - rng.randint(0, 40 * 60_000_000),
-                      rng.choice([1, 1, -1]))
-                batch.append(ev)
-                if rng.random() < 0.2:
-                    batch.append(ev)
-            seen += batch
-            got = _run(state, batch, HOUR)
-            want = _replay(seen)
-            assert {p: q for p, q in got.items()} == {p: want.get(p, 0) for p in got}
-            assert set(want) == set(got)
-        assert len(state.value[0]) < len(set(seen))
-
-
-def test_event_older_than_horizon_is_dropped():
-    state = FakeState()
-    _run(state, [(1, 5, 10 * HOUR, 1), (2, 5, 10 * HOUR + 1, 1)], HOUR)
-    got = _run(state, [(3, 5, 2 * HOUR, -1)], HOUR)
-    assert got == {5: 2}
+import datetime as dt
+
+from cartwise import schemas
+from cartwise.operators.carts import cart_state
+from cartwise.streaming import cart_stream
+
+
+def test_very_late_events_and_copies_count_as_in_the_batch_job(spark, tmp_path):
+    now = dt.datetime(2024, 6, 1, 12)
+    late = now - dt.timedelta(days=30)
+    # Made-up clicks; the second delivery brings an event a month late, a copy, and a removal that empties cart 3.
+    deliveries = [
+        [(1, now, 1, 5, "add"), (2, now, 1, 5, "remove"), (3, now, 2, 7, "add"), (4, now, 3, 9, "add")],
+        [(5, late, 1, 5, "add"), (3, now, 2, 7, "add"), (6, now + dt.timedelta(hours=1), 3, 9, "remove")],
+        [(7, late, 2, 8, "add")],
+    ]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for rows in deliveries:
+        events = [dict(zip(("event_id", "ts", "cart_id", "product_id", "action"), r)) for r in rows]
+        spark.createDataFrame(events, schemas.CART_EVENTS).coalesce(1).write.mode("append").parquet(landing)
+        got = cart_stream.run_cart_state_stream(spark, landing, out)  # goes on from the checkpoint each time
+        want = cart_state(spark.read.schema(schemas.CART_EVENTS).parquet(landing))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

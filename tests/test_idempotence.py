@@ -8,6 +8,7 @@ from cartwise.operators import etl
 from cartwise.plans import warehouse
 from cartwise.sources.feed import parse_purchases
 from cartwise.sources.tables import read_purchase_csv, read_table
+from cartwise.streaming import feed_stream
 from conftest import assert_same_rows
 
 
@@ -58,7 +59,37 @@ def test_full_load_rerun_writes_same_rows(spark, small_dir, tmp_path):
     assert spark.read.parquet(os.path.join(out, "dim_time")).count() > 0
     quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
     assert {r.reject_reason for r in quarantine.select("reject_reason").distinct().collect()} <= {
-        "null_member", "null_item", "bad_date"}
+        "null_member", "null_item", "bad_date", "unpriced_item"}
+    lines = read_table(spark, small_dir, "purchase_lines").select("seq").distinct().count()
+    assert len(first) + quarantine.count() == lines
+
+
+def test_incremental_retry_leaves_no_stale_rows(spark, small_dir, tmp_path, monkeypatch):
+    state, counts = str(tmp_path / "state"), []
+    monkeypatch.setattr(etl, "last_offset", lambda audit: spark.range(1).selectExpr("0L AS offset"))
+    for _ in range(2):  # the first run stops before its audit row, so the second loads the same batch
+        with monkeypatch.context() as m:
+            if not counts:
+                def lose_power(*args):
+                    raise KeyboardInterrupt
+                m.setattr(warehouse, "_audit_row", lose_power)
+            try:
+                warehouse.incremental_load(spark, small_dir, state_dir=state)
+            except KeyboardInterrupt:
+                pass
+        counts.append([spark.read.parquet(os.path.join(state, t)).count() for t in ("fact_transactions", "quarantine")])
+    assert counts[0] == counts[1] and sum(counts[0]) > 0
+
+
+def test_line_delivered_again_in_a_later_file_loads_once(spark, small_dir, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    feed, products = read_table(spark, small_dir, "purchase_lines").distinct().limit(50), read_table(spark, small_dir, "products")
+    for lines in (feed, feed.limit(10)):
+        lines.coalesce(1).write.mode("append").parquet(landing)
+        counts = feed_stream.run_feed_stream(spark, landing, products, out).toPandas()
+    first = spark.read.parquet(landing).select("seq").distinct().count()
+    assert counts["lines"].sum() == first == counts["loaded"].sum() + counts["rejected"].sum()
+    assert feed_stream.loaded_facts(spark, out).count() == counts["loaded"].sum()
 
 
 def test_csv_reader_round_trip(spark, odd_dir, tmp_path):

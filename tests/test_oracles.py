@@ -67,6 +67,7 @@ CASES = {
     "rfm_summary": (customers.rfm_summary, customers),
     "demographic_category_counts": (customers.demographic_category_counts, customers),
     "category_naive_bayes": (customers.category_naive_bayes, customers),
+    "category_naive_bayes_weighted": (customers.category_naive_bayes_weighted, customers),
     # reports
     "dataset_summary": (reports.dataset_summary, reports),
     "basket_size_histogram": (reports.basket_size_histogram, reports),

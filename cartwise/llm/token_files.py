@@ -25,6 +25,8 @@ from cartwise.session import run_dir
 
 SEGMENT_TOKENS = 4_000_000
 BLOCK_TOKENS = 65_536
+#: Starts of up to so many segments are sent to all tasks that read.
+SENT_SEGMENTS = 100_000
 LANES = 32
 #: Frequencies of a segment sum up to 2 to this power, or a higher one if it has very many distinct ids.
 PRECISION = 18
@@ -182,6 +184,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = by_part.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("part_start"))
     segments = files.select("part", "segment", F.coalesce(F.sum("tokens").over(in_part), F.lit(0)).alias("in_part"))
     starts = segments.join(parts, "part").select("part", "segment", (F.col("part_start") + F.col("in_part")).alias("base"))
+    if files.count() <= SENT_SEGMENTS:  # else Spark chooses how to join
+        starts = F.broadcast(starts)
     return files.mapInArrow(run, DOCUMENTS_SQL).join(starts, ["part", "segment"]).select(
         "doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids")
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from itertools import filterfalse
 
 import numpy as np
 
 #: Distinct words whose ids one Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 2_000_000
+#: New words encoded as one short text.
+GROUP = 50
 #: Characters of text encoded at a time.
 SLICE_CHARS = 4_000_000
 
@@ -73,10 +76,13 @@ class TextEncoder:
             return self._whole(texts)
         split = [text.split(" ") for text in texts]
         heads = self._whole([words[0] for words in split])
-        new = {w for words in split for w in words[1:]} if len(split) == 1 else set().union(*(w[1:] for w in split))
+        new: set[str] = set()
+        for words in split:
+            new.update(filterfalse(self.words.__contains__, words))
         if len(self.words) + len(new) > REMEMBERED_WORDS:
             self.words.clear()
-        self._learn([w for w in new if w not in self.words])
+            new = set().union(*split)
+        self._learn(new)
         out, known = [], self.words.__getitem__
         for text, head, words in zip(texts, heads, split):
             try:
@@ -85,36 +91,23 @@ class TextEncoder:
                 out += self._whole([text])
         return out
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, new: set[str]) -> None:
         """Remember the ids of new words; None marks words that can't be encoded on their own."""
-        plain: dict[str, None] = {}
-        tails: dict[str, tuple[str, str]] = {}
-        for word in words:
-            if not word or word[0].isspace():
-                self.words[word] = None
-                continue
-            stem = word.rstrip(".,")
-            if stem != word and stem and stem[-1].isalnum():  # marks never merge with letters
-                tails[word] = stem, word[len(stem):]
-                word = stem
-            if word not in self.words:
-                plain[word] = None
-        todo = list(plain)
-        groups = [todo[i:i + 20] for i in range(0, len(todo), 20)]
-        found = self.tokenizer.encode_batch_fast(["".join([" " + w for w in g]) for g in groups], add_special_tokens=False)
+        words = [w for w in new if not w[:1].isspace()]
+        if len(words) < len(new) or "" in new:
+            self.words.update(dict.fromkeys([w for w in new if not w or w[0].isspace()]))
+            words = [w for w in words if w]
+        groups = [words[i:i + GROUP] for i in range(0, len(words), GROUP)]
+        found = self.tokenizer.encode_batch_fast([" " + " ".join(g) for g in groups], add_special_tokens=False)
         for group, encoding in zip(groups, found):
             ids = np.array(encoding.ids, dtype="<u4")
-            cuts = np.flatnonzero(self.starts_word[ids]).tolist()
+            cuts = (4 * np.flatnonzero(self.starts_word[ids])).tolist()
             if len(cuts) != len(group):
                 self.words.update(zip(group, self._whole([" " + w for w in group])))
                 continue
             raw = ids.tobytes()
-            for word, a, b in zip(group, cuts, [*cuts[1:], len(ids)]):
-                self.words[word] = raw[4 * a:4 * b]
-        marks = sorted({mark for _, mark in tails.values()})
-        of_mark = dict(zip(marks, self._whole(marks)))
-        for word, (stem, mark) in tails.items():
-            self.words[word] = self.words[stem] + of_mark[mark]
+            cuts.append(len(raw))
+            self.words.update(zip(group, map(raw.__getitem__, map(slice, cuts, cuts[1:]))))
 
 
 def encoded_documents(batches: Iterator, path: str, end_id: int) -> Iterator[tuple[int, bytes]]:

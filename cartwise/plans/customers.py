@@ -32,27 +32,23 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpointed(standardize_features(spark, data_dir))
 
 
-def elbow_sweep(points: DataFrame, ks=ELBOW_K, n_init: int = 10, sample: int = clustering.SAMPLE_SIZE) -> DataFrame:
-    """Inertia and sampled silhouette per k, with the elbow and best-silhouette choices.
-
-    The silhouette uses the clusters as labels and scores a uniform sample of at
-    most ``sample`` customers against all of them.
-    """
-    spark = points.sparkSession
+def fit_sweep(points: DataFrame, ks=ELBOW_K, n_init: int = 10) -> tuple[dict, int]:
+    """The best K-Means model of each k, and the k at the elbow of their inertias."""
     n = points.count()
     if n < 3:
         raise ValueError("K-Means needs at least three customers")
-    usable = [k for k in ks if k <= n - 1]
-    models = clustering.fit_kmeans_many(points, usable, n_init=n_init)
-    labeled = clustering.assign_many(models, points)
-    sils = {r.labeling: r.silhouette for r in clustering.silhouette_sampled_by(
-        labeled, [f"k{k}" for k in usable], sample, seed=0).collect()}
-    rows = [(k, float(models[k].summary.trainingCost), sils.get(f"k{k}")) for k in usable]
-    elbow = clustering.elbow_k([r[0] for r in rows], [r[1] for r in rows])
+    models = clustering.fit_kmeans_many(points, [k for k in ks if k <= n - 1], n_init=n_init)
+    return models, clustering.elbow_k(list(models), [m.summary.trainingCost for m in models.values()])
+
+
+def elbow_sweep(points: DataFrame, ks=ELBOW_K, n_init: int = 10) -> DataFrame:
+    """Inertia and silhouette by squared distance of all customers per k, with the elbow and best-silhouette choices."""
+    models, elbow = fit_sweep(points, ks, n_init)
+    rows = [(k, float(m.summary.trainingCost), clustering.squared_silhouette(m, points)) for k, m in models.items()]
     best = max(rows, key=lambda r: (-1e300 if r[2] is None else r[2], -r[0]))[0]
-    return spark.createDataFrame(
-        [(k, inertia, sil, elbow, best) for k, inertia, sil in rows],
-        "k int, inertia double, silhouette double, elbow_k int, best_silhouette_k int")
+    return points.sparkSession.createDataFrame(
+        [(*row, elbow, best) for row in rows],
+        "k int, inertia double, squared_silhouette double, elbow_k int, best_silhouette_k int")
 
 
 def kmeans_elbow(spark: SparkSession, data_dir: str, n_init: int = 10) -> DataFrame:
@@ -63,8 +59,10 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, n_init: int = 10) -> DataFr
 def _segmentation(spark: SparkSession, data_dir: str, k: int | None, n_init: int):
     points = _points(spark, data_dir)
     if k is None:
-        k = elbow_sweep(points, n_init=n_init).first()["elbow_k"]
-    model = clustering.fit_kmeans(points, k, n_init=n_init)
+        models, k = fit_sweep(points, n_init=n_init)
+        model = models.get(k) or clustering.fit_kmeans(points, k, n_init=n_init)
+    else:
+        model = clustering.fit_kmeans(points, k, n_init=n_init)
     assigned = clustering.assign(model, points)
     profiles = clustering.cluster_profiles(assigned, customer_features(spark, data_dir), k)
     return k, assigned, profiles

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from cartwise import schemas
 from cartwise.functions.ranking import global_rank
 from cartwise.operators import carts, clustering, segments
 from cartwise.operators import recommend as rec
@@ -180,6 +182,32 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert len(pairs) == 3
 
 
+@pytest.fixture(scope="module")
+def planted_shop(spark, tmp_path_factory):
+    """Made-up purchases of three kinds of customers: few cheap items, many cheap ones, many dear ones."""
+    folder = str(tmp_path_factory.mktemp("planted"))
+    rng, lines = np.random.default_rng(2), []
+    for customer in range(90):
+        count, price = [(4, 2), (40, 2), (40, 90)][customer % 3]
+        lines += [(customer, int(i), price + rng.integers(0, 2)) for i in rng.permutation(50)[:count + rng.integers(0, 3)]]
+    for name, rows in {"products": [{"product_id": i, "name": f"item {i}"} for i in range(50)],
+                       "fact_transactions": [{"transaction_id": n, "customer_id": c, "product_id": p, "time_id": 20240105, "total_price": Decimal(int(x))}
+                                             for n, (c, p, x) in enumerate(lines)]}.items():
+        schema = schemas.TABLES[name]
+        spark.createDataFrame([tuple(r.get(f) for f in schema.names) for r in rows], schema).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_segmentation_jobs_find_planted_kinds(spark, planted_shop):
+    sweep = {r.k: r for r in customers.kmeans_elbow(spark, planted_shop, n_init=2).collect()}
+    assert sorted(sweep) == list(range(2, 9)) and sweep[3].elbow_k == sweep[3].best_silhouette_k == 3
+    assert sweep[3].squared_silhouette > 0.9
+    profiles = customers.cluster_profiles(spark, planted_shop, n_init=2).orderBy("avg_spent").collect()
+    assert [(r.segment, r["size"]) for r in profiles] == [("Budget", 30), ("Regular", 30), ("Premium", 30)]
+    kinds = {(r.customer_id % 3, r.segment) for r in customers.customer_segmentation_run(spark, planted_shop, n_init=2).collect()}
+    assert kinds == {(0, "Budget"), (1, "Regular"), (2, "Premium")}
+
+
 def test_rfm_scores_match_pandas_qcut(spark):
     rng = np.random.default_rng(5)
     n = 57

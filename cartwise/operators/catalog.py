@@ -62,7 +62,7 @@ def co_purchase_lookup(cart_lines: DataFrame, edges: DataFrame, products: DataFr
     """Stored co-purchase edges from a cart's products to products outside the cart.
 
     Every stored edge row is kept (no dedupe, no limit); both ends must exist in
-    the catalog.  Rows are ordered by cart, then match percentage descending.
+    the catalog.  A cart's rows stand together, by match percentage descending.
     """
     cart = cart_lines.filter(F.col("product_id").isNotNull()).select("cart_id", "product_id").distinct()
     src = products.select("product_id", F.col("name").alias("source_name"))
@@ -79,7 +79,7 @@ def co_purchase_lookup(cart_lines: DataFrame, edges: DataFrame, products: DataFr
     return hits.select(
         "cart_id", "product_id", "source_name", "recommended_product_id", "name", "price", "category", "img",
         "match_percentage", "users_bought",
-    ).orderBy("cart_id", F.col("match_percentage").desc())
+    ).repartition("cart_id").sortWithinPartitions("cart_id", F.col("match_percentage").desc())
 
 
 def categorize(names: DataFrame, keywords: DataFrame, name_col: str = "name") -> DataFrame:

@@ -89,8 +89,8 @@ def item_supports(sets: DataFrame, min_support: float) -> DataFrame:
 def pair_counts_of(sets: DataFrame, frequent: DataFrame) -> DataFrame:
     """``item_a < item_b, pair_count`` over baskets, for frequent items only.
 
-    The frequent-item list is aggregated into one array (bounded by the support
-    threshold) and broadcast; each set is intersected with it before the pairs
+    The frequent-item list is aggregated into one array and broadcast; it holds at most
+    the mean basket size divided by the support threshold, however many baskets there are; each set is intersected with it before the pairs
     ``a < b`` are generated with ``posexplode`` and ``slice``.
     """
     allowed = frequent.agg(F.collect_set("item").alias("_allowed"))

@@ -208,11 +208,12 @@ def association_tree(cart_items: DataFrame, rules: DataFrame, max_depth: int = 5
             F.col("_rule_rank").alias("r"), "consequent", "confidence", "lift", "users_bought",
         ))).alias("_next"))
     )
+    lists = bounded_broadcast(lists)
     levels = [level]
     for depth in range(2, max_depth + 1):
         prev = levels[-1]
         nxt = (
-            prev.join(F.broadcast(lists), prev["item"] == lists["antecedent"])
+            prev.join(lists, prev["item"] == lists["antecedent"])
             .select(
                 "cart_id", "item", "path", "_cart",
                 F.slice(

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from cartwise.operators import carts as cart_ops
 from cartwise.operators import recommend as rec
 from cartwise.operators.catalog import resolve_cart_items
-from cartwise.plans.common import checkpointed, resolved_cart_items, visit_rules
+from cartwise.plans.common import checkpointed, resolved_cart_items, served_rules
 from cartwise.session import run_dir
 from cartwise.sources.sinks import write_table
 from cartwise.sources.tables import read_table
 
 
-def recommend(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:
-    """Per submitted cart, the top ``top_n`` rule recommendations."""
-    return rec.recommend(resolved_cart_items(spark, data_dir), visit_rules(spark, data_dir), top_n)
+def recommend(spark: SparkSession, data_dir: str, top_n: int = 5, rules_path: str | None = None) -> DataFrame:
+    """Per submitted cart, the top ``top_n`` rule recommendations.
+
+    Here and below, ``rules_path`` names a rules table that the mining job wrote; without it rules are mined anew.
+    """
+    return rec.recommend(resolved_cart_items(spark, data_dir), served_rules(spark, data_dir, rules_path), top_n)
 
 
 def enrich(recs: DataFrame, products: DataFrame) -> DataFrame:
@@ -30,34 +33,34 @@ def enrich(recs: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def cart_recommendation_batch(spark: SparkSession, data_dir: str, top_n: int = 8,
-                              out_dir: str | None = None) -> DataFrame:
+                              out_dir: str | None = None, rules_path: str | None = None) -> DataFrame:
     """Score every submitted cart against the mined rules and write its top enriched recommendations."""
     products = read_table(spark, data_dir, "products")
-    recs = rec.recommend(resolved_cart_items(spark, data_dir), visit_rules(spark, data_dir), top_n)
+    recs = rec.recommend(resolved_cart_items(spark, data_dir), served_rules(spark, data_dir, rules_path), top_n)
     out = os.path.join(out_dir or run_dir(spark, "cart_recommendations"), "cart_recommendations")
     return write_table(enrich(recs, products), out)
 
 
-def recommendation_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_tiers(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
     """Each cart's top twenty recommendations split into confidence tiers with caps."""
-    return rec.recommendation_tiers(recommend(spark, data_dir, 20))
+    return rec.recommendation_tiers(recommend(spark, data_dir, 20, rules_path))
 
 
-def recommendation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_summary(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
     """Per cart summary of its top twenty recommendations and the rules its items trigger."""
     items = resolved_cart_items(spark, data_dir)
-    rules = visit_rules(spark, data_dir)
+    rules = served_rules(spark, data_dir, rules_path)
     return rec.recommendation_summary(items, rec.recommend(items, rules, 20), rules)
 
 
-def recommendation_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_graph(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
     """Two-level recommendation graph of every cart."""
-    return rec.recommendation_graph(resolved_cart_items(spark, data_dir), visit_rules(spark, data_dir))
+    return rec.recommendation_graph(resolved_cart_items(spark, data_dir), served_rules(spark, data_dir, rules_path))
 
 
-def association_tree(spark: SparkSession, data_dir: str, max_depth: int = 5) -> DataFrame:
+def association_tree(spark: SparkSession, data_dir: str, max_depth: int = 5, rules_path: str | None = None) -> DataFrame:
     """Depth-bounded association tree of every cart, as node rows."""
-    return rec.association_tree(resolved_cart_items(spark, data_dir), visit_rules(spark, data_dir), max_depth,
+    return rec.association_tree(resolved_cart_items(spark, data_dir), served_rules(spark, data_dir, rules_path), max_depth,
                                 materialize=checkpointed)
 
 

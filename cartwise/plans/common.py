@@ -35,6 +35,11 @@ def visit_rules(spark: SparkSession, data_dir: str, min_support: float = MIN_SUP
     return checkpointed(rules) if materialize else rules
 
 
+def served_rules(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
+    """The rules that recommendations use: the written rules table at ``rules_path``, or newly mined ones without it."""
+    return spark.read.parquet(rules_path) if rules_path else visit_rules(spark, data_dir)
+
+
 def customer_rules(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT,
                    min_confidence: float = MIN_CONFIDENCE, materialize: bool = True) -> DataFrame:
     """Rules mined from customer baskets of the raw feed (the report rules)."""

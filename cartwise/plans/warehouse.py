@@ -269,7 +269,9 @@ def daily_sales_late_update(spark: SparkSession, data_dir: str, delivery_day: _d
     touched, new_facts = _delivery_facts(spark, data_dir, day)
     touched = checkpointed(touched.withColumn("month", _month()))
     cols = ["customer_id", "product_id", "time_id", "quantity", "total_price", "category"]
-    all_facts = facts.select(*cols).unionByName(new_facts.select(*cols))
+    # The dates as literals let the scan skip all other facts; a delivery touches at most the days of the calendar.
+    days = [int(f"{r.date:%Y%m%d}") for r in touched.select("date").distinct().collect()]
+    all_facts = facts.filter(F.col("time_id").isin(days)).select(*cols).unionByName(new_facts.select(*cols))
     dates = F.broadcast(touched.select("date"))
     recomputed = etl.daily_sales(all_facts).join(dates, "date", "left_semi").withColumn("month", _month())
     stored = spark.read.parquet(out)

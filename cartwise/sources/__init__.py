@@ -1,5 +1,5 @@
 """Table readers, the purchase-feed parser and table sinks."""
 
-from cartwise.sources.tables import Tables, read_purchase_csv, read_table, table_path
+from cartwise.sources.tables import read_purchase_csv, read_table, table_path
 
-__all__ = ["Tables", "read_table", "table_path", "read_purchase_csv"]
+__all__ = ["read_table", "table_path", "read_purchase_csv"]

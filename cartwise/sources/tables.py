@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cartwise import schemas
 
@@ -15,34 +18,26 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema (no inference, columns pruned by Catalyst)."""
-    schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    """Read one table with its declared schema (no inference, columns pruned by Catalyst).
 
-
-class Tables:
-    """Lazy access to the tables of one data folder: ``Tables(spark, d).products``."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in schemas.TABLES:
-            return read_table(self.spark, self.data_dir, name)
-        raise AttributeError(name)
+    A feed that was not delivered as Parquet is read from ``purchase_lines.csv`` (a file or a folder).
+    """
+    try:
+        return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    except AnalysisException as err:
+        if name != "purchase_lines" or err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_purchase_csv(spark.read, os.path.join(data_dir, f"{name}.csv"))
 
 
-def read_purchase_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_purchase_csv(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Scan headered store CSV files (``seq, member_number, purchase_date, item_description``).
 
     The schema is declared, dates stay text for the day-first parser, and each row
     records the file it came from, so the result has the feed table's layout.
     """
-    from pyspark.sql import functions as F
-
     return (
-        spark.read.schema(schemas.PURCHASE_CSV)
+        reader.schema(schemas.PURCHASE_CSV)
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .csv(path)

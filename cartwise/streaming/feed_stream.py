@@ -21,6 +21,7 @@ from cartwise import schemas
 from cartwise.functions.dates import parse_day_first
 from cartwise.operators import etl
 from cartwise.sources.sinks import overwrite_partitions, read_if_exists
+from cartwise.sources.tables import read_purchase_csv
 
 FILE_COUNTS_SCHEMA = "source_file string, lines long, loaded long, rejected long"
 
@@ -67,20 +68,17 @@ def _process_batch(batch: DataFrame, batch_id: int, products: DataFrame, out_dir
 
 
 def start_feed_stream(spark: SparkSession, landing_dir: str, products: DataFrame, out_dir: str,
-                      checkpoint_dir: str, max_files_per_trigger: int = 64):
-    """Start the loader over Parquet feed files landing in ``landing_dir``.
+                      checkpoint_dir: str, max_files_per_trigger: int = 64, file_format: str = "parquet"):
+    """Start the loader over feed files landing in ``landing_dir``, Parquet or (``file_format="csv"``) headered CSV.
 
     Files are taken oldest first, at most ``max_files_per_trigger`` per micro-batch,
     and the query stops once every file present at start is processed
     (``availableNow``).  Returns the ``StreamingQuery``.
     """
     catalog = products.select("product_id", "name", "price", "category")
-    source = (
-        spark.readStream.schema(schemas.PURCHASE_LINES)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
-    )
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).option("recursiveFileLookup", "true")
+    source = read_purchase_csv(reader, landing_dir) if file_format == "csv" else \
+        reader.schema(schemas.PURCHASE_LINES).parquet(landing_dir)
     return (
         source.writeStream.foreachBatch(lambda df, bid: _process_batch(df, bid, catalog, out_dir))
         .option("checkpointLocation", checkpoint_dir)
@@ -105,11 +103,11 @@ def loaded_facts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_feed_stream(spark: SparkSession, landing_dir: str, products: DataFrame, out_dir: str,
-                    max_files_per_trigger: int = 64) -> DataFrame:
+                    max_files_per_trigger: int = 64, file_format: str = "parquet") -> DataFrame:
     """Process every landed file (resuming from the checkpoint) and return the per-file counts."""
     catalog = products.select("product_id", "name", "price", "category").persist()
     query = start_feed_stream(spark, landing_dir, catalog, out_dir, os.path.join(out_dir, "_checkpoint"),
-                              max_files_per_trigger)
+                              max_files_per_trigger, file_format)
     query.awaitTermination()
     catalog.unpersist()
     return file_counts(spark, out_dir)

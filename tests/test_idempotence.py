@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from cartwise.operators import etl
-from cartwise.plans import warehouse
+from cartwise.plans import carts, mining, warehouse
 from cartwise.sources.feed import parse_purchases
 from cartwise.sources.tables import read_purchase_csv, read_table
 from cartwise.streaming import feed_stream
@@ -96,11 +96,34 @@ def test_csv_reader_round_trip(spark, odd_dir, tmp_path):
     feed = read_table(spark, odd_dir, "purchase_lines")
     path = str(tmp_path / "csv")
     feed.select("seq", "member_number", "purchase_date", "item_description").write.option("header", True).csv(path)
-    from_csv = parse_purchases(read_purchase_csv(spark, path)).select("seq", "member_id", "purchase_date", "item")
+    from_csv = parse_purchases(read_purchase_csv(spark.read, path)).select("seq", "member_id", "purchase_date", "item")
     direct = parse_purchases(feed).select("seq", "member_id", "purchase_date", "item")
     assert_same_rows(from_csv, [tuple(r) for r in direct.collect()])
 
 
+def test_csv_and_parquet_feeds_load_the_same_facts(spark, small_dir, tmp_path):
+    folder = tmp_path / "data"
+    folder.mkdir()
+    for name in os.listdir(small_dir):
+        if name != "purchase_lines.parquet":
+            os.symlink(os.path.join(small_dir, name), folder / name)
+    feed = read_table(spark, small_dir, "purchase_lines")
+    columns = ["seq", "member_number", "purchase_date", "item_description"]
+    feed.select(*columns).distinct().write.option("header", True).csv(str(folder / "purchase_lines.csv"))
+    # Prices and dates don't depend on the delivery, which CSV files don't state.
+    assert _rows(warehouse.load_facts(spark, str(folder))) == _rows(warehouse.load_facts(spark, small_dir))
+    products = read_table(spark, small_dir, "products")
+    counts = feed_stream.run_feed_stream(spark, str(folder / "purchase_lines.csv"), products, str(tmp_path / "out"), file_format="csv")
+    assert counts.agg({"lines": "sum"}).first()[0] == feed.select("seq").distinct().count()
+
+
+def test_stored_rules_serve_carts_without_reading_facts(spark, small_dir, tmp_path):
+    mining.rule_mining_job(spark, small_dir, out_dir=str(tmp_path))
+    stored = carts.recommend(spark, small_dir, rules_path=str(tmp_path / "rules"))
+    assert not any("fact_transactions" in path for path in stored.inputFiles())
+    assert _rows(stored) == _rows(carts.recommend(spark, small_dir))
+
+
 def test_full_load_audit_ids_stay_unique(spark, small_dir, tmp_path):
     out = str(tmp_path / "wh")
     warehouse.warehouse_full_load(spark, small_dir, out_dir=out)

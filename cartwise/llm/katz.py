@@ -29,7 +29,7 @@ from cartwise.session import run_dir
 from cartwise.sources.sinks import write_table
 
 #: Characters of text in one block of documents; a longer text is a block of its own.
-BLOCK_CHARS = 20_000_000
+BLOCK_CHARS = 12_000_000
 #: Tokens for each partition of the count tables.
 PART_TOKENS = 2_000_000
 #: Counts above this are not discounted.

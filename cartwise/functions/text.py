@@ -25,13 +25,8 @@ def normalize_name(col: Column | str) -> Column:
 
 
 def title_case(col: Column | str) -> Column:
-    """Trimmed title case per word, also after hyphens: ``" köln-NORD"`` -> ``"Köln-Nord"``."""
-    words = F.initcap(F.lower(clean_text(col)))
-    parts = F.split(words, "-")
-    return F.array_join(
-        F.transform(parts, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30))),
-        "-",
-    )
+    """Trimmed title case; only white space separates words: ``" são MIGUEL-sul"`` -> ``"São Miguel-sul"``."""
+    return F.initcap(F.lower(clean_text(col)))
 
 
 def keyword_text(col: Column | str) -> Column:

@@ -149,3 +149,23 @@ def cart_intent(carts: DataFrame, cart_names: DataFrame, patterns: DataFrame, k:
     none = carts.select("cart_id").distinct().join(top.select("cart_id").distinct(), "cart_id", "left_anti").select(
         "cart_id", F.lit(1).alias("rank"), F.lit(MIXED_SHOPPING).alias("intent"), F.lit(100).alias("intent_pct"))
     return top.unionByName(none)
+
+
+def cart_age_reason(carts: DataFrame, cart_products: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each cart's likely age group, with the number of products it rests on and their two commonest categories.
+
+    Equally common categories stand in the order of their smallest product id in the
+    cart.  A cart without known products has none, and an empty list.
+    """
+    category = F.when(F.col("category").isNotNull(), F.struct(
+        (-F.count(F.lit(1))).alias("n"), F.min("product_id").alias("first"), "category"))
+    per_category = cart_products.groupBy("cart_id", "category").agg(
+        F.count(F.lit(1)).alias("_n"), category.alias("_category"))
+    reasons = per_category.groupBy("cart_id").agg(
+        F.sum("_n").alias("n_products"),
+        F.slice(F.array_sort(F.collect_list("_category")), 1, 2)["category"].alias("main_categories"))
+    top = cart_age_group(carts, cart_products, weights).filter("is_top")
+    return top.join(reasons, "cart_id", "left").select(
+        "cart_id", "age_group", F.col("percent").alias("age_pct"),
+        F.coalesce("n_products", F.lit(0)).cast("long").alias("n_products"),
+        F.coalesce("main_categories", F.array().cast("array<string>")).alias("main_categories"))

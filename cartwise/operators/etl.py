@@ -142,6 +142,68 @@ def fact_rows(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def placed_lines(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Every typed line with its product, or with the reason why it can't be loaded.
+
+    Products are found as for :func:`fact_rows`, and a valid line without one is ``unknown_product``.
+    """
+    catalog = products.select(normalize_name("name").alias("item"), "product_id", F.col("price").alias("total_price"),
+                              "category")
+    unknown = F.when(F.col("product_id").isNull(), F.lit(UNKNOWN_PRODUCT))
+    return purchases.join(catalog, "item", "left").withColumn("reject_reason", F.coalesce("reject_reason", unknown))
+
+
+def prices_in_force(products: DataFrame, price_list: DataFrame) -> DataFrame:
+    """The list prices of each product with the days on which they applied.
+
+    A price applies from ``from_day`` until the day before ``to_day`` (``yyyymmdd``), when the
+    next one follows.  Of several prices from one day the highest holds.
+    """
+    prices = price_list.filter(F.col("price").isNotNull()).groupBy(
+        normalize_name("item").alias("name"), time_id("effective_from").alias("from_day")).agg(
+        F.max("price").alias("list_price"))
+    following = F.lead("from_day").over(Window.partitionBy("name").orderBy("from_day"))
+    return prices.withColumn("to_day", F.coalesce(following, F.lit(99_991_232))).join(
+        products.select("product_id", "name"), "name").select("product_id", "from_day", "to_day", "list_price")
+
+
+def restate_prices(facts: DataFrame, products: DataFrame, price_list: DataFrame) -> DataFrame:
+    """Each fact at the list price of its day, and by how much the booked total differs.
+
+    At most one price applies to a fact, so the join never multiplies rows.  The price
+    table is broadcast if it is small, and a product that sells very often then needs no shuffle.
+    """
+    prices = bounded_broadcast(prices_in_force(products, price_list)).withColumnRenamed("product_id", "_product")
+    applies = ((F.col("product_id") == F.col("_product")) & (F.col("time_id") >= F.col("from_day"))
+               & (F.col("time_id") < F.col("to_day")))
+    amount = (F.col("list_price") * F.col("quantity")).cast("decimal(28,2)")
+    restated = F.when(F.col("total_price") < 0, -F.abs(amount)).otherwise(amount)
+    return facts.select("transaction_id", "product_id", "time_id", "quantity", "total_price").join(
+        prices, applies, "left").select(
+        "transaction_id", "list_price", restated.cast("decimal(28,2)").alias("restated_total"),
+        (F.col("total_price") - restated).cast("decimal(28,2)").alias("difference"))
+
+
+def unknown_items(feed: DataFrame, products: DataFrame, price_list: DataFrame) -> DataFrame:
+    """Feed items that no load can place, the lines lost to each, and the nearest known name.
+
+    Known are the catalog names and the priced names of the price list.  Lines are
+    counted per item first, so only distinct unknown items are compared, in full, with
+    the known names; these are broadcast if few, and only the best match is kept.
+    """
+    known = products.select("name").union(
+        price_list.filter(F.col("price").isNotNull()).select(normalize_name("item"))).filter(
+        F.col("name").isNotNull()).distinct()
+    lines = feed.select("seq", "member_number", normalize_name("item_description").alias("item")).filter(
+        F.col("item").isNotNull()).distinct()
+    unknown = lines.join(known, F.col("item") == F.col("name"), "left_anti").groupBy("item").agg(
+        F.count(F.lit(1)).alias("lines"), F.countDistinct("member_number").alias("members"))
+    nearest = unknown.select("item").crossJoin(bounded_broadcast(known)).groupBy("item").agg(
+        F.min(F.struct(F.levenshtein("item", "name").alias("distance"), "name")).alias("_nearest"))
+    return unknown.join(nearest, "item", "left").select(
+        "item", "lines", "members", F.col("_nearest.name").alias("nearest_name"), F.col("_nearest.distance").alias("distance"))
+
+
 def next_batch(purchases_raw: DataFrame, offset_value: int, batch_size: int) -> DataFrame:
     """The ``batch_size`` smallest distinct ``seq`` lines above ``offset_value``.
 

@@ -20,6 +20,7 @@ number is bounded by ``mean set size / min_support``.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -164,3 +165,33 @@ def top_rules(rules: DataFrame, k: int = 10) -> DataFrame:
         "antecedent", "consequent", "users_bought", "support", "confidence", "lift",
         label.alias("lift_label"),
     )
+
+
+def itemset_rules(sets: DataFrame, min_support: float = 0.01, min_confidence: float = 0.3,
+                  materialize=None) -> DataFrame:
+    """Rules with one consequent from frequent itemsets of every size.
+
+    FP-growth finds the itemsets ``X`` with ``n(X) >= min_support * N``; it spreads the
+    search over tasks by item, and no basket is expanded into its subsets.  Every item
+    of ``X`` is then a consequent of the others, whose own count stands in the same
+    table.  ``materialize`` (for example a checkpoint) is applied to the itemsets,
+    which three joins read.
+    """
+    keep = materialize or (lambda df: df)
+    found = FPGrowth(itemsCol="items", minSupport=min_support).fit(sets.select("items")).freqItemsets
+    frequent = keep(found.select(F.array_sort("items").alias("items"), F.col("freq").alias("_n")))
+    rules = frequent.filter(F.size("items") >= 2).select("items", "_n", F.explode("items").alias("consequent")).select(
+        F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "_n")
+    n_a = frequent.select(F.col("items").alias("antecedent"), F.col("_n").alias("_na"))
+    n_b = frequent.filter(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("_n").alias("_nb"))
+    total = sets.agg(F.count(F.lit(1)).alias("_baskets"))
+    confidence = ratio(F.col("_n"), F.col("_na"))
+    return (
+        rules.join(n_a, "antecedent").filter(confidence >= F.lit(float(min_confidence))).join(n_b, "consequent")
+        .crossJoin(F.broadcast(total))
+        .select(
+            "antecedent", "consequent", F.col("_n").cast("long").alias("users_bought"),
+            ratio(F.col("_n"), F.col("_baskets")).alias("support"), confidence.alias("confidence"),
+            (confidence / ratio(F.col("_nb"), F.col("_baskets"))).alias("lift"),
+        )
+    )

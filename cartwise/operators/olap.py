@@ -85,3 +85,24 @@ def slice_dice(facts: DataFrame, profiles: DataFrame, group_by: str = "category"
         df.groupBy(F.col(group_by).cast("string").alias("dimension_value")).agg(*_measures())
         .orderBy(F.col("total_sales").desc_nulls_last(), F.col("dimension_value").asc_nulls_first())
     )
+
+
+CUBE_DIMENSIONS = ("month", "category", "location", "customer_segment")
+
+
+def sales_cube(facts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Sales with all subtotals over month, category, location and customer segment.
+
+    ``grouped_by`` names the dimensions of a row, so that a null among them is a value
+    and elsewhere means "all".  Facts are first summed up per customer, month and
+    category: this shrinks them before the join and the 16 groupings, and keeps the
+    customers apart, whose distinct numbers do not add up.
+    """
+    day = F.col("time_id").cast("string")
+    month = F.concat_ws("-", F.substring(day, 1, 4), F.substring(day, 5, 2))
+    lines = facts.groupBy("customer_id", month.alias("month"), "category").agg(
+        F.sum("total_price").alias("total_price"), F.sum("quantity").alias("quantity"))
+    buyers = latest_profiles(profiles).select("customer_id", "location", "customer_segment")
+    names = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in CUBE_DIMENSIONS])
+    cube = lines.join(buyers, "customer_id", "left").cube(*CUBE_DIMENSIONS).agg(names.alias("grouped_by"), *_measures())
+    return cube.select("grouped_by", *CUBE_DIMENSIONS, "total_sales", "total_quantity", "unique_customers")

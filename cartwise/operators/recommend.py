@@ -240,3 +240,18 @@ def association_tree(cart_items: DataFrame, rules: DataFrame, max_depth: int = 5
         round_half_up("lift", 2).alias("lift"),
         "users_bought",
     )
+
+
+def compare_recommendations(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What changes for each cart between two sets of its recommendations.
+
+    One row per cart and item found in either: ``entered``, ``left``, ``moved`` to another rank, or ``same``.
+    """
+    def named(recs: DataFrame, version: str) -> DataFrame:
+        return recs.select("cart_id", "item", F.col("rank").alias(f"{version}_rank"),
+                           F.col("confidence_pct").alias(f"{version}_confidence_pct"))
+
+    change = (F.when(F.col("old_rank").isNull(), "entered").when(F.col("new_rank").isNull(), "left")
+              .when(F.col("old_rank") != F.col("new_rank"), "moved").otherwise("same"))
+    return named(old, "old").join(named(new, "new"), ["cart_id", "item"], "full").select(
+        "cart_id", "item", "old_rank", "new_rank", "old_confidence_pct", "new_confidence_pct", change.alias("change"))

@@ -108,6 +108,20 @@ def rfm_summary(segments: DataFrame) -> DataFrame:
         F.broadcast(total)).select("segment", "customers", (F.col("customers") * 100.0 / F.col("_all")).alias("share_pct"))
 
 
+def rfm_migration(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Customers per pair of RFM segments, before and after; customers not scored before are ``New``.
+
+    ``share_pct`` is their share of all customers who came from the same segment.
+    """
+    moves = after.select("customer_id", "monetary", F.col("segment").alias("to_segment")).join(
+        before.select("customer_id", F.col("segment").alias("from_segment")), "customer_id", "left")
+    pairs = moves.groupBy(F.coalesce("from_segment", F.lit("New")).alias("from_segment"), "to_segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("monetary").cast("decimal(28,2)").alias("monetary"))
+    origin = F.sum("customers").over(Window.partitionBy("from_segment"))
+    return pairs.select("from_segment", "to_segment", "customers", (F.col("customers") * 100.0 / origin).alias("share_pct"),
+                        "monetary")
+
+
 def demographic_category_counts(facts: DataFrame, products: DataFrame, profiles: DataFrame) -> DataFrame:
     """Fact lines per (age group, location, customer segment, product category).
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartwise.operators import carts as cart_ops
 from cartwise.operators import recommend as rec
 from cartwise.operators.catalog import resolve_cart_items
-from cartwise.plans.common import checkpointed, resolved_cart_items, served_rules
+from cartwise.plans.common import checkpointed, resolved_cart_items, served_rules, visit_rules
 from cartwise.session import run_dir
 from cartwise.sources.sinks import write_table
 from cartwise.sources.tables import read_table
@@ -41,6 +41,22 @@ def cart_recommendation_batch(spark: SparkSession, data_dir: str, top_n: int = 8
     return write_table(enrich(recs, products), out)
 
 
+def rule_release_run(spark: SparkSession, data_dir: str, release_date: str = "2024-07-01",
+                     out_dir: str | None = None) -> DataFrame:
+    """What new rules would change in every cart's recommendations, before they are released.
+
+    The rules in use come from the facts loaded before ``release_date``, the new ones
+    from all facts.  Both are written as tables, and the carts are served from these.
+    """
+    out = out_dir or run_dir(spark, "rule_release")
+    served = []
+    for version, before in (("stored", release_date), ("fresh", None)):
+        path = os.path.join(out, f"{version}_rules")
+        write_table(visit_rules(spark, data_dir, materialize=False, loaded_before=before), path)
+        served.append(recommend(spark, data_dir, 8, path))
+    return rec.compare_recommendations(*served)
+
+
 def recommendation_tiers(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
     """Each cart's top twenty recommendations split into confidence tiers with caps."""
     return rec.recommendation_tiers(recommend(spark, data_dir, 20, rules_path))
@@ -89,6 +105,12 @@ def cart_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return cart_ops.cart_age_group(lines, _cart_products(spark, data_dir), read_table(spark, data_dir, "age_weights"))
 
 
+def cart_age_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reason behind each cart's age guess: its number of products and their commonest categories."""
+    lines = read_table(spark, data_dir, "cart_lines")
+    return cart_ops.cart_age_reason(lines, _cart_products(spark, data_dir), read_table(spark, data_dir, "age_weights"))
+
+
 def cart_intent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three meal intents of every submitted cart."""
     lines = read_table(spark, data_dir, "cart_lines")
@@ -229,6 +251,24 @@ SELECT cart_id, age_group, percent,
 FROM pct
 """
 
+CART_AGE_REASON_SQL = """
+WITH cp AS (SELECT DISTINCT c.cart_id, p.product_id, p.category FROM cart_lines c
+            JOIN products p ON c.product_id = p.product_id),
+n AS (SELECT cart_id, count(*) AS n FROM cp GROUP BY cart_id),
+cat AS (SELECT cart_id, category, row_number() OVER (PARTITION BY cart_id ORDER BY count(*) DESC, min(product_id)) AS r
+        FROM cp WHERE category IS NOT NULL GROUP BY cart_id, category),
+main AS (SELECT cart_id, list(category ORDER BY r) AS categories FROM cat WHERE r <= 2 GROUP BY cart_id)
+SELECT a.cart_id, a.age_group, a.percent, coalesce(n.n, 0), coalesce(main.categories, [])
+FROM ({age}) a LEFT JOIN n USING (cart_id) LEFT JOIN main USING (cart_id) WHERE a.is_top
+"""
+
+RULE_RELEASE_SQL = """
+SELECT cart_id, item, o.rank AS old_rank, n.rank AS new_rank, o.confidence_pct, n.confidence_pct,
+       CASE WHEN o.rank IS NULL THEN 'entered' WHEN n.rank IS NULL THEN 'left' WHEN o.rank <> n.rank THEN 'moved'
+            ELSE 'same' END AS change
+FROM ({old}) o FULL JOIN ({new}) n USING (cart_id, item)
+"""
+
 CART_INTENT_SQL = """
 WITH names AS (SELECT DISTINCT c.cart_id, lower(p.name) AS name FROM cart_lines c
                JOIN products p ON c.product_id = p.product_id),
@@ -268,7 +308,7 @@ def oracle(name: str) -> str:
 
     rules = rules_sql()
 
-    def recommend_sql(top_n: int) -> str:
+    def recommend_sql(top_n: int, rules: str = rules) -> str:
         return RECOMMEND_SQL.format(recs=recommend_sets_sql(CART_ITEMS_SQL, ["cart_id"], top_n, rules))
 
     metrics = CART_METRICS_SQL
@@ -277,6 +317,9 @@ def oracle(name: str) -> str:
         return recommend_sql(5)
     if name == "cart_recommendation_batch":
         return CART_RECOMMENDATION_BATCH_SQL.format(recommend=recommend_sql(8))
+    if name == "rule_release_run":
+        return RULE_RELEASE_SQL.format(old=recommend_sql(8, rules_sql(facts="f.load_date < '2024-07-01'")),
+                                       new=recommend_sql(8))
     if name == "recommendation_tiers":
         return RECOMMENDATION_TIERS_SQL.format(recommend=recommend_sql(20))
     if name == "recommendation_summary":
@@ -289,5 +332,6 @@ def oracle(name: str) -> str:
         return CART_SCORING_RUN_SQL.format(segment=segment, age=CART_AGE_GROUP_SQL, intent=CART_INTENT_SQL)
     return {
         "cart_state": CART_STATE_SQL, "cart_metrics": metrics, "cart_segment": segment,
-        "cart_age_group": CART_AGE_GROUP_SQL, "cart_intent": CART_INTENT_SQL,
+        "cart_age_group": CART_AGE_GROUP_SQL, "cart_age_reason": CART_AGE_REASON_SQL.format(age=CART_AGE_GROUP_SQL),
+        "cart_intent": CART_INTENT_SQL,
     }[name]

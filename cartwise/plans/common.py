@@ -20,21 +20,31 @@ def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_rules(spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT,
-                min_confidence: float = MIN_CONFIDENCE, materialize: bool = True) -> DataFrame:
+                min_confidence: float = MIN_CONFIDENCE, materialize: bool = True,
+                loaded_before: str | None = None) -> DataFrame:
     """Rules mined from visit baskets of the fact table (the served rules).
 
+    ``loaded_before`` leaves out facts that were loaded on that day or later.
+
     The basket sets feed three aggregates (basket count, item counts, pair
     counts), so they are checkpointed once.  With ``materialize`` the rules are
     checkpointed too, so the several consumers of one job read them instead of
     re-mining.
     """
-    lines = mining.visit_lines(read_table(spark, data_dir, "fact_transactions"),
-                               read_table(spark, data_dir, "products"))
-    sets = checkpointed(mining.basket_sets(lines, ["customer_id", "time_id"]))
+    sets = visit_sets(spark, data_dir, loaded_before)
     rules = mining.rules_from_sets(sets, min_support, min_confidence, materialize=checkpointed)
     return checkpointed(rules) if materialize else rules
 
 
+def visit_sets(spark: SparkSession, data_dir: str, loaded_before: str | None = None) -> DataFrame:
+    """The item set of every visit (customer and day), checkpointed."""
+    facts = read_table(spark, data_dir, "fact_transactions")
+    if loaded_before is not None:
+        facts = facts.filter(F.col("load_date") < F.lit(str(loaded_before)).cast("timestamp_ntz"))
+    lines = mining.visit_lines(facts, read_table(spark, data_dir, "products"))
+    return checkpointed(mining.basket_sets(lines, ["customer_id", "time_id"]))
+
+
 def served_rules(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
     """The rules that recommendations use: the written rules table at ``rules_path``, or newly mined ones without it."""
     return spark.read.parquet(rules_path) if rules_path else visit_rules(spark, data_dir)

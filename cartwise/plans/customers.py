@@ -127,6 +127,17 @@ def rfm_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return segments.rfm_summary(rfm_segments(spark, data_dir, as_of))
 
 
+def rfm_migration_run(spark: SparkSession, data_dir: str, from_date: str = "2024-06-30",
+                      to_date: str = "2024-12-31") -> DataFrame:
+    """How customers moved between RFM segments from one date to another; later facts play no part."""
+    facts, products = read_table(spark, data_dir, "fact_transactions"), read_table(spark, data_dir, "products")
+    scored = []
+    for day in (str(from_date), str(to_date)):
+        known = facts.filter(F.col("time_id") <= int(day.replace("-", "")))
+        scored.append(segments.rfm_segments(checkpointed(segments.rfm_metrics(known, products, day))))
+    return segments.rfm_migration(*scored)
+
+
 def demographic_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact lines per age group, location, customer segment and category."""
     return segments.demographic_category_counts(read_table(spark, data_dir, "fact_transactions"),
@@ -186,10 +197,17 @@ UNION ALL SELECT 'ALL', count(*), avg(s) FROM sv
 """
 
 RFM_METRICS_SQL = """
-SELECT f.customer_id, date_diff('day', max(strptime(f.time_id::VARCHAR, '%Y%m%d')::DATE), current_date) AS recency_days,
+SELECT f.customer_id, date_diff('day', max(strptime(f.time_id::VARCHAR, '%Y%m%d')::DATE), {as_of}) AS recency_days,
        count(DISTINCT f.transaction_id) AS frequency, coalesce(sum(f.total_price), 0) AS monetary
 FROM fact_transactions f JOIN products p ON f.product_id = p.product_id
-WHERE f.customer_id IS NOT NULL GROUP BY f.customer_id
+WHERE f.customer_id IS NOT NULL AND f.time_id <= {last_day} GROUP BY f.customer_id
+"""
+
+RFM_MIGRATION_SQL = """
+SELECT coalesce(b.segment, 'New') AS from_segment, a.segment AS to_segment, count(*) AS customers,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY coalesce(b.segment, 'New')) AS share_pct,
+       sum(a.monetary) AS monetary
+FROM ({after}) a LEFT JOIN ({before}) b USING (customer_id) GROUP BY 1, 2
 """
 
 RFM_SEGMENTS_SQL = """
@@ -251,14 +269,19 @@ def oracle(name: str) -> str:
     from cartwise.plans.warehouse import LATEST_PROFILES_SQL
 
     standardized = STANDARDIZE_FEATURES_SQL.format(features=CUSTOMER_FEATURES_SQL)
-    segments_sql = RFM_SEGMENTS_SQL.format(metrics=RFM_METRICS_SQL)
+    metrics_sql = RFM_METRICS_SQL.format(as_of="current_date", last_day=99991231)
+    segments_sql = RFM_SEGMENTS_SQL.format(metrics=metrics_sql)
+    before, after = (
+        RFM_SEGMENTS_SQL.format(metrics=RFM_METRICS_SQL.format(as_of=f"DATE '{day}'", last_day=day.replace("-", "")))
+        for day in ("2024-06-30", "2024-12-31"))
     counts = DEMOGRAPHIC_CATEGORY_COUNTS_SQL.format(profiles=LATEST_PROFILES_SQL)
     return {
         "customer_features": CUSTOMER_FEATURES_SQL,
         "standardize_features": standardized,
         "silhouette_by_segment": SILHOUETTE_BY_SEGMENT_SQL.format(profiles=LATEST_PROFILES_SQL,
                                                                   standardized=standardized),
-        "rfm_metrics": RFM_METRICS_SQL,
+        "rfm_metrics": metrics_sql,
+        "rfm_migration_run": RFM_MIGRATION_SQL.format(before=before, after=after),
         "rfm_segmentation_run": segments_sql,
         "rfm_summary": RFM_SUMMARY_SQL.format(segments=segments_sql),
         "demographic_category_counts": counts,

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import mining, recommend
-from cartwise.plans.common import MIN_CONFIDENCE, MIN_SUPPORT, customer_rules, purchases, visit_rules
+from cartwise.plans.common import (MIN_CONFIDENCE, MIN_SUPPORT, checkpointed, customer_rules, purchases, visit_rules,
+                                   visit_sets)
 from cartwise.session import run_dir
 from cartwise.sources.feed import PURCHASES_SQL, member_item_lines
 from cartwise.sources.sinks import write_table
@@ -18,7 +19,7 @@ VISIT_RULES_SQL = """
 WITH lines AS (
   SELECT f.customer_id, f.time_id, p.name AS item
   FROM fact_transactions f JOIN products p ON f.product_id = p.product_id
-  WHERE f.customer_id IS NOT NULL),
+  WHERE f.customer_id IS NOT NULL AND {facts}),
 sets AS (SELECT DISTINCT customer_id, time_id, item FROM lines),
 n AS (SELECT count(*)::DOUBLE AS n FROM (SELECT DISTINCT customer_id, time_id FROM lines)),
 items AS (SELECT item, count(*) AS c FROM sets GROUP BY item),
@@ -150,6 +151,13 @@ def rule_mining_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return write_table(rules, os.path.join(out, "rules"))
 
 
+def itemset_rule_mining_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Mine rules by which one or several items together suggest another, and write them as a table."""
+    rules = mining.itemset_rules(visit_sets(spark, data_dir), min_support, min_confidence, materialize=checkpointed)
+    return write_table(rules, os.path.join(out_dir or run_dir(spark, "itemset_rules"), "itemset_rules"))
+
+
 def top_rules(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The first ``k`` served rules in rule order, ranked, with a lift label."""
     return mining.top_rules(visit_rules(spark, data_dir, materialize=False), k)
@@ -165,14 +173,15 @@ def customer_rules_sql() -> str:
     return CUSTOMER_RULES_SQL.format(purchases=PURCHASES_SQL)
 
 
-def rules_sql(min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> str:
-    """The visit-basket rules oracle with thresholds filled in."""
-    return VISIT_RULES_SQL.format(min_support=min_support, min_confidence=min_confidence)
+def rules_sql(min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE, facts: str = "true") -> str:
+    """The visit-basket rules oracle with thresholds and a condition on the facts filled in."""
+    return VISIT_RULES_SQL.format(min_support=min_support, min_confidence=min_confidence, facts=facts)
 
 
 __all__ = [
     "baskets_by_visit", "baskets_by_customer", "frequent_items", "pair_counts",
-    "association_rules_by_customer", "rule_mining_job", "top_rules", "also_bought",
+    "association_rules_by_customer", "rule_mining_job", "itemset_rule_mining_job", "top_rules",
+    "also_bought",
 ]
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartwise.operators import catalog, olap, quality
 from cartwise.session import run_dir
+from cartwise.sources.sinks import write_table
 from cartwise.sources.tables import read_table
 
 
@@ -75,6 +76,13 @@ def olap_slice_dice(spark: SparkSession, data_dir: str, group_by: str = "locatio
                            read_table(spark, data_dir, "customer_profiles"), group_by, chosen)
 
 
+def sales_cube_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the stored sales cube, from which dashboards read every subtotal."""
+    cube = olap.sales_cube(read_table(spark, data_dir, "fact_transactions"),
+                           read_table(spark, data_dir, "customer_profiles"))
+    return write_table(cube, os.path.join(out_dir or run_dir(spark, "sales_cube"), "sales_cube"))
+
+
 def dq_negative_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count of facts with a negative total price."""
     return quality.negative_prices(read_table(spark, data_dir, "fact_transactions"))
@@ -200,6 +208,19 @@ SELECT * FROM (
 WHERE records_affected > 0
 """
 
+SALES_CUBE_SQL = """
+WITH prof AS ({latest_profiles}),
+f AS (SELECT strftime(strptime(time_id::VARCHAR, '%Y%m%d'), '%Y-%m') AS month, f.category, p.location, p.customer_segment,
+             f.total_price, f.quantity, f.customer_id
+      FROM fact_transactions f LEFT JOIN prof p ON p.customer_id = f.customer_id)
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(category) = 0 THEN 'category' END,
+                 CASE WHEN grouping(location) = 0 THEN 'location' END,
+                 CASE WHEN grouping(customer_segment) = 0 THEN 'customer_segment' END) AS grouped_by,
+       month, category, location, customer_segment, sum(total_price) AS total_sales, sum(quantity) AS total_quantity,
+       count(DISTINCT customer_id) AS unique_customers
+FROM f GROUP BY CUBE (month, category, location, customer_segment)
+"""
+
 
 def oracle(name: str) -> str:
     """The DuckDB oracle of one catalog, OLAP or quality job."""
@@ -213,6 +234,7 @@ def oracle(name: str) -> str:
         "resolve_cart_items": RESOLVE_CART_ITEMS_SQL, "co_purchase_lookup": CO_PURCHASE_LOOKUP_SQL,
         "olap_rollup": OLAP_ROLLUP_SQL, "olap_drilldown": OLAP_DRILLDOWN_SQL,
         "olap_slice_dice": OLAP_SLICE_DICE_SQL.format(latest_profiles=LATEST_PROFILES_SQL),
+        "sales_cube_refresh": SALES_CUBE_SQL.format(latest_profiles=LATEST_PROFILES_SQL),
         "dq_negative_prices": DQ_NEGATIVE_PRICES_SQL, "dq_null_customers": DQ_NULL_CUSTOMERS_SQL,
         "dq_duplicates": DQ_DUPLICATES_SQL, "dq_orphans": DQ_ORPHANS_SQL, "quality_check_run": QUALITY_CHECK_RUN_SQL,
     }[name]

@@ -19,8 +19,8 @@ from cartwise.plans.common import checkpointed, purchases
 from cartwise.session import run_dir
 from cartwise.sources.feed import parse_purchases, valid_purchases
 from cartwise.sources.sinks import overwrite_partitions, read_if_exists, write_table
-from cartwise.sources.tables import read_table
-from cartwise.functions.dates import parse_day_first
+from cartwise.sources.tables import read_purchase_csv, read_table
+from cartwise.functions.dates import parse_day_first, time_id
 from cartwise.functions.text import normalize_name
 
 AUDIT_SCHEMA = schemas.LOAD_AUDIT
@@ -211,6 +211,39 @@ def incremental_load(spark: SparkSession, data_dir: str, batch_size: int = 1000,
                                                   "records_rejected long, end_offset long")
 
 
+def csv_feed_load(spark: SparkSession, csv_path: str, products: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Load delivered CSV files (a file or a folder, with the columns of the feed table) and account for every line.
+
+    Loaded lines are written as facts, all others to quarantine with their reason.
+    Returns both, read back: one row per ``seq``, with ``reject_reason`` null if it was loaded.
+    """
+    out = _out(spark, out_dir, "csv_feed")
+    lines = checkpointed(etl.placed_lines(
+        parse_purchases(read_purchase_csv(spark.read, csv_path, schemas.PURCHASE_LINES)), products))
+    facts = write_table(valid_purchases(lines).select(
+        F.col("seq").alias("transaction_id"), F.col("member_id").alias("customer_id"), "product_id",
+        time_id("purchase_date").alias("time_id"), F.lit(1).cast("long").alias("quantity"), "total_price",
+        F.lit(0).cast("decimal(18,2)").alias("discount"), "category", "source_file"), os.path.join(out, "fact_transactions"))
+    rejected = write_table(lines.filter(F.col("reject_reason").isNotNull()).select(
+        "seq", "source_file", "member_id", "purchase_date", "item", "reject_reason"), os.path.join(out, "quarantine"))
+    loaded = facts.select(F.col("transaction_id").alias("seq"), "source_file", "customer_id", "product_id", "time_id",
+                          "total_price", "category", F.lit(None).cast("string").alias("reject_reason"))
+    return loaded.unionByName(rejected.select("seq", "source_file", "reject_reason"), allowMissingColumns=True)
+
+
+def price_restatement_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Restate every sale at the list price in force on its purchase day, and write the differences."""
+    restated = etl.restate_prices(read_table(spark, data_dir, "fact_transactions"), read_table(spark, data_dir, "products"),
+                                  read_table(spark, data_dir, "price_list"))
+    return write_table(restated, os.path.join(_out(spark, out_dir, "restated_facts"), "restated_facts"))
+
+
+def unknown_item_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed items that no load can place, with the lines lost to each and the nearest known name."""
+    return etl.unknown_items(read_table(spark, data_dir, "purchase_lines"), read_table(spark, data_dir, "products"),
+                             read_table(spark, data_dir, "price_list"))
+
+
 def etl_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten latest load runs and each table's last successful load."""
     return etl.etl_history(read_table(spark, data_dir, "load_audit"))
@@ -285,7 +318,8 @@ def daily_sales_late_update(spark: SparkSession, data_dir: str, delivery_day: _d
 
 __all__ = [
     "read_purchases", "product_catalog", "categorize_products", "dim_time", "load_facts", "catalog_refresh",
-    "customer_dimension_upsert", "warehouse_full_load", "incremental_load", "etl_history",
+    "customer_dimension_upsert", "warehouse_full_load", "incremental_load", "csv_feed_load",
+    "price_restatement_run", "unknown_item_review", "etl_history",
     "daily_sales_refresh", "daily_sales_late_update",
 ]
 
@@ -298,7 +332,7 @@ def _norm_sql(col: str) -> str:
 def _title_sql(col: str) -> str:
     trimmed = rf"nullif(regexp_replace({col}, '^\s+|\s+$', '', 'g'), '')"
     return (f"CASE WHEN {trimmed} IS NULL THEN NULL ELSE array_to_string(list_transform(string_split(lower({trimmed}),"
-            " ' '), lambda w: array_to_string(list_transform(string_split(w, '-'), lambda p: upper(p[1]) || p[2:]), '-')), ' ')"
+            " ' '), lambda w: upper(w[1]) || w[2:]), ' ')"
             " END")
 
 
@@ -369,6 +403,18 @@ SELECT b + row_number() OVER (ORDER BY n.name), n.name, c.category, n.price, 0,
 FROM new n JOIN cat c ON c.name = n.name, base
 """
 
+PRICE_RESTATEMENT_SQL = f"""
+WITH prices AS (SELECT {_norm_sql('item')} AS name, effective_from, max(price) AS price FROM price_list
+                WHERE price IS NOT NULL GROUP BY ALL),
+hits AS (SELECT f.transaction_id, arg_max(q.price, q.effective_from) AS list_price
+         FROM fact_transactions f JOIN products p ON p.product_id = f.product_id JOIN prices q ON q.name = p.name
+         WHERE q.effective_from <= strptime(f.time_id::VARCHAR, '%Y%m%d')::DATE GROUP BY f.transaction_id),
+r AS (SELECT f.transaction_id, h.list_price, f.total_price,
+             h.list_price * f.quantity * CASE WHEN f.total_price < 0 THEN -1 ELSE 1 END AS restated_total
+      FROM fact_transactions f LEFT JOIN hits h USING (transaction_id))
+SELECT transaction_id, list_price, restated_total, total_price - restated_total AS difference FROM r
+"""
+
 CUSTOMER_DIMENSION_SQL = """
 WITH prof AS ({profiles})
 SELECT m.customer_id, 'Customer_' || m.customer_id AS customer_name, p.age_group, p.location, p.customer_segment,
@@ -443,7 +489,7 @@ def oracle(name: str) -> str:
         "categorize_products": CATEGORIZE_PRODUCTS_SQL, "dim_time": DIM_TIME_SQL, "load_facts": LOAD_FACTS_SQL,
         "catalog_refresh": CATALOG_REFRESH_SQL, "customer_dimension_upsert": CUSTOMER_DIMENSION_SQL,
         "warehouse_full_load": WAREHOUSE_FULL_LOAD_SQL, "incremental_load": INCREMENTAL_LOAD_SQL,
-        "etl_history": ETL_HISTORY_SQL, "daily_sales_refresh": DAILY_SALES_SQL,
+        "price_restatement_run": PRICE_RESTATEMENT_SQL, "etl_history": ETL_HISTORY_SQL, "daily_sales_refresh": DAILY_SALES_SQL,
         "daily_sales_late_update": DAILY_SALES_LATE_UPDATE_SQL,
     }
     sql = templates[name]

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from cartwise import schemas
 
@@ -30,17 +31,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return read_purchase_csv(spark.read, os.path.join(data_dir, f"{name}.csv"))
 
 
-def read_purchase_csv(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+#: Quotes inside a quoted text are doubled, so commas, backslashes and line breaks in it are plain text.
+CSV_OPTIONS = {
+    "header": True, "multiLine": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
+
+
+def read_purchase_csv(reader: DataFrameReader | DataStreamReader, path: str,
+                      schema: StructType = schemas.PURCHASE_CSV) -> DataFrame:
     """Scan headered store CSV files (``seq, member_number, purchase_date, item_description``).
 
-    The schema is declared, dates stay text for the day-first parser, and each row
-    records the file it came from, so the result has the feed table's layout.
+    The schema is declared, and dates stay text for the day-first parser.  Unless the
+    files carry ``source_file`` and ``received_at`` themselves (see ``schema``), each row
+    records the file it came from, so the result has the feed table's layout.  An item
+    may hold line breaks, so one task reads one file: deliver large feeds in many files.
     """
-    return (
-        reader.schema(schemas.PURCHASE_CSV)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-        .withColumn("source_file", F.col("_metadata.file_path"))
-        .withColumn("received_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
-    )
+    lines = reader.schema(schema).options(**CSV_OPTIONS).csv(path)
+    if "source_file" in schema.names:
+        return lines
+    return lines.withColumn("source_file", F.col("_metadata.file_path")).withColumn(
+        "received_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))

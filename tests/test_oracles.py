@@ -15,6 +15,7 @@ CASES = {
     "dim_time": (warehouse.dim_time, warehouse),
     "load_facts": (warehouse.load_facts, warehouse),
     "catalog_refresh": (warehouse.catalog_refresh, warehouse),
+    "price_restatement_run": (warehouse.price_restatement_run, warehouse),
     "customer_dimension_upsert": (warehouse.customer_dimension_upsert, warehouse),
     "warehouse_full_load": (warehouse.warehouse_full_load, warehouse),
     "incremental_load": (warehouse.incremental_load, warehouse),
@@ -32,6 +33,7 @@ CASES = {
     "olap_rollup": (storefront.olap_rollup, storefront),
     "olap_drilldown": (storefront.olap_drilldown, storefront),
     "olap_slice_dice": (storefront.olap_slice_dice, storefront),
+    "sales_cube_refresh": (storefront.sales_cube_refresh, storefront),
     "dq_negative_prices": (storefront.dq_negative_prices, storefront),
     "dq_null_customers": (storefront.dq_null_customers, storefront),
     "dq_duplicates": (storefront.dq_duplicates, storefront),
@@ -49,6 +51,7 @@ CASES = {
     # carts
     "recommend": (carts.recommend, carts),
     "cart_recommendation_batch": (carts.cart_recommendation_batch, carts),
+    "rule_release_run": (carts.rule_release_run, carts),
     "recommendation_tiers": (carts.recommendation_tiers, carts),
     "recommendation_summary": (carts.recommendation_summary, carts),
     "recommendation_graph": (carts.recommendation_graph, carts),
@@ -56,6 +59,7 @@ CASES = {
     "cart_metrics": (carts.cart_metrics, carts),
     "cart_segment": (carts.cart_segment, carts),
     "cart_age_group": (carts.cart_age_group, carts),
+    "cart_age_reason": (carts.cart_age_reason, carts),
     "cart_intent": (carts.cart_intent, carts),
     "cart_scoring_run": (carts.cart_scoring_run, carts),
     # customers
@@ -64,6 +68,7 @@ CASES = {
     "silhouette_by_segment": (customers.silhouette_by_segment, customers),
     "rfm_metrics": (customers.rfm_metrics, customers),
     "rfm_segmentation_run": (customers.rfm_segmentation_run, customers),
+    "rfm_migration_run": (customers.rfm_migration_run, customers),
     "rfm_summary": (customers.rfm_summary, customers),
     "demographic_category_counts": (customers.demographic_category_counts, customers),
     "category_naive_bayes": (customers.category_naive_bayes, customers),

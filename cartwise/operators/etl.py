@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.functions.dates import date_of_time_id, time_id, weekday_name
+from cartwise.functions.dates import date_of_time_id, parse_day_first, time_id, weekday_name
 from cartwise.functions.ranking import CATALOG_ROWS, bounded_broadcast, global_rank
 from cartwise.functions.text import keyword_text, normalize_name, title_case
 from cartwise.operators.catalog import categorize, latest_prices
@@ -95,7 +95,7 @@ def new_catalog_rows(feed_names: DataFrame, products: DataFrame, price_list: Dat
     """Catalog rows for feed names not yet in ``products`` and with a known price.
 
     Ids continue from the catalog's largest id in code-point order of the name;
-    the category follows the keyword rules and the icon that of the category.
+    the category follows the keyword rules, and the icon is that of the category's first product.
     """
     known = products.select(normalize_name("name").alias("name"))
     names = feed_names.filter(F.col("name").isNotNull()).distinct().join(known, "name", "left_anti")
@@ -103,7 +103,7 @@ def new_catalog_rows(feed_names: DataFrame, products: DataFrame, price_list: Dat
     ranked = global_rank(priced, [F.col("name")], "_rank")
     top = products.agg(F.coalesce(F.max("product_id"), F.lit(0)).alias("_base"))
     icons = products.filter(F.col("category").isNotNull() & F.col("img").isNotNull()).groupBy("category").agg(
-        F.min("img").alias("img")
+        F.min_by("img", "product_id").alias("img")
     )
     rows = ranked.crossJoin(F.broadcast(top)).select(
         (F.col("_base") + F.col("_rank")).cast("long").alias("product_id"), "name", "price",
@@ -232,6 +232,11 @@ def validate_batch(batch: DataFrame, products: DataFrame) -> DataFrame:
     return checked.withColumn("reject_reason", reason).drop("_known")
 
 
+def purchase_day() -> Column:
+    """The day of a checked line: its purchase date, or the day it was received if that is no valid date."""
+    return F.coalesce(parse_day_first("purchase_date"), F.to_date("received_at"))
+
+
 def batch_counts(checked: DataFrame, offset_value: int) -> DataFrame:
     """One row: read, loaded and rejected counts and the batch's end offset."""
     return checked.agg(

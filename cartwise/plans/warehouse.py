@@ -20,7 +20,7 @@ from cartwise.session import run_dir
 from cartwise.sources.feed import parse_purchases, valid_purchases
 from cartwise.sources.sinks import overwrite_partitions, read_if_exists, write_table
 from cartwise.sources.tables import read_purchase_csv, read_table
-from cartwise.functions.dates import parse_day_first, time_id
+from cartwise.functions.dates import time_id
 from cartwise.functions.text import normalize_name
 
 AUDIT_SCHEMA = schemas.LOAD_AUDIT
@@ -192,10 +192,8 @@ def incremental_load(spark: SparkSession, data_dir: str, batch_size: int = 1000,
         products = read_table(spark, data_dir, "products")
         batch = etl.next_batch(read_table(spark, data_dir, "purchase_lines"), offset, batch_size)
         checked = etl.validate_batch(batch, products).withColumn("batch_offset", F.lit(offset)).persist()
-        loaded = checked.filter(F.col("reject_reason").isNull()).select(
-            "seq", "member_id", F.col("purchase_date").alias("_raw_date"), "item", "batch_offset")
-        typed = loaded.withColumn("purchase_date", parse_day_first("_raw_date")).drop("_raw_date")
-        facts = etl.fact_rows(typed, products).withColumn("batch_offset", F.lit(offset))
+        loaded = checked.filter(F.col("reject_reason").isNull()).withColumn("purchase_date", etl.purchase_day())
+        facts = etl.fact_rows(loaded, products).withColumn("batch_offset", F.lit(offset))
         # A batch replaces its own folders even when it has no rows for one of them, so a retry leaves nothing stale.
         for name, rows in (("fact_transactions", facts), ("quarantine", checked.filter(F.col("reject_reason").isNotNull()))):
             rows.drop("batch_offset").write.mode("overwrite").parquet(os.path.join(state, name, f"batch_offset={offset}"))

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise import schemas
-from cartwise.functions.dates import parse_day_first
 from cartwise.operators import etl
 from cartwise.sources.sinks import overwrite_partitions, read_if_exists
 from cartwise.sources.tables import read_purchase_csv
@@ -37,8 +36,7 @@ def _process_batch(batch: DataFrame, batch_id: int, products: DataFrame, out_dir
     if earlier is not None:  # a line delivered again in a later file is the same line
         lines = lines.join(earlier.filter(F.col("batch_id") < batch_id).select("seq"), "seq", "left_anti").select(*batch.columns)
     checked = etl.validate_batch(lines, products).withColumn("batch_id", F.lit(batch_id)).persist()
-    loaded = checked.filter(F.col("reject_reason").isNull()).withColumn(
-        "purchase_date", parse_day_first("purchase_date"))
+    loaded = checked.filter(F.col("reject_reason").isNull()).withColumn("purchase_date", etl.purchase_day())
     facts = etl.fact_rows(loaded, products).withColumn("batch_id", F.lit(batch_id))
     per_file = checked.groupBy("source_file").agg(
         F.countDistinct("seq").alias("lines"),

@@ -7,7 +7,7 @@ import datetime
 from decimal import Decimal
 
 from cartwise import schemas
-from cartwise.operators.etl import unknown_items
+from cartwise.operators.etl import fact_rows, new_catalog_rows, purchase_day, unknown_items, validate_batch
 from cartwise.plans.warehouse import csv_feed_load
 
 HEADER = ["seq", "member_number", "purchase_date", "item_description", "source_file", "received_at"]
@@ -55,3 +55,22 @@ def test_nearest_known_name_of_unknown_items(spark):
     assert (got["milc"].lines, got["milc"].members) == (2, 1)
     for item, row in got.items():
         assert (row.distance, row.nearest_name) == min((edits(item, n), n) for n in [*names, "tea"])
+
+
+def test_batch_facts_without_a_valid_date_take_the_day_received(spark):
+    received = datetime.datetime(2024, 3, 5, 23, 59)
+    feed = spark.createDataFrame([(i, None, day, "milk", "s", received) for i, day in enumerate(
+        ["06-01-2024", "31-02-2024", None])], schemas.PURCHASE_LINES)
+    products = products_of(spark, ["milk"])
+    lines = validate_batch(feed, products).withColumn("purchase_date", purchase_day())
+    assert {r.transaction_id: r.time_id for r in fact_rows(lines, products).collect()} == {
+        0: 20240106, 1: 20240305, 2: 20240305}
+
+
+def test_new_products_take_the_icon_of_the_first_product_of_their_category(spark):
+    old = [(5, "milk", "dairy", Decimal("1.00"), "a", 0, ""), (2, "silk", "dairy", Decimal("1.00"), "b", 0, "")]
+    new = new_catalog_rows(
+        spark.createDataFrame([("cream",), ("soap",)], "name string"), spark.createDataFrame(old, schemas.PRODUCTS),
+        spark.createDataFrame([(n, Decimal("1.00"), datetime.date(2024, 1, 1)) for n in ("cream", "soap")], schemas.PRICE_LIST),
+        spark.createDataFrame([(1, "cream", "dairy")], schemas.CATEGORY_KEYWORDS))
+    assert {r["name"]: r.img for r in new.collect()} == {"cream": "b", "soap": "\U0001F6D2"}

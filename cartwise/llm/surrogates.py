@@ -38,9 +38,9 @@ PATTERNS: dict[str, str] = {
     "key": r"\bAKIA[0-9A-Z]{16}\b|\b(?:gh[pousr]_|sk-)\w{20,}",
     "secret": r"(?i:\b(?:password|passwd|secret|token|api[_-]?key)\b[\"']?\s*[=:]\s*[\"']?)(?P<secret>[^\s\"',;]{6,})",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
+    "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "phone": r"\+\d{1,3}(?:[ .-]?\(\d{1,5}\))?(?:[ .-]?\d{2,4}(?!\d)){1,5}|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
              r"|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])",
-    "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "person": rf"(?:\b(?:{'|'.join(TITLES.split())})\.? (?:(?:{_GIVEN}) )?{_NAME})|\b(?:{_GIVEN}) {_NAME}",
@@ -51,13 +51,24 @@ HINTS: dict[str, Callable[[str], object]] = {
     "key": re.compile("AKIA|gh._|sk-").search,
     "secret": re.compile(r"(?i)passw|secret|token|api.?key").search,
     "ip": re.compile(r"\d\.\d").search,
-    "phone": re.compile(r"[+(]\d|\d-\d").search,
     "iban": re.compile(r"[A-Z]{2}\d\d").search,
-    "card": re.compile(r"\d[ -]?\d[ -]?\d[ -]?\d[ -]?\d").search,
-    "national_id": re.compile(r"\d-\d").search,
     "person": re.compile(rf"\b(?:{'|'.join(TITLES.split())}|{_GIVEN})\b").search,
 }
 COMPILED = {kind: re.compile(p) for kind, p in PATTERNS.items()}
+#: Kinds made of digit groups, which look alike where they follow each other.
+NUMBERS = ("phone", "card", "national_id")
+#: Seven digits or more with at most a separator and brackets between them, and a group of such digits.
+DIGIT_RUN = re.compile(r"[+(]*\d(?:\)?[ .-]?[+(]*\d){6,}")
+DIGIT_GROUP = re.compile(r"[+(]*(\d+)")
+MOST_DIGITS = 19
+#: Digits of a whole phone number by the first digit of its country code, where all countries of that digit agree.
+PHONE_DIGITS = {"1": 11, "7": 11}
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 
 def permute(values: list[int], sizes: list[int], key: bytes) -> list[int]:
@@ -147,20 +158,86 @@ MAKERS: dict[str, Callable[[str, bytes], str]] = {
 }
 
 
+def _gaps(found: list[tuple[int, int, str]], size: int) -> list[tuple[int, int]]:
+    """The stretches of a text of this size that no entity covers."""
+    ends = [0, *(x for a, b, _ in sorted(found) for x in (a, b)), size]
+    return [(a, b) for a, b in zip(ends[::2], ends[1::2]) if a < b]
+
+
+def _iban_end(text: str, start: int, end: int) -> int:
+    """Where the IBAN that starts here ends by its country's length, if a word ends there too."""
+    places = [i for i in range(start, end) if text[i] != " "][:IBAN_LENGTHS.get(text[start:start + 2])]
+    return end if text[places[-1] + 1:places[-1] + 2].isalnum() else places[-1] + 1
+
+
+def _matches(kind: str, text: str, start: int, end: int) -> Iterator[tuple[int, int, str]]:
+    """Entities of one kind in a stretch of ``text``."""
+    while m := COMPILED[kind].search(text, start, end):
+        first, start = m.span("secret" if kind == "secret" else 0)
+        if kind == "iban":
+            start = _iban_end(text, first, start)
+        yield first, start, kind
+
+
+def _number_kind(text: str, start: int, end: int, digits: str) -> str | None:
+    """What kind of number the groups from ``start`` to ``end`` are, if any."""
+    joined = text[end:end + 1] == "-" or text[end:end + 1].isalnum()
+    for kind in NUMBERS:
+        if (not joined or text[start] in "+(") and COMPILED[kind].fullmatch(text, start, end):
+            if text[start] != "+" or len(digits) <= PHONE_DIGITS.get(digits[0], MOST_DIGITS):
+                return kind
+    return None
+
+
+def _numbers(text: str, start: int, end: int) -> Iterator[tuple[int, int, str]]:
+    """Phone, card and identity numbers in a run of digit groups.
+
+    Numbers in a row can be cut in several ways.  The cut that leaves the fewest digits
+    uncovered is taken, and among equal ones that with the most numbers of a known form:
+    cards with a valid checksum, phone numbers as long as their country has them.
+    """
+    groups = [(m.start(), m.start(1), m.end()) for m in DIGIT_GROUP.finditer(text, start, end)]
+    best: list[tuple[int, int]] = [(0, 0)] * (len(groups) + 1)  # digits covered and numbers of known form from each group on
+    chosen: list[tuple[int, tuple[int, int, str] | None]] = [(i + 1, None) for i in range(len(groups))]
+    for i in reversed(range(len(groups))):
+        best[i], digits = best[i + 1], ""
+        for j in range(i, len(groups)):
+            digits += text[groups[j][1]:groups[j][2]]
+            if len(digits) > MOST_DIGITS:
+                break
+            if len(digits) < 7:
+                continue
+            for first in sorted({*range(groups[i][0], groups[i][1] + 1)}):
+                if kind := _number_kind(text, first, groups[j][2], digits):
+                    regular = _luhn([int(c) for c in digits]) == 0 if kind == "card" else \
+                        text[first] != "+" or len(digits) == PHONE_DIGITS.get(digits[0])
+                    score = (best[j + 1][0] + len(digits), best[j + 1][1] + regular)
+                    if score > best[i]:
+                        best[i], chosen[i] = score, (j + 1, (first, groups[j][2], kind))
+                    break
+    at = 0
+    while at < len(groups):
+        at, number = chosen[at]
+        if number:
+            yield number
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
-    """Start, end and kind of all entities; of overlapping ones the kind listed first wins."""
+    """Start, end and kind of all entities.
+
+    Each kind is searched where the kinds before it found nothing, so an entity next to
+    another one is found as if it stood alone.
+    """
     found: list[tuple[int, int, str]] = []
-    for kind, pattern in COMPILED.items():
-        if HINTS[kind](text):
-            for m in pattern.finditer(text):
-                start, end = m.span("secret" if kind == "secret" else 0)
-                if all(end <= a or b <= start for a, b, _ in found):
-                    found.append((start, end, kind))
+    for kind in COMPILED:
+        if kind == NUMBERS[0]:
+            found += [number for a, b in _gaps(found, len(text)) for run in DIGIT_RUN.finditer(text, a, b) for number in _numbers(text, *run.span())]
+        elif kind not in NUMBERS and HINTS[kind](text):
+            found += [entity for a, b in _gaps(found, len(text)) for entity in _matches(kind, text, a, b)]
     names = {w for a, b, kind in found if kind == "person" for w in text[a:b].split(" ")[1:] if w.rstrip(".") not in TITLES.split()}
     if names:  # the surname alone is the same person
-        for m in re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(names)))})\b", text):
-            if all(m.end() <= a or b <= m.start() for a, b, _ in found):
-                found.append((*m.span(), "person"))
+        surnames = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(names)))})\b")
+        found += [(*m.span(), "person") for a, b in _gaps(found, len(text)) for m in surnames.finditer(text, a, b)]
     return sorted(found)
 
 

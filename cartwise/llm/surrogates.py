@@ -39,7 +39,7 @@ PATTERNS: dict[str, str] = {
     "secret": r"(?i:\b(?:password|passwd|secret|token|api[_-]?key)\b[\"']?\s*[=:]\s*[\"']?)(?P<secret>[^\s\"',;]{6,})",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "phone": r"\+\d{1,3}(?:[ .-]?\(\d{1,5}\))?(?:[ .-]?\d{2,4}(?!\d)){1,5}|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
+    "phone": r"\+\(?\d(?:\)?[ ./\u00a0\u2010-\u2013-]?\(?\d){6,14}|(?<!\w)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
              r"|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
@@ -58,7 +58,7 @@ COMPILED = {kind: re.compile(p) for kind, p in PATTERNS.items()}
 #: Kinds made of digit groups, which look alike where they follow each other.
 NUMBERS = ("phone", "card", "national_id")
 #: Seven digits or more with at most a separator and brackets between them, and a group of such digits.
-DIGIT_RUN = re.compile(r"[+(]*\d(?:\)?[ .-]?[+(]*\d){6,}")
+DIGIT_RUN = re.compile(r"[+(]*\d(?:\)?[ ./\u00a0\u2010-\u2013-]?[+(]*\d){6,}")
 DIGIT_GROUP = re.compile(r"[+(]*(\d+)")
 MOST_DIGITS = 19
 #: Digits of a whole phone number by the first digit of its country code, where all countries of that digit agree.
@@ -142,7 +142,7 @@ def _email(text: str, key: bytes) -> str:
 
 
 def _phone(text: str, key: bytes) -> str:
-    country = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
+    country = re.match(r"\+(?:[17]|\d{1,3}(?=\D)|\d\d)|", text)[0]
     return country + permute_text(text[len(country):], key)
 
 

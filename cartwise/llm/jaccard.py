@@ -161,13 +161,14 @@ def first_keys(docs: DataFrame, width: int, similarity: Similarity, order, bound
     def keys(shingles: np.ndarray) -> np.ndarray:
         size = len(shingles)
         spare = size - similarity.needed(size)
-        if spare == 0:  # links with equal sets only
+        if not spare and not similarity.links(size, size, size + 1):  # links with equal sets only
             return np.zeros(0, np.uint64)
         ranked = order.value.sort(shingles)
         found = []
-        if size > boundary or size >= similarity.needed(boundary + 1):  # may link with heavy sets
+        # May link with heavy sets, or by a single shingle.
+        if size > boundary or size >= similarity.needed(boundary + 1) or similarity.needed(size) == 1:
             found.append(ranked[:spare + 1])
-        if size <= boundary:
+        if 1 < size <= boundary:
             pairs = np.array(list(combinations(range(min(spare + 2, size)), 2)))
             a, b = ranked[pairs[:, 0]], ranked[pairs[:, 1]]
             found.append(mixed(np.minimum(a, b) * MIX + np.maximum(a, b)))

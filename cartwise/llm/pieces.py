@@ -14,10 +14,12 @@ Both give the ids that the sentencepiece library gives.
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,8 +84,9 @@ class PieceModel:
         self.score = {name: self.library.get_score(i) for name, i in self.ids.items()}
         self.unknown, self.unknown_score = self.library.unk_id(), min(self.score.values()) - 10
         self.bytes = {int(name[3:-1], 16): i for i, name in enumerate(names) if self.library.is_byte(i)}
-        self.raw = [bytes([int(n[3:-1], 16)]) if self.library.is_byte(i) else b"" if self.library.is_control(i)
-                    else " \u2047 ".encode() if self.library.is_unknown(i) else n.replace(MARK, " ").encode() for i, n in enumerate(names)]
+        raw = [bytes([int(n[3:-1], 16)]) if self.library.is_byte(i) else b"" if self.library.is_control(i)
+               else " \u2047 ".encode() if self.library.is_unknown(i) else n.replace(MARK, " ").encode() for i, n in enumerate(names)]
+        self.raw = pa.array(raw, pa.binary())
         #: Pieces that an encoding can hold; merges never leave the others.
         self.usable = {name for name in self.ids if not self.bpe or self.merge(name) == [name]}
         self.suffixes = {name[i:] for name in self.usable for i in range(len(name))}
@@ -196,28 +199,40 @@ class PieceModel:
                 marks = ""
         return [*words, marks] if marks else words
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of some ids, without the space that encoding puts in front."""
-        text = b"".join([self.raw[i] for i in ids]).decode("utf-8", "replace")
-        return text[1:] if text.startswith(" ") else text
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The UTF-8 text of each list of ids, without the space that encoding puts in front; null ids give an empty text."""
+        ids = pc.fill_null(ids, pa.scalar([], ids.type))
+        pieces = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), self.raw.take(ids.flatten()))
+        texts = pc.binary_join(pieces, b"")
+        texts = pc.if_else(pc.starts_with(texts, pattern=b" "), pc.binary_slice(texts, 1, 2 ** 31 - 1), texts)
+        try:
+            texts.cast(pa.string())
+        except pa.ArrowInvalid:  # ids that cut a character apart
+            return pa.array([t.decode("utf-8", "replace").encode() for t in texts.to_pylist()], pa.binary())
+        return texts
 
 
-def encode_documents(docs: DataFrame, model: str) -> DataFrame:
+def encode_documents(docs: DataFrame, model: str, check: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of each row of ``docs`` (``doc_id``, ``text``).
 
+    With ``check``, the ids are decoded again, and ``decoded_crc32`` is the checksum of
+    the text that they give: that of ``text`` itself where nothing is lost.
+
     Null and empty texts have no ids.  Repeated rows are encoded each; other columns
     are ignored; an empty table gives no rows.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
+    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32())), *[("decoded_crc32", pa.int64())] * check])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = piece_model(model).encode(batch.column("text").to_pylist())
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], schema=schema)
+            sums = [pa.array([zlib.crc32(t.as_buffer()) for t in piece_model(model).decode(ids)], pa.int64())] if check else []
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, *sums], schema=schema)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, ids array<int>" + ", decoded_crc32 long" * check)
 
 
 def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
@@ -229,14 +244,13 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            decoder = piece_model(model)
-            texts = [decoder.decode(ids or []) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], schema=schema)
+            texts = piece_model(model).decode(batch.column("ids")).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), texts], schema=schema)
 
     return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(run, "doc_id long, text string")
 
 
 def document_pieces(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
-    """SentencePiece ids of every row of ``documents``."""
+    """SentencePiece ids of every row of ``documents``, and the checksum of the text decoded from them."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return encode_documents(docs, model or default_model()).select("doc_id", F.size("ids").alias("n_pieces"), "ids")
+    return encode_documents(docs, model or default_model(), check=True).select("doc_id", F.size("ids").alias("n_pieces"), "ids", "decoded_crc32")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -25,6 +26,14 @@ def test_pieces_are_the_library_pieces_and_decode(spark, odd_docs, odd_texts, no
     assert {r.doc_id: r.ids for r in encoded.collect()} == {i: library.encode(t or "") for i, t in enumerate(odd_texts)}
     assert {r.doc_id: r.text for r in pieces.decode_documents(encoded, path).collect()} == {i: t or "" for i, t in enumerate(odd_texts)}
     assert pieces.encode_documents(no_docs, path).count() == 0
+    cut = spark.createDataFrame([(1, library.encode("é 字 😀")[:-1]), (2, None), (3, [])], "doc_id long, ids array<int>")
+    assert {r.doc_id: r.text for r in pieces.decode_documents(cut, path).collect()} == {1: library.decode(library.encode("é 字 😀")[:-1]), 2: "", 3: ""}
+
+
+def test_every_document_is_decoded_from_its_pieces(spark, odd_docs, odd_texts, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = pieces.document_pieces(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.decoded_crc32 for r in rows} == {i: zlib.crc32((t or "").encode()) for i, t in enumerate(odd_texts)}
 
 
 def test_unigram_words_have_the_best_score():

@@ -1,8 +1,7 @@
 """Scores texts with a word language model that backs off from pairs of words to single words.
 
 Counts are discounted by Good and Turing's estimate, and what the seen pairs of a
-context lose goes to all other words in proportion to their own probability.  Pairs
-seen once count as unseen.
+context lose goes to all other words in proportion to their own probability.
 
 Texts are read and split once, into blocks of word numbers that are written as a table.
 Blocks ask the count tables for their distinct words, then for their distinct pairs, so
@@ -78,15 +77,15 @@ def _joined(arrays: list[np.ndarray]) -> np.ndarray:
     return np.concatenate(arrays) if arrays else np.empty(0, np.int64)
 
 
-def discounts(seen: dict[int, int], least: int = 1) -> np.ndarray:
-    """The factor for each count up to 5, from how many n-grams have each count; counts below ``least`` get 0."""
+def discounts(seen: dict[int, int]) -> np.ndarray:
+    """The factor for each count up to 5, from how many n-grams have each count; count 0 gets 0."""
     out = np.ones(DISCOUNTED + 1)
     tail = (DISCOUNTED + 1) * seen.get(DISCOUNTED + 1, 0) / max(seen.get(1, 0), 1)
     for r in range(1, DISCOUNTED + 1):
         better = (r + 1) * seen.get(r + 1, 0) / (r * max(seen.get(r, 0), 1))
         found = (better - tail) / (1 - tail) if tail < 1 else 0
         out[r] = found if 0 < found < 1 else 1 - 0.5 / r  # too few n-grams for the estimate
-    out[:least] = 0
+    out[0] = 0
     return out
 
 
@@ -249,11 +248,11 @@ def ask_pairs(blocks: DataFrame, numbered: DataFrame, model: Words, parts: int)
 
 
 def count_pairs(asked: DataFrame, model: Words) -> DataFrame:
-    """To each block the counts of its pairs, and for each of their contexts six sums over its pairs seen twice or more.
+    """To each block the counts of its pairs, and for each of their contexts seven sums over its pairs in training texts.
 
-    The sums are the numbers of pairs with counts 2 to 5, the total of higher counts, and
+    The sums are the numbers of pairs with counts 1 to 5, the total of higher counts, and
     the probability of all second words.  To no block (null) go the sums of contexts that
-    are spread over partitions and, as context -1, how many pairs have counts 1 to 6.
+    are spread over partitions and, as context -1, how many pairs have counts 1 to 6, and more.
     """
 
     def run(table: pa.Table) -> pa.Table:
@@ -262,10 +261,10 @@ def count_pairs(asked: DataFrame, model: Words) -> DataFrame:
         seen = np.bincount(owner, _joined([unpack(s) for s in table.column("seen").to_pylist()]), len(pairs)).astype(np.int64)
         context, second = np.divmod(pairs, model.base)
         contexts, place = np.unique(context, return_inverse=True)
-        often = seen > 1
-        sums = np.stack([np.bincount(place[often], weights[often], len(contexts)) for weights in (
-            *(seen == r for r in range(2, DISCOUNTED + 1)), np.where(seen > DISCOUNTED, seen, 0), model.probability(second))])
-        rows = [(None, None, None, None, None, -1, np.bincount(np.minimum(seen, 7), minlength=8)[1:7].astype(float).tolist())]
+        known = seen > 0
+        sums = np.stack([np.bincount(place[known], weights[known], len(contexts)) for weights in (
+            *(seen == r for r in range(1, DISCOUNTED + 1)), np.where(seen > DISCOUNTED, seen, 0), model.probability(second))])
+        rows = [(None, None, None, None, None, -1, np.bincount(np.minimum(seen, 7), minlength=8)[1:].astype(float).tolist())]
         rows += [(None, None, None, None, None, int(contexts[i]), sums[:, i].tolist()) for i in np.flatnonzero(contexts <= model.frequent)]
         starts = np.cumsum([0, *map(len, asked_keys)])
         for part, block, a, b in zip(table.column("part").to_pylist(), table.column("block").to_pylist(), starts, starts[1:]):
@@ -288,17 +287,17 @@ def score_blocks(blocks: DataFrame, answers: DataFrame, model: Words, parts: int
         context, second = np.divmod(keys[order], model.base)
         told = sorted((part, raw, sums) for is_pair, part, raw, sums in rows if is_pair)
         seen = _joined([unpack(raw) for _, raw, _ in told])
-        sums = np.concatenate([unpack(raw, np.float64).reshape(-1, 6) for _, _, raw in told])
+        sums = np.concatenate([unpack(raw, np.float64).reshape(-1, 7) for _, _, raw in told])
         new = (np.diff(context, prepend=-1) != 0) | (np.diff(part[order], prepend=-1) != 0)
         sums = sums[np.cumsum(new) - 1]
         sums[context <= model.frequent] = frequent[context[context <= model.frequent]]
-        kept, covered = sums[:, :5] @ np.append(factors[2:] * np.arange(2, DISCOUNTED + 1), 1.0), sums[:, 5]
+        kept, covered = sums[:, :6] @ np.append(factors[1:] * np.arange(1, DISCOUNTED + 1), 1.0), sums[:, 6]
         before = np.maximum(np.where(context == 0, model.texts, model.seen(context)), 1)
         # A context whose pairs all occur often loses nothing; half an occurrence is taken off them for unseen words.
         share = np.minimum(1.0, (before - 0.5) / np.maximum(kept, 1e-300))
         backoff = (1 - share * kept / before) / (1 - covered)
         p = np.empty(len(keys))
-        p[order] = np.log10(np.where(seen > 1, share * np.maximum(discounted(seen, factors), 1e-300) / before, backoff * model.probability(second)))
+        p[order] = np.log10(np.where(seen > 0, share * np.maximum(discounted(seen, factors), 1e-300) / before, backoff * model.probability(second)))
         alone = model.seen(own)
         lengths = np.diff(first, append=len(own))
         return pa.table([
@@ -332,9 +331,9 @@ def katz_scores(docs: DataFrame, held_out: Column, block_chars: int = BLOCK_CHAR
     numbered = write_table(number_words(asked, ranked, width, model.base - 1), run_dir(spark, "word-numbers"))
     counted = write_table(count_pairs(ask_pairs(blocks, numbered, model, parts), model), run_dir(spark, "pair-counts"))
     totals = {r[0]: np.array(r[1:]) for r in counted.where("block is null").groupBy("context").agg(
-        *[F.sum(F.col("totals")[i]) for i in range(6)]).collect()}
-    factors = discounts({i + 1: int(n) for i, n in enumerate(totals.get(-1, np.zeros(6)))}, least=2)
-    frequent = np.stack([totals.get(i, np.zeros(6)) for i in range(spread + 1)])
+        *[F.sum(F.col("totals")[i]) for i in range(7)]).collect()}
+    factors = discounts({i + 1: int(n) for i, n in enumerate(totals.get(-1, np.zeros(7)))})
+    frequent = np.stack([totals.get(i, np.zeros(7)) for i in range(spread + 1)])
     return score_blocks(blocks, numbered.unionByName(counted.where("block is not null")), model, parts, factors, frequent)
 
 

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import hmac
 import re
-from collections.abc import Callable, Iterator
+import unicodedata
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,18 +23,62 @@ from pyspark.sql.types import StructType
 
 #: Common given names by script and gender; a name is replaced by another one of its row.
 GIVEN_NAMES = {
-    "latin female": "Anna Maria Emma Laura Julia Sarah Sophie Claire Lucia Elena Carmen Ingrid Petra Alice Helen Nora",
-    "latin male": "John Peter Thomas Paul James David Michael Robert Pierre Carlos Miguel Hans Klaus Martin Daniel Henry",
-    "cyrillic female": "Анна Мария Ольга Елена Наталья Ирина Татьяна Светлана",
-    "cyrillic male": "Иван Пётр Сергей Алексей Дмитрий Андрей Николай Михаил",
+    "latin female": """Abigail Adriana Agnes Agnieszka Aisha Alexandra Alice Alicia Alison Amanda Amelia Amina Amy Ana Andrea Angela Anita Anja Ann
+        Anna Anne Annette Antonia Astrid Audrey Ayşe Barbara Beatrice Beatriz Birgit Brenda Camille Carla Carmen Carol Caroline Catherine Cecilia
+        Charlotte Chiara Chloe Christina Christine Claire Clara Claudia Cristina Deborah Denise Diana Donna Dorothy Edith Eleanor Elena Elisabeth
+        Elizabeth Ella Ellen Emily Emma Erika Esther Eva Evelyn Fatima Fatma Fiona Florence Francesca Françoise Gabriela Giulia Gloria Greta Hannah
+        Heather Heidi Helen Helena Ines Ingrid Irene Isabel Isabella Jacqueline Jane Janet Jennifer Jessica Joan Joanna Johanna Josephine Joyce Judith
+        Julia Julie Karen Karin Katarzyna Kate Katherine Kathleen Katja Kelly Kimberly Lakshmi Laura Lauren Leila Lena Linda Lisa Louise Lucia Lucy
+        Madeleine Magdalena Małgorzata Manon Margaret Maria María Marie Marta Martina Mary Megan Melissa Mia Michelle Monica Monika Nadia Nancy
+        Natalie Nicole Nina Nora Olga Olivia Pamela Patricia Paula Petra Priya Rachel Rebecca Renate Rosa Ruth Sabine Samantha Sandra Sara Sarah
+        Sharon Shirley Silvia Simone Sofia Sophia Sophie Stephanie Susan Susanne Sylvie Teresa Theresa Ursula Valentina Valeria Vanessa Victoria
+        Virginia Wendy Yasmin Yuki Yvonne Zoe""",
+    "latin male": """Aaron Abdul Adam Adrian Ahmed Alan Albert Alberto Alejandro Alessandro Alexander Ali Andreas Andrew Anthony Antoine Antonio Arjun
+        Arthur Benjamin Bernard Bernd Björn Brian Bruno Carl Carlos Charles Christian Christopher Claude Daniel David Dennis Diego Dieter Dmitri
+        Donald Douglas Eduardo Edward Enrique Eric Erik Ernst Ethan Eugene Fabio Felix Fernando Francesco Francisco François Frederick Friedrich
+        Gabriel Gary George Gerald Gerhard Giovanni Giuseppe Gregory Guillaume Gustav Hans Harold Harry Hassan Heinrich Helmut Henri Henry Hiroshi
+        Hugo Hussein Ian Ibrahim Igor Ivan Jacob Jacques Jakob James Jan Jason Javier Jean Jeffrey Jeremy Joachim João John Jonathan Jorge José Joseph
+        Joshua Juan Jürgen Karl Keith Kenji Kenneth Kevin Klaus Krzysztof Lars Laurent Lawrence Leonardo Louis Luca Lucas Luis Lukas Manuel Marco
+        Marek Mario Martin Matteo Matthew Matthias Mehmet Michael Michel Miguel Mohamed Mohammed Mustafa Nathan Nicholas Nicolas Noah Oliver Olivier
+        Omar Oscar Pablo Patrick Paul Paulo Pedro Peter Philip Philippe Pierre Piotr Rafael Rahul Rajesh Ralph Raymond Ricardo Richard Robert Roberto
+        Roger Ronald Rudolf Russell Ryan Samuel Scott Sebastian Sergio Simon Stanisław Stefan Stephen Steven Sven Takashi Thomas Timothy Tobias Tomasz
+        Ulrich Vincent Vladimir Walter Werner William Wolfgang Xavier Yusuf""",
+    "cyrillic female": """Александра Алина Алла Анастасия Анна Валентина Валерия Вера Виктория Галина Дарья Евгения Екатерина Елена Елизавета Жанна
+        Зоя Ирина Ксения Лариса Людмила Маргарита Марина Мария Надежда Наталия Наталья Нина Оксана Ольга Полина Светлана София Тамара Татьяна Юлия""",
+    "cyrillic male": """Александр Алексей Анатолий Андрей Антон Артём Борис Вадим Валерий Василий Виктор Виталий Владимир Вячеслав Геннадий Георгий
+        Григорий Денис Дмитрий Евгений Иван Игорь Илья Кирилл Константин Леонид Максим Михаил Никита Николай Олег Павел Пётр Роман Сергей Степан Юрий""",
+    "greek female": "Αγγελική Αικατερίνη Αναστασία Άννα Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Ευαγγελία Ιωάννα Κωνσταντίνα Μαρία Παναγιώτα Σοφία",
+    "greek male": "Αθανάσιος Αλέξανδρος Ανδρέας Αντώνιος Βασίλης Γεώργιος Γιάννης Γιώργος Δημήτρης Ιωάννης Κώστας Κωνσταντίνος Νίκος Νικόλαος Παναγιώτης",
+}
+#: Names by script where no capital tells a surname from a word; two or more of them in a row are a person.
+UNCASED_NAMES = {
+    "arabic female": "فاطمة عائشة مريم خديجة زينب ليلى سارة نور هدى سلمى ياسمين رانيا",
+    "arabic male": "محمد أحمد علي حسن حسين محمود إبراهيم يوسف عمر خالد مصطفى عبدالله سعيد طارق",
+    "hebrew female": "שרה רחל מרים אסתר חנה יעל נועה תמר מיכל רבקה",
+    "hebrew male": "דוד משה יוסף אברהם יעקב יצחק דניאל אורי יונתן שמואל",
+    "hebrew family": "כהן לוי מזרחי פרץ ביטון אברהמי פרידמן שפירא גולדברג רוזנברג",
+    "devanagari female": "प्रिया सुनीता अनीता सीता गीता पूजा नेहा कविता रेखा मीना",
+    "devanagari male": "राजेश सुरेश रमेश अमित राहुल विजय संजय अनिल मोहन राम",
+    "devanagari family": "शर्मा वर्मा सिंह कुमार गुप्ता पटेल यादव मिश्रा जोशी चौधरी",
 }
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora г-н г-жа"
 #: Letters that may stand for each other: vowels and consonants of each script.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ"]
 HEX = "0123456789abcdef"
 
-_NAME = r"[^\W\d_a-zа-я][^\W\d_]+"
-_GIVEN = "|".join(sorted({n for names in GIVEN_NAMES.values() for n in names.split()}))
+
+
+def _any_of(names: Iterable[str]) -> str:
+    """A pattern for all words of ``names``, which looks at their first letters first."""
+    words = {w for n in names for w in n.split()}
+    return "|".join(f"{c}(?:{'|'.join(sorted(w[1:] for w in words if w[0] == c))})" for c in sorted({w[0] for w in words}))
+
+
+_MARKS = "".join(c for c in map(chr, range(0x300, 0x3100)) if unicodedata.category(c)[0] == "M")
+_LETTER = rf"(?:[^\W\d_]|[{_MARKS}])"
+_NAME = rf"[^\W\d_a-zа-яα-ω](?:['’-]?{_LETTER})+"
+_GIVEN, _UNCASED = _any_of(GIVEN_NAMES.values()), _any_of(UNCASED_NAMES.values())
+_FIRST = rf"(?:{_GIVEN})(?:-{_NAME})? (?:(?:{_GIVEN}|[^\W\d_a-zа-яα-ω]\.) )?"
 PATTERNS: dict[str, str] = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "key": r"\bAKIA[0-9A-Z]{16}\b|\b(?:gh[pousr]_|sk-)\w{20,}",
@@ -43,7 +89,8 @@ PATTERNS: dict[str, str] = {
              r"|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])",
     "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
     "national_id": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "person": rf"(?:\b(?:{'|'.join(TITLES.split())})\.? (?:(?:{_GIVEN}) )?{_NAME})|\b(?:{_GIVEN}) {_NAME}",
+    "person": rf"\b(?![a-zа-я\d])(?:(?:(?:{'|'.join(TITLES.split())})\.? (?:{_FIRST})?|{_FIRST}){_NAME}"
+              rf"|(?:{_UNCASED})(?: (?:{_UNCASED}))+(?!{_LETTER}))|\bг-(?:н|жа)\.? (?:{_FIRST})?{_NAME}",
 }
 #: Cheap tests that a text must pass before a kind's pattern is tried.
 HINTS: dict[str, Callable[[str], object]] = {
@@ -52,7 +99,7 @@ HINTS: dict[str, Callable[[str], object]] = {
     "secret": re.compile(r"(?i)passw|secret|token|api.?key").search,
     "ip": re.compile(r"\d\.\d").search,
     "iban": re.compile(r"[A-Z]{2}\d\d").search,
-    "person": re.compile(rf"\b(?:{'|'.join(TITLES.split())}|{_GIVEN})\b").search,
+    "person": lambda t: True,
 }
 COMPILED = {kind: re.compile(p) for kind, p in PATTERNS.items()}
 #: Kinds made of digit groups, which look alike where they follow each other.
@@ -88,16 +135,29 @@ def permute(values: list[int], sizes: list[int], key: bytes) -> list[int]:
     return values
 
 
+@cache
+def script_letters(c: str) -> str:
+    """The lower-case or uncased letters near ``c`` in Unicode that are of its script and kind."""
+    def kind(x: str) -> tuple[str, str]:
+        return unicodedata.category(x), unicodedata.name(x, "").split(" ")[0].split("-")[0]
+
+    near = map(chr, range(ord(c) & ~127, (ord(c) | 127) + 1))
+    return "".join(x for x in near if x.isalpha() and kind(x) == kind(c) and x.upper().lower() == x.lower() == x and len(x.upper()) == 1
+                   and not any(x in a for a in ALPHABETS))
+
+
 def permute_text(text: str, key: bytes, alphabets: list[str] = ALPHABETS) -> str:
-    """Permute the characters of ``text`` that an alphabet has; case and all others stay."""
+    """Permute the characters of ``text`` that an alphabet has, and letters of other scripts; case and all others stay."""
     places, values, letters = [], [], []
     for i, c in enumerate(text):
-        for alphabet in alphabets:
-            if (at := alphabet.find(c.lower())) >= 0 and len(c.lower()) == 1:
-                places.append(i)
-                values.append(at)
-                letters.append(alphabet)
-                break
+        low = c.lower()
+        if len(low) > 1:
+            continue
+        alphabet = next((a for a in alphabets if low in a), "") or (script_letters(low) if ord(low) > 127 else "")
+        if low in alphabet and alphabet:
+            places.append(i)
+            values.append(alphabet.index(low))
+            letters.append(alphabet)
     out = list(text)
     for i, v, alphabet in zip(places, permute(values, [len(a) for a in letters], key), letters):
         out[i] = alphabet[v].upper() if text[i].isupper() else alphabet[v]
@@ -123,13 +183,18 @@ def _person(text: str, key: bytes) -> str:
     return " ".join(word if word.rstrip(".") in TITLES.split() else name_surrogate(word, key) for word in text.split(" "))
 
 
+@cache
+def _name_after(key: bytes) -> dict[str, str]:
+    """For each listed name the next one of its row, in an order that depends on the key."""
+    after: dict[str, str] = {}
+    for group, names in (GIVEN_NAMES | UNCASED_NAMES).items():
+        order = sorted(set(names.split()) - after.keys(), key=lambda n: hmac.digest(key, f"{group} {n}".encode(), "sha256"))
+        after |= zip(order, [*order[1:], order[0]])
+    return after
+
+
 def name_surrogate(word: str, key: bytes) -> str:
-    for group, names in GIVEN_NAMES.items():
-        listed = names.split()
-        if word in listed:
-            order = sorted(listed, key=lambda n: hmac.digest(key, f"{group} {n}".encode(), "sha256"))
-            return order[(order.index(word) + 1) % len(order)]
-    return permute_text(word, key)
+    return _name_after(key).get(word) or permute_text(word, key)
 
 
 def _ip(text: str, key: bytes) -> str:
@@ -234,9 +299,9 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
             found += [number for a, b in _gaps(found, len(text)) for run in DIGIT_RUN.finditer(text, a, b) for number in _numbers(text, *run.span())]
         elif kind not in NUMBERS and HINTS[kind](text):
             found += [entity for a, b in _gaps(found, len(text)) for entity in _matches(kind, text, a, b)]
-    names = {w for a, b, kind in found if kind == "person" for w in text[a:b].split(" ")[1:] if w.rstrip(".") not in TITLES.split()}
+    names = {w for a, b, kind in found if kind == "person" for w in text[a:b].split(" ")[1:] if w[-1] != "." and w not in TITLES.split()}
     if names:  # the surname alone is the same person
-        surnames = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(names)))})\b")
+        surnames = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(names)))})(?!{_LETTER}|\w)")
         found += [(*m.span(), "person") for a, b in _gaps(found, len(text)) for m in surnames.finditer(text, a, b)]
     return sorted(found)
 
@@ -259,6 +324,9 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[dict]]:
                 surrogate = MAKERS[kind](surrogate, own)
                 if surrogate not in originals and surrogate not in chosen.values():
                     break
+                if surrogate == original:  # back at the start, or nothing in it can be permuted
+                    surrogate = permute_text("".join("x" if not c.isspace() else c for c in original), hmac.digest(own, original.encode(), "sha256"))
+                    break
             chosen[kind, original] = surrogate
         parts += [text[at:start], chosen[kind, original]]
         length += start - at

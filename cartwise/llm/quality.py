@@ -19,6 +19,8 @@ from cartwise.sources.sinks import write_table
 
 #: Bits of a position in a packed window; the rest holds the window's hash.
 POSITION_BITS = 26
+#: Words in which distinct ones are counted at a time, as their share falls with the length of a text.
+STRETCH_WORDS = 2000
 
 
 def _repeat_words(words: Column) -> Column:
@@ -58,6 +60,12 @@ def _repeat_words(words: Column) -> Column:
         F.exists(F.sequence(F.lit(1), F.size(w) - 1), lambda i: near(w, w[i], i - 1)), once(repeated(w), covered)).otherwise(0)))
 
 
+def _distinct_words(words: Column) -> Column:
+    """Distinct words of each stretch of a text, summed over all stretches."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(STRETCH_WORDS))
+    return F.aggregate(starts, F.lit(0).cast("long"), lambda total, i: total + F.size(F.array_distinct(F.slice(words, i, STRETCH_WORDS))))
+
+
 def quality_features(docs: DataFrame) -> DataFrame:
     """Surface features of each text of ``docs`` (``doc_id``, ``text``); a null text has no words."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -76,7 +84,7 @@ def quality_features(docs: DataFrame) -> DataFrame:
             count("[#*$%&|<>]").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             _repeat_words(F.col("words")).alias("n_repeat_words"),
-            F.size(F.array_distinct("words")).cast("long").alias("n_distinct_words"),
+            _distinct_words(F.col("words")).alias("n_distinct_words"),
             F.size("lines").cast("long").alias("n_lines"),
             count("[^\\p{L}\\p{M}\\p{N} \t-\r]").alias("n_marks"),
             count("\\p{Lu}").alias("n_capitals"),
@@ -103,7 +111,7 @@ def quality_rules() -> dict[str, Column]:
         "marks": bad(F.col("n_marks") * 9 >= chars),
         "capitals": bad(F.col("n_capitals") * 10 >= 3 * chars),
         "repeats": bad(F.col("n_repeat_words") * 10 > 4 * words),
-        "few_words": bad((F.col("n_distinct_words") * 5 <= words) & (words < 2000)),
+        "few_words": bad(F.col("n_distinct_words") * 5 <= words),
         "repeated_lines": bad(F.col("n_dup_lines") * 10 >= 3 * F.col("n_lines")),
         "word_length": bad((chars < 2 * words) | (chars > 14 * words)),
     }

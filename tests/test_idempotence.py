@@ -9,7 +9,7 @@ from cartwise.plans import carts, mining, warehouse
 from cartwise.sources.feed import parse_purchases
 from cartwise.sources.tables import read_purchase_csv, read_table
 from cartwise.streaming import feed_stream
-from conftest import assert_same_rows
+from support import assert_same_rows
 
 
 def _rows(df):

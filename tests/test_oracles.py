@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cartwise.plans import carts, customers, mining, reports, storefront, warehouse
-from conftest import assert_same_rows, duck
+from support import assert_same_rows, duck
 
 CASES = {
     # warehouse

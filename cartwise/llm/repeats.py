@@ -288,7 +288,7 @@ def without_repeats(docs: DataFrame, length: int = 400, crowd: int = CROWD) -> D
         spans = spans.unionByName(sort_runs(read_runs(docs, unclear.where(F.col("runs") < crowd), length), length, groups))
         if size[1] >= crowd:
             spans = spans.unionByName(count_windows(read_runs(docs, unclear.where(F.col("runs") >= crowd), length), length))
-    per_doc = spans.distinct().groupBy("row", "check").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    per_doc = spans.groupBy("row", "check").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return cut(docs.join(per_doc, ["row", "check"], "left"))
 
 

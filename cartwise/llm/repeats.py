@@ -27,13 +27,13 @@ from cartwise.session import run_dir
 from cartwise.sources.sinks import write_table
 
 #: Bytes of the q-grams that windows meet by, at most.
-GRAM = 32
+GRAM = 128
 #: Bytes of text whose windows are looked at together.
 SLICE_BYTES = 1 << 20
 #: Bytes of runs whose suffixes are sorted together, on average.
 GROUP_BYTES = 2_000_000
 #: Different runs of one q-gram from which on single windows are counted instead of sorting the runs in one task.
-CROWD = 5_000
+CROWD = 10_000
 
 PLACE_BITS = np.uint64(26)
 

@@ -40,7 +40,7 @@ def test_buckets_hold_equal_strings_in_order():
         assert bucket.tolist() == [first[s] for s in strings]
 
 
-@pytest.mark.parametrize("crowd", [5_000, 2])
+@pytest.mark.parametrize("crowd", [10_000, 2])
 def test_repeats_match_a_count_of_all_windows(spark, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "SLICE_BYTES", 700)  # long texts are looked at in pieces
     rng = random.Random(7)

@@ -25,6 +25,9 @@ ROLE, TEXT, END = "[INST]", "[/INST]", "</s>"
 CONTROL = re.compile(r"([<\[])(?=/?s>|/?INST\])")
 TURN = re.compile(r"\[INST\](.*?)\[/INST\](.*?)</s>", re.DOTALL)
 
+#: Tokens of results that a task holds before it hands them on.
+BATCH_TOKENS = 1_000_000
+
 INTERVALS = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
 TREE = pa.schema([
     ("shard", pa.int64()), ("row", pa.int64()), ("conv_id", pa.int64()), ("start", pa.int64()), ("tokens", pa.list_(pa.int32())),
@@ -68,10 +71,14 @@ def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, row, at = text_encoder(tokenizer), TaskContext.get().partitionId(), 0, 0
         path: list[tuple[tuple[str, str], int, int]] = []  # turn, start and length of the conversation before
+        out, handed_on = [], 0
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), TREE)], schema=TREE)
+
         for batch in batches:
-            out = []
-            for conv_id, said in zip(batch.column("conv_id").to_pylist(), batch.column("turns").to_pylist()):
-                said = [(t["role"], t["text"]) for t in said]
+            for conv_id, said in zip(batch.column("conv_id"), batch.column("turns")):
+                conv_id, said = conv_id.as_py(), [(t["role"], t["text"]) for t in said.as_py()]
                 shared = 0
                 while shared < min(len(path), len(said)) and path[shared][0] == said[shared]:
                     shared += 1
@@ -91,8 +98,11 @@ def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
                 out.append((shard, row, conv_id, start, np.concatenate([np.zeros(0, np.uint32), *tokens]).astype(np.int32),
                             np.arange(position, position + at - start, dtype=np.int32), attends, _joined(loss)))
                 row += 1
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), TREE)] if out else
-                                             [pa.array([], f.type) for f in TREE], schema=TREE)
+                if at - handed_on > BATCH_TOKENS:
+                    yield rows()
+                    out, handed_on = [], at
+        if out:
+            yield rows()
 
     said = turns.select("conv_id", F.struct(
         "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("said"))
@@ -114,12 +124,13 @@ def read_conversations(tree: DataFrame, tokenizer: str) -> DataFrame:
         def text(ids: np.ndarray) -> str:
             return encoder.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
+        out, size = [], 0
         for batch in batches:
-            out = []
-            for r in batch.to_pylist():
+            for r in zip(*batch.columns):
+                tokens = r[batch.schema.get_field_index("tokens")].values.to_numpy()
+                r = {name: x.as_py() for name, x in zip(batch.schema.names, r) if name != "tokens"}
                 if r["shard"] != shard:
                     shard, held = r["shard"], []
-                tokens = np.array(r["tokens"], dtype=np.int64)
                 mask = np.zeros(len(tokens), dtype=bool)
                 for x in r["loss"]:
                     mask[x["start"] - r["start"]:x["start"] - r["start"] + x["length"]] = True
@@ -130,14 +141,19 @@ def read_conversations(tree: DataFrame, tokenizer: str) -> DataFrame:
                         if a < b:
                             kept.append((a, ids[a - start:b - start], learned[a - start:b - start]))
                 held = [*kept, (r["start"], tokens, mask)] if len(tokens) else kept
-                ids = np.concatenate([np.zeros(0, np.int64), *(h[1] for h in held)])
+                ids = np.concatenate([np.zeros(0, np.int32), *(h[1] for h in held)])
                 learned = np.concatenate([np.zeros(0, bool), *(h[2] for h in held)])
                 whole = text(ids)
                 turns = [{"role": unescape(a), "text": unescape(b)} for a, b in TURN.findall(whole)]
                 out.append({"conv_id": r["conv_id"], "turns": turns, "loss_text": unescape(text(ids[learned])), "formatted_chars": len(whole)})
-            yield pa.RecordBatch.from_pylist(out, schema=schema)
-
-    return tree.repartition("shard").sortWithinPartitions("shard", "row").mapInArrow(
+                size += len(ids)
+                if size > BATCH_TOKENS:
+                    yield pa.RecordBatch.from_pylist(out, schema=schema)
+                    out, size = [], 0
+        yield pa.RecordBatch.from_pylist(out, schema=schema)
+
+    needed = tree.select("shard", "row", "conv_id", "start", "tokens", "attends", "loss")
+    return needed.repartition("shard").sortWithinPartitions("shard", "row").mapInArrow(
         run, "conv_id long, turns array<struct<role: string, text: string>>, loss_text string, formatted_chars long")
 
 

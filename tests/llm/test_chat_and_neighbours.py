@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from cartwise.llm import chat, neighbours
+from cartwise.llm.tokens import text_encoder
 
 
 def test_conversations_share_their_first_turns(spark, tokenizer):
@@ -34,6 +35,11 @@ def test_layout_emits_shared_tokens_once(spark, tokenizer):
         assert r.start == at and list(r.position_ids) == list(range(sum(x.length for x in r.attends), sum(x.length for x in r.attends) + len(r.tokens)))
         assert all(x.start + x.length <= r.start for x in r.attends)
         by_shard[r.shard] = at + len(r.tokens)
+    told = len(text_encoder(tokenizer).tokenizer.encode("[INST]user[/INST]Tell me a story.</s>", add_special_tokens=False).ids)
+    stories = {shard: {r.conv_id % 3 for r in tree if r.shard == shard} for shard in by_shard}
+    new = {shard: [len(r.tokens) for r in tree if r.shard == shard and r.tokens] for shard in by_shard}
+    for shard, lengths in new.items():  # the shared turn once, and each different answer once
+        assert len(lengths) == len(stories[shard]) and max(lengths) > told and sum(x > told for x in lengths) == 1
 
 
 def test_neighbours_match_brute_force(spark):

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwise.llm.components import connected_components
+from cartwise.llm.skew import join_counted
 from cartwise.session import run_dir
 from cartwise.sources.sinks import write_table
 
@@ -86,15 +87,6 @@ def set_ids(sets: list[np.ndarray]) -> list[int]:
                 for s in sets]
 
 
-def sketches(sets: list[np.ndarray]) -> list[bytes]:
-    """512 bits for each set: whether an even or odd number of its shingles fall on each.
-
-    Two sketches differ in no more bits than their sets differ in shingles.
-    """
-    bits = [np.bincount((s >> np.uint64(55)).astype(np.int64), minlength=512) & 1 for s in sets]
-    return [np.packbits(b.astype(bool)).tobytes() for b in bits]
-
-
 class Similarity:
     """A threshold in whole percent, and what it asks of two sets."""
 
@@ -109,6 +101,47 @@ class Similarity:
         return 100 * shared >= self.percent * (a + b - shared)
 
 
+def sketches(sets: list[np.ndarray]) -> list[bytes]:
+    """A bit or two for each shingle, 512 at least: whether an even or odd number of shingles fall on each.
+
+    Two sketches of one length differ in no more bits than their sets differ in shingles.
+    """
+    out = []
+    for s in sets:
+        power = max(9, (len(s) - 1).bit_length())
+        bits = np.bincount((s >> np.uint64(64 - power)).astype(np.int64), minlength=1 << power) & 1
+        out.append(np.packbits(bits.astype(bool)).tobytes())
+    return out
+
+
+def possible_partners(sketched: list[bytes], sizes: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """Which of some sets may link with another one of them, by their sketches.
+
+    A longer sketch is folded to the length of a shorter one, as neighbouring bits
+    count shingles that would share a bit there.
+    """
+    lengths, near = np.array([len(s) for s in sketched]), np.zeros(len(sketched), dtype=bool)
+    groups = {n: np.flatnonzero(lengths == n) for n in np.unique(lengths)}
+    bits = {n: np.unpackbits(np.frombuffer(b"".join(sketched[i] for i in rows), np.uint8).reshape(len(rows), -1), axis=1)
+            for n, rows in groups.items()}
+    for short, rows in groups.items():
+        own = bits[short].astype(np.float32)
+        for long, others in groups.items():
+            if long < short or 100 * sizes[rows].max() < similarity.percent * sizes[others].min():
+                continue
+            folded = (bits[long].reshape(len(others), 8 * short, -1).sum(axis=2) & 1).astype(np.float32)
+            ones = folded.sum(axis=1)
+            for i in range(0, len(rows), 1000):
+                part = rows[i:i + 1000]
+                differ = own[i:i + 1000].sum(axis=1)[:, None] + ones - 2 * own[i:i + 1000] @ folded.T
+                both = sizes[part][:, None] + sizes[others]
+                most = np.minimum((both - differ) // 2, np.minimum(sizes[part][:, None], sizes[others]))
+                possible = (100 * most >= similarity.percent * (both - most)) & (part[:, None] != others)
+                near[part] |= possible.any(axis=1)
+                near[others] |= possible.any(axis=0)
+    return near
+
+
 def light_boundary(list_length: float, similarity: Similarity) -> int:
     """The largest set size for which pairs of keys cost less than scanning lists of this mean length."""
     size = 0
@@ -121,7 +154,7 @@ def light_boundary(list_length: float, similarity: Similarity) -> int:
 
 
 def describe_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Per document its set's id, size and sketch; and, with a null ``doc_id``, how many sets of a task share a shingle."""
+    """Per document its set's id, size and sketch; and, without a sketch, how many sets of a task share a shingle."""
     schema = pa.schema([("doc_id", pa.int64()), ("id", pa.int64()), ("size", pa.int64()), ("sketch", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,15 +246,7 @@ def with_partner(blocks: DataFrame, similarity: Similarity) -> DataFrame:
     schema = pa.schema([("first", pa.int64()), ("one", pa.int32()), ("other", pa.int32()), ("doc_id", pa.int64())])
 
     def run(table: pa.Table) -> pa.Table:
-        raw = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(table.num_rows, -1)
-        bits, sizes = np.unpackbits(raw, axis=1).astype(np.float32), table.column("size").to_numpy()
-        ones, near = bits.sum(axis=1), np.zeros(len(bits), dtype=bool)
-        for i in range(0, len(bits), 1000):
-            differ = ones[i:i + 1000, None] + ones - 2 * bits[i:i + 1000] @ bits.T
-            both = sizes[i:i + 1000, None] + sizes
-            most = np.minimum((both - differ) // 2, np.minimum(sizes[i:i + 1000, None], sizes))
-            possible = 100 * most >= similarity.percent * (both - most)
-            near[i:i + 1000] = possible.sum(axis=1) > 1  # each is possible with itself
+        near = possible_partners(table.column("sketch").to_pylist(), table.column("size").to_numpy(), similarity)
         return table.select(schema.names).filter(pa.array(near))
 
     return blocks.groupBy("first", "one", "other").applyInArrow(run, "first long, one int, other int, doc_id long")
@@ -276,28 +301,32 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     ``component_id`` is the smallest ``doc_id`` that links lead to, the document's own
     if there is none.  Equal sets always link, unless they are empty: null texts and
     texts without words stand alone.  Repeated rows give repeated rows; other columns
-    are ignored; an empty table gives no rows.  Components are exact.
+    are ignored; an empty table gives no rows.  Components are exact.  A document without
+    an id links with nothing, and its ``component_id`` is null.
     """
     spark, similarity = docs.sparkSession, Similarity(percent)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     described = write_table(describe_sets(docs, width), run_dir(spark, "shingle-sets"))
-    members = described.where("doc_id is not null")
-    frequent = described.where("doc_id is null").groupBy("id").agg(F.sum("size").alias("sets"))
+    members = described.where("sketch is not null")
+    frequent = described.where("sketch is null").groupBy("id").agg(F.sum("size").alias("sets"))
     often = frequent.orderBy(F.desc("sets"), "id").limit(FREQUENT).toPandas()
     order = spark.sparkContext.broadcast(RareFirst(often["id"].to_numpy(np.int64).view(np.uint64), often["sets"].to_numpy(np.int64)))
     total = members.agg(F.sum("size")).first()[0] or 1
     boundary = light_boundary(float((often["sets"].to_numpy(np.float64) ** 2).sum()) / total, similarity)
 
-    classes = members.where("size > 0").groupBy("id").agg(
-        F.min("doc_id").alias("doc_id"), F.min("sketch").alias("sketch"))
-    together = write_table(list_members(first_keys(docs, width, similarity, order, boundary)), run_dir(spark, "shared-lists"))
+    classes = write_table(members.where("size > 0 and doc_id is not null").groupBy("id").agg(
+        F.min("doc_id").alias("doc_id"), F.min("sketch").alias("sketch"), F.count("*").alias("copies")), run_dir(spark, "different-sets"))
+    together = write_table(list_members(first_keys(docs.where("doc_id is not null"), width, similarity, order, boundary)), run_dir(spark, "shared-lists"))
     near = write_table(with_partner(in_blocks(together).join(classes, "id"), similarity), run_dir(spark, "near-sets"))
     found = connected_components(find_links(near.join(docs, "doc_id"), width, similarity))
-    classes = classes.drop("sketch").withColumnRenamed("doc_id", "first").join(found.withColumnRenamed("node", "first"), "first", "left") \
-        .select("id", F.coalesce("component", "first").alias("first"))
-    return members.join(classes, "id", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"),
-        F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("doc_id")).alias("component_id"))
+    # Most documents are alone: only copies and linked sets get a component other than their own id.
+    linked = classes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").where("copies > 1 or component is not null") \
+        .select("id", "copies", F.coalesce("component", "doc_id").alias("component"))
+    own = members.select("doc_id", "id", F.col("size").alias("n_shingles"))
+    alone = F.expr("n_shingles = 0 or doc_id is null")
+    grouped = join_counted(own.where(~alone), linked, ["id"], "copies", members.count(), "left")
+    return grouped.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).unionByName(
+        own.where(alone).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

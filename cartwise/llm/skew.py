@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 COMMON_KEYS = 10_000
 
 
-def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], count: str, total: int) -> DataFrame:
-    """Inner join of ``rows`` with ``table``, in which each key is unique and ``count`` tells how many rows hold it.
+def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], count: str, total: int, how: str = "inner") -> DataFrame:
+    """Join ``rows`` (``inner`` or ``left``) with ``table``, in which each key is unique and ``count`` tells how many rows hold it.
 
     At most ``COMMON_KEYS`` of the keys can be held by more than their share of the
     ``total`` rows.  These reach the rows where they are, so that no task
     gathers the rows of one key; the other rows are shuffled.  Null keys join nothing.
+    Of the keys that ``table`` lacks, none may be common.
     """
     least = max(1_000, total // COMMON_KEYS + 1)
     common = F.broadcast(table.where(F.col(count) >= least))
-    others = rows.join(common.select(*keys), keys, "left_anti").join(table.where(F.col(count) < least), keys)
+    others = rows.join(common.select(*keys), keys, "left_anti").join(table.where(F.col(count) < least), keys, how)
     return rows.join(common, keys).unionByName(others)

@@ -8,7 +8,6 @@ are clipped lines instead of exponentials, which makes a pass over a byte cheap.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,10 +22,8 @@ HIDDEN = 8
 WINDOW_BYTES = 96
 #: Windows read side by side.
 ROWS = 4096
-#: At most about so many labelled documents of each language, and bytes of each, are used in training.
+#: About so many labelled documents of each language are used in training, at most.
 SAMPLE_DOCUMENTS = 1500
-SAMPLE_CHARS = 400
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -143,9 +140,14 @@ def train(texts: list[str], labels: list[str], steps: int = 250, rows: int = 256
     return model
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter of any script; signs such as a raised two are none."""
+    return any(map(str.isalpha, text))
+
+
 def identify(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], list[float]]:
     """Language and its mean probability for each text; ``und`` with 0 if it has no letter."""
-    raw = [t.encode() if t is not None and LETTER.search(t) else b"" for t in texts]
+    raw = [t.encode() if t is not None and has_letter(t) else b"" for t in texts]
     sums = np.zeros((len(model.languages), len(texts)))
     windows, owner = _windows(raw)
     for start in range(0, len(windows), ROWS):
@@ -163,8 +165,8 @@ def identify(model: LanguageModel, texts: list[str | None]) -> tuple[list[str],
 def train_language_model(labelled: DataFrame) -> LanguageModel | None:
     """Train on a sample of ``labelled`` (``doc_id``, ``text``, ``lang``); None if no row has a label and a letter.
 
-    The sample holds about 1500 documents of each language, picked by a hash of
-    their id, with up to 400 characters from a place that the hash chooses.
+    The sample holds about 1500 documents of each language, picked by a hash of their
+    id, with their whole texts.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}"))
     counts = {r.lang: r["count"] for r in labelled.where("lang is not null").groupBy("lang").count().collect()}
@@ -172,10 +174,8 @@ def train_language_model(labelled: DataFrame) -> LanguageModel | None:
         return None
     spread = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003))
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, SAMPLE_DOCUMENTS / n))))
-    start = F.pmod(spread, F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))) + 1
-    sample = usable.where(spread < share[F.col("lang")] * 1_000_003).select(
-        "doc_id", F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"), "lang").collect()
-    sample = sorted((r for r in sample if LETTER.search(r.text)), key=lambda r: (r.doc_id, r.lang, r.text))
+    sample = usable.where(spread < share[F.col("lang")] * 1_000_003).select("doc_id", "text", "lang").collect()
+    sample = sorted((r for r in sample if has_letter(r.text)), key=lambda r: (r.doc_id is None, r.doc_id, r.lang, r.text))
     return train([r.text for r in sample], [r.lang for r in sample]) if sample else None
 
 

@@ -8,6 +8,7 @@ text, and a document is kept by the posterior probability that it is good.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import exp, log
 
@@ -66,8 +67,11 @@ def _distinct_words(words: Column) -> Column:
     return F.aggregate(starts, F.lit(0).cast("long"), lambda total, i: total + F.size(F.array_distinct(F.slice(words, i, STRETCH_WORDS))))
 
 
-def quality_features(docs: DataFrame) -> DataFrame:
-    """Surface features of each text of ``docs`` (``doc_id``, ``text``); a null text has no words."""
+def quality_features(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Surface features of each text of ``docs`` (``doc_id``, ``text``); a null text has no words.
+
+    Columns named in ``carried`` are returned as well.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     words = F.array_remove(F.split(text, "[ \t-\r]+"), "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike("[^ \t-\r]"))
@@ -76,7 +80,7 @@ def quality_features(docs: DataFrame) -> DataFrame:
         return F.regexp_count("text", F.lit(pattern)).cast("long")
 
     return (
-        docs.select(F.col("doc_id").cast("long"), text.alias("text"), words.alias("words"), lines.alias("lines"))
+        docs.select(F.col("doc_id").cast("long"), text.alias("text"), words.alias("words"), lines.alias("lines"), *carried)
         .select(
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
@@ -88,6 +92,7 @@ def quality_features(docs: DataFrame) -> DataFrame:
             F.size("lines").cast("long").alias("n_lines"),
             count("[^\\p{L}\\p{M}\\p{N} \t-\r]").alias("n_marks"),
             count("\\p{Lu}").alias("n_capitals"),
+            *carried,
         )
     )
 
@@ -164,15 +169,16 @@ def fit_votes(patterns: list[tuple[dict[str, int], int]], names: list[str], roun
     return model
 
 
-def quality_verdicts(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+def quality_verdicts(docs: DataFrame, threshold: float = 0.5, carried: Sequence[str] = ()) -> DataFrame:
     """Features, votes, posterior and verdict of each row of ``docs`` (``doc_id``, ``text``).
 
     ``base_failed`` marks texts under 50 words or with over half their words in
     repeated windows; they are never kept.  Null and empty texts fail.  Repeated
-    rows are judged each; other columns are ignored; an empty table gives no rows.
+    rows are judged each; columns named in ``carried`` are returned, others are ignored;
+    an empty table gives no rows.
     """
     rules = quality_rules()
-    features = quality_features(docs)
+    features = quality_features(docs, carried)
     votes = write_table(features.select("*", *(v.alias(n) for n, v in rules.items())), run_dir(docs.sparkSession, "quality-votes"))
     # At most 3 to the number of rules rows, whatever the number of documents.
     patterns = votes.groupBy(*rules).agg(F.count("*").alias("documents")).collect()

@@ -23,33 +23,54 @@ from cartwise.sources.sinks import write_table
 LEAST_LANGUAGE_SCORE = 0.4
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``lang``, with the whole row in ``document``, so that no column of its own can clash."""
+    return docs.select("doc_id", "text", "lang", F.struct("*").alias("document"))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that the quality rules hold for good text."""
-    kept = quality_verdicts(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the documents that the quality rules hold for good text.
+
+    Each row is judged by itself, repeated ones too; null and empty texts go.
+    """
+    return quality_verdicts(_packed(docs), carried=["document"]).where("kept").select("document.*")
 
 
 def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents in a known language, and set ``lang`` to the language found."""
-    found = identify_languages(docs, train_language_model(docs))
+    """Keep the documents in a known language, and set ``lang`` to the language found.
+
+    Rows without a ``lang`` are judged like others, by their text; null texts and those without a letter go.
+    """
+    found = identify_languages(_packed(docs).drop("doc_id", "lang"), train_language_model(docs))
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)) \
-        .withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+        .select(F.col("document").withField("lang", F.col("lang_pred")).alias("document")).select("document.*")
 
 
 def ngram_jaccard_join(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    first = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of rows with the same id one stays.  Rows without an id can't stand for a group: each
+    different text of theirs stays.  Null and empty texts are no duplicates.
+    """
+    later = similar_documents(docs).where("doc_id > component_id").select("doc_id").distinct()
+    without_id = F.when(F.col("doc_id").isNull(), F.coalesce("text", F.lit("")))
+    return _packed(docs).withColumn("text", without_id).join(later, "doc_id", "left_anti") \
+        .dropDuplicates(["doc_id", "text"]).select("document.*")
 
 
 def pii(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data and secrets by surrogates; ``n_chars`` follows the new text."""
-    clean = with_surrogates(docs, key=spark.conf.get("spark.cartwise.surrogateKey", "change this key"))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Replace personal data and secrets by surrogates; ``n_chars`` follows the new text.
+
+    All rows stay, and null texts stay null.
+    """
+    clean = with_surrogates(_packed(docs).drop("doc_id", "lang"), key=spark.conf.get("spark.cartwise.surrogateKey", "change this key"))
+    document = F.col("document").withField("text", F.col("text")).withField(
+        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select(document.alias("document")).select("document.*")
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of all documents, packed into sequences of 2048 tokens."""
+    """Token ids of all documents, packed into sequences of 2048 tokens; null texts count as empty."""
     return pack_documents(docs, default_tokenizer())
 
 

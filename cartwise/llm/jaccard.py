@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwise.llm.components import connected_components
-from cartwise.llm.skew import join_counted
+from cartwise.llm.skew import join_counted, sent_if_few
 from cartwise.session import run_dir
 from cartwise.sources.sinks import write_table
 
@@ -36,6 +36,8 @@ FREQUENT = 1 << 18
 SHARED_IN_TASK = 4
 #: Shingles in a block of sets that are compared with another block.
 BLOCK_SHINGLES = 2_000_000
+#: Pairs of sketches compared at a time.
+COMPARED = 2_000_000
 #: Documents whose words are hashed at a time, by bytes of text.
 SLICE_BYTES = 4_000_000
 
@@ -125,16 +127,15 @@ def possible_partners(sketched: list[bytes], sizes: np.ndarray, similarity: Simi
     bits = {n: np.unpackbits(np.frombuffer(b"".join(sketched[i] for i in rows), np.uint8).reshape(len(rows), -1), axis=1)
             for n, rows in groups.items()}
     for short, rows in groups.items():
-        own = bits[short].astype(np.float32)
         for long, others in groups.items():
             if long < short or 100 * sizes[rows].max() < similarity.percent * sizes[others].min():
                 continue
-            folded = (bits[long].reshape(len(others), 8 * short, -1).sum(axis=2) & 1).astype(np.float32)
-            ones = folded.sum(axis=1)
-            for i in range(0, len(rows), 1000):
-                part = rows[i:i + 1000]
-                differ = own[i:i + 1000].sum(axis=1)[:, None] + ones - 2 * own[i:i + 1000] @ folded.T
-                both = sizes[part][:, None] + sizes[others]
+            folded = np.bitwise_xor.reduce(bits[long].reshape(len(others), 8 * short, -1), axis=2).astype(np.float32)
+            ones, step = folded.sum(axis=1), max(1, COMPARED // len(others))
+            for i in range(0, len(rows), step):
+                part, own = rows[i:i + step], bits[short][i:i + step].astype(np.float32)
+                differ = (own.sum(axis=1)[:, None] + ones - 2 * own @ folded.T).astype(np.int32)
+                both = (sizes[part][:, None] + sizes[others]).astype(np.int32)
                 most = np.minimum((both - differ) // 2, np.minimum(sizes[part][:, None], sizes[others]))
                 possible = (100 * most >= similarity.percent * (both - most)) & (part[:, None] != others)
                 near[part] |= possible.any(axis=1)
@@ -318,7 +319,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         F.min("doc_id").alias("doc_id"), F.min("sketch").alias("sketch"), F.count("*").alias("copies")), run_dir(spark, "different-sets"))
     together = write_table(list_members(first_keys(docs.where("doc_id is not null"), width, similarity, order, boundary)), run_dir(spark, "shared-lists"))
     near = write_table(with_partner(in_blocks(together).join(classes, "id"), similarity), run_dir(spark, "near-sets"))
-    found = connected_components(find_links(near.join(docs, "doc_id"), width, similarity))
+    texts = docs.join(sent_if_few(near.select("doc_id").distinct(), "near-ids"), "doc_id", "left_semi")
+    found = connected_components(find_links(near.join(texts, "doc_id"), width, similarity))
     # Most documents are alone: only copies and linked sets get a component other than their own id.
     linked = classes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").where("copies > 1 or component is not null") \
         .select("id", "copies", F.coalesce("component", "doc_id").alias("component"))

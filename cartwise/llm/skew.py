@@ -1,10 +1,15 @@
-"""Joins on keys that a large share of all rows may hold."""
+"""Joins that leave large rows where they are, and joins on keys that a large share of all rows may hold."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.session import run_dir
+from cartwise.sources.sinks import write_table
+
+#: Ids that are sent to every task, at most, to pick rows without a shuffle.
+FEW_IDS = 2_000_000
 #: Keys that are sent to every task, at most; all others are held by few rows each.
 COMMON_KEYS = 10_000
 
@@ -21,3 +26,9 @@ def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], count: str,
     common = F.broadcast(table.where(F.col(count) >= least))
     others = rows.join(common.select(*keys), keys, "left_anti").join(table.where(F.col(count) < least), keys, how)
     return rows.join(common, keys).unionByName(others)
+
+
+def sent_if_few(ids: DataFrame, name: str) -> DataFrame:
+    """A written table of numbers, marked to be sent to every task if it is small enough; else rows are shuffled to it."""
+    ids = write_table(ids, run_dir(ids.sparkSession, name))
+    return F.broadcast(ids) if ids.count() <= FEW_IDS else ids

@@ -14,6 +14,7 @@ from cartwise.llm.jaccard import similar_documents
 from cartwise.llm.language import UNDETERMINED, identify_languages, train_language_model
 from cartwise.llm.packing import pack_documents
 from cartwise.llm.quality import quality_verdicts
+from cartwise.llm.skew import sent_if_few
 from cartwise.llm.surrogates import with_surrogates
 from cartwise.llm.tokens import default_tokenizer
 from cartwise.session import run_dir
@@ -49,13 +50,16 @@ def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def ngram_jaccard_join(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Of rows with the same id one stays.  Rows without an id can't stand for a group: each
+    Of rows with the same id and text one stays.  Rows without an id can't stand for a group: each
     different text of theirs stays.  Null and empty texts are no duplicates.
     """
     later = similar_documents(docs).where("doc_id > component_id").select("doc_id").distinct()
-    without_id = F.when(F.col("doc_id").isNull(), F.coalesce("text", F.lit("")))
-    return _packed(docs).withColumn("text", without_id).join(later, "doc_id", "left_anti") \
-        .dropDuplicates(["doc_id", "text"]).select("document.*")
+    rest = docs.join(sent_if_few(later, "later-copies"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = sent_if_few(repeated, "repeated-ids")
+    again = rest.join(repeated, "doc_id", "left_semi").unionByName(rest.where("doc_id is null"))
+    return rest.where("doc_id is not null").join(repeated, "doc_id", "left_anti").unionByName(
+        again.dropDuplicates(["doc_id", "text"])).select(*docs.columns)
 
 
 def pii(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

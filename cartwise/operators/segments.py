@@ -34,24 +34,28 @@ def customer_features(facts: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def standardize(features: DataFrame, cols: tuple[str, ...] = FEATURES, prefix: str = "z_") -> DataFrame:
-    """Z-scores with the population deviation over rows without a null feature; 0 for a constant column.
+def feature_scales(features: DataFrame, cols: tuple[str, ...] = FEATURES) -> DataFrame:
+    """One row with the mean (``m_``) and population deviation (``s_``) of each feature, over rows without a null feature.
 
-    The means and deviations form one aggregate row that is attached to every
-    point (a one-row broadcast), so no shuffle of the points is needed.  A column
-    is constant when its minimum equals its maximum, which is exact, whereas a
+    A column is constant when its minimum equals its maximum, which is exact, whereas a
     merged floating-point deviation of equal values need not be exactly 0.
     """
+    return features.dropna(subset=list(cols)).agg(*[x for c in cols for x in (
+        F.avg(F.col(c).cast("double")).alias(f"m_{c}"),
+        F.when(F.min(c) == F.max(c), F.lit(0.0)).otherwise(F.stddev_pop(F.col(c).cast("double"))).alias(f"s_{c}"))])
+
+
+def standardize(features: DataFrame, cols: tuple[str, ...] = FEATURES, prefix: str = "z_", scales: DataFrame | None = None) -> DataFrame:
+    """Z-scores of rows without a null feature; 0 for a column without deviation.
+
+    Means and deviations are those of ``features`` unless ``scales`` brings saved ones.  They
+    are one row that is attached to every point (a one-row broadcast), so no shuffle of the points is needed.
+    """
     rows = features.dropna(subset=list(cols))
-    stats = rows.agg(*[x for c in cols for x in (
-        F.avg(F.col(c).cast("double")).alias(f"_m_{c}"), F.stddev_pop(F.col(c).cast("double")).alias(f"_s_{c}"),
-        (F.min(c) == F.max(c)).alias(f"_c_{c}"))])
-    z = [
-        F.when(F.col(f"_c_{c}"), F.lit(0.0)).otherwise(
-            (F.col(c).cast("double") - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).alias(f"{prefix}{c}")
-        for c in cols
-    ]
-    return rows.crossJoin(F.broadcast(stats)).select("customer_id", *z)
+    z = [F.when(F.col(f"s_{c}") == 0, F.lit(0.0)).otherwise(
+        (F.col(c).cast("double") - F.col(f"m_{c}")) / F.col(f"s_{c}")).alias(f"{prefix}{c}") for c in cols]
+    scales = feature_scales(features, cols) if scales is None else scales
+    return rows.crossJoin(F.broadcast(scales)).select("customer_id", *z)
 
 
 def rfm_metrics(facts: DataFrame, products: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:

@@ -56,33 +56,63 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, n_init: int = 10) -> DataFr
     return elbow_sweep(_points(spark, data_dir), n_init=n_init)
 
 
-def _segmentation(spark: SparkSession, data_dir: str, k: int | None, n_init: int):
-    points = _points(spark, data_dir)
-    if k is None:
-        models, k = fit_sweep(points, n_init=n_init)
-        model = models.get(k) or clustering.fit_kmeans(points, k, n_init=n_init)
-    else:
-        model = clustering.fit_kmeans(points, k, n_init=n_init)
+def _fit_clusters(points: DataFrame, k: int | None, n_init: int):
+    """The best model with ``k`` clusters, or as many as the elbow of a sweep suggests."""
+    if k is not None:
+        return clustering.fit_kmeans(points, k, n_init=n_init), k
+    models, k = fit_sweep(points, n_init=n_init)
+    return models.get(k) or clustering.fit_kmeans(points, k, n_init=n_init), k
+
+
+def _segmentation(features: DataFrame, k: int | None, n_init: int):
+    points = checkpointed(segments.standardize(features))
+    model, k = _fit_clusters(points, k, n_init)
     assigned = clustering.assign(model, points)
-    profiles = clustering.cluster_profiles(assigned, customer_features(spark, data_dir), k)
-    return k, assigned, profiles
+    return model, k, assigned, clustering.cluster_profiles(assigned, features, k)
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str, k: int | None = None, n_init: int = 10) -> DataFrame:
     """Per K-Means cluster: size, mean spend, frequency and unique products, named by spend."""
-    return _segmentation(spark, data_dir, k, n_init)[2]
+    return _segmentation(customer_features(spark, data_dir), k, n_init)[3]
 
 
 def customer_segmentation_run(spark: SparkSession, data_dir: str, k: int | None = None, n_init: int = 10,
                               out_dir: str | None = None) -> DataFrame:
     """Cluster customers (k by the elbow unless given), name segments by spend, write assignments."""
-    k, assigned, profiles = _segmentation(spark, data_dir, k, n_init)
+    _, k, assigned, profiles = _segmentation(customer_features(spark, data_dir), k, n_init)
     names = profiles.select("cluster", "segment")
     out = assigned.join(F.broadcast(names), "cluster").select(
         "customer_id", "cluster", "segment", *clustering.Z_COLUMNS).withColumn("k", F.lit(k))
     return write_table(out, os.path.join(out_dir or run_dir(spark, "segments"), "customer_segments"))
 
 
+def save_segment_model(spark: SparkSession, data_dir: str, model_dir: str, release: str = "2024-07-01",
+                       k: int | None = None, n_init: int = 10) -> None:
+    """Fit clusters on the facts loaded before the ``release`` date; save their centres and names, and the features' scales."""
+    facts = read_table(spark, data_dir, "fact_transactions").filter(F.col("load_date") < F.lit(str(release)).cast("timestamp_ntz"))
+    features = checkpointed(segments.customer_features(facts, read_table(spark, data_dir, "products")))
+    model, _, _, profiles = _segmentation(features, k, n_init)
+    centres = spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(model.clusterCenters())], "cluster int, centre array<double>")
+    write_table(profiles.select("cluster", "segment").join(F.broadcast(centres), "cluster"), os.path.join(model_dir, "clusters"))
+    write_table(segments.feature_scales(features), os.path.join(model_dir, "scales"))
+
+
+def segment_assignment_run(spark: SparkSession, data_dir: str, model_dir: str | None = None, release: str = "2024-07-01",
+                           out_dir: str | None = None) -> DataFrame:
+    """Assign every customer to the segments of the model saved in ``model_dir``, and write the assignments.
+
+    Nothing is fitted anew, so segments stay comparable between runs.  Without a saved
+    model, one is fitted on the facts loaded before ``release`` and saved first.
+    """
+    if model_dir is None:
+        model_dir = run_dir(spark, "segment-model")
+        save_segment_model(spark, data_dir, model_dir, release)
+    clusters, scales = (spark.read.parquet(os.path.join(model_dir, name)) for name in ("clusters", "scales"))
+    points = segments.standardize(customer_features(spark, data_dir), scales=scales)
+    return write_table(clustering.nearest_cluster(points, clusters),
+                       os.path.join(out_dir or run_dir(spark, "segment-assignments"), "customer_segments"))
+
+
 def segment_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized customers labeled by the segment of their latest profile."""
     prof = latest_profiles(read_table(spark, data_dir, "customer_profiles")).filter(

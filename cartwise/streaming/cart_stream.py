@@ -1,31 +1,36 @@
 """Live cart state and recommendations from the add/remove event stream.
 
-Every event is stored once, by the batch that brought it, in a bucket of its cart.
-Each micro-batch then recomputes the carts it touches from all their stored events,
-with the same job that computes carts from the whole log.  So a late event counts at
-its client time however late it is, and a copy of an event changes nothing.
-
-Each micro-batch writes into the partition of its batch id with an overwrite, so a
-batch that runs again after a restart replaces its own output.  The current view of a
-cart is its rows in the latest batch that touched it.
+Spark keeps each cart's events and current lines in its state store.  A micro-batch
+reads and changes only the carts that its events touch, so its work doesn't grow with
+the log.  The events stay in the state because a late one counts at its client time,
+however late it is, and a copy of an event changes nothing.
+
+The state store and the file source share one checkpoint, so a stopped stream goes on
+where it was.  Current lines are read from the state itself.  A batch of
+recommendations is written with an overwrite of its own partition, so a batch that
+runs again after a restart replaces its output.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cartwise import schemas
-from cartwise.operators import carts
 from cartwise.operators import recommend as rec
 from cartwise.sources.sinks import overwrite_partitions, read_if_exists
 
-#: Folders over which the events of all carts are spread; a batch reads only those of its carts.
-EVENT_BUCKETS = 64
+#: Keeps state on the executors' disks, with only the carts in use in memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LINES_SCHEMA = "cart_id long, product_id long, quantity long"
+STATE_SCHEMA = "events binary, product_ids array<long>, quantities array<long>"
+EVENT = np.dtype([("product_id", "i8"), ("at", "i8"), ("event_id", "i8"), ("step", "i8")])
 
 
 def event_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -38,38 +43,72 @@ def event_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     )
 
 
-def _touched_lines(batch: DataFrame, batch_id: int, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Store the events of a batch; return the carts it touches and their current lines."""
-    spark, path = batch.sparkSession, os.path.join(out_dir, "events")
-    bucket = F.pmod(F.xxhash64("cart_id"), F.lit(EVENT_BUCKETS)).cast("int")
-    batch = batch.withColumn("batch_id", F.lit(batch_id)).withColumn("bucket", bucket)
-    overwrite_partitions(batch, path, ["batch_id", "bucket"])
-    stored = spark.read.schema(batch.schema).parquet(path).filter(F.col("batch_id") <= batch_id)
-    own = stored.filter(F.col("batch_id") == batch_id)
-    touched = own.select("cart_id").distinct()
-    buckets = [r.bucket for r in own.select("bucket").distinct().collect()]  # at most EVENT_BUCKETS
-    events = stored.filter(F.col("bucket").isin(buckets)).join(touched, "cart_id", "left_semi")
-    return touched.withColumn("batch_id", F.lit(batch_id)), carts.cart_state(events.select(*schemas.CART_EVENTS.names))
+def line_quantities(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each product of a cart and its quantity after all events in the order of their times; none falls below 0.
 
-
-def _write_state(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    touched, lines = _touched_lines(batch, batch_id, out_dir)
-    overwrite_partitions(lines.withColumn("batch_id", F.lit(batch_id)), os.path.join(out_dir, "cart_lines"), ["batch_id"])
-    overwrite_partitions(touched, os.path.join(out_dir, "touched"), ["batch_id"])
-
-
-def _run(events: DataFrame, out_dir: str, write: Callable[[DataFrame, int], None]) -> None:
+    The quantity is the sum of all steps less the lowest sum on the way, if that is below 0.
+    """
+    events = events[np.lexsort((events["event_id"], events["at"], events["product_id"]))]
+    products, first = np.unique(events["product_id"], return_index=True)
+    sums = np.cumsum(events["step"])
+    before = np.append(0, sums)[first]
+    last = np.append(first[1:], len(events)) - 1
+    return products, sums[last] - np.minimum(before, np.minimum.reduceat(sums, first))
+
+
+def _add_events(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a cart's new events to its state; return all its lines, those with quantity 0 too."""
+    parts = [np.frombuffer(state.get[0], EVENT)] if state.exists else []
+    for frame in frames:
+        new = np.empty(len(frame), EVENT)
+        for name in EVENT.names:
+            new[name] = frame[name]
+        parts.append(new)
+    events = np.concatenate(parts)
+    events = events[np.unique(events["event_id"], return_index=True)[1]]
+    products, quantities = line_quantities(events)
+    state.update((events.tobytes(), products.tolist(), quantities.tolist()))
+    yield pd.DataFrame({"cart_id": key[0], "product_id": products, "quantity": quantities})
+
+
+def changed_carts(events: DataFrame) -> DataFrame:
+    """All lines of each cart that a micro-batch of ``events`` touches."""
+    action = F.lower(F.trim("action"))
+    steps = events.select(
+        "cart_id", "product_id", F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', ts)").alias("at"), "event_id",
+        F.when(action == "add", 1).when(action == "remove", -1).alias("step"))
+    return steps.where("product_id is not null and step is not null").groupBy("cart_id").applyInPandasWithState(
+        _add_events, LINES_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+
+
+def _run(lines: DataFrame, out_dir: str, write=None) -> None:
     """Process all landed files, going on from the checkpoint in ``out_dir``."""
-    events.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(out_dir, "_checkpoint")) \
-        .trigger(availableNow=True).start().awaitTermination()
+    writer = lines.writeStream.outputMode("update").option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+    writer = writer.foreachBatch(write) if write else writer.format("noop")
+    conf, setting = lines.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(setting)
+    conf.set(setting, STATE_STORE)
+    try:  # the query keeps the settings that it starts with
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        conf.set(setting, before)
+    query.awaitTermination()
 
 
 def run_cart_state_stream(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Apply every landed event file (resuming from the checkpoint) and return the current cart lines."""
-    _run(event_stream(spark, landing_dir, max_files_per_trigger), out_dir, lambda df, bid: _write_state(df, bid, out_dir))
+    _run(changed_carts(event_stream(spark, landing_dir, max_files_per_trigger)), out_dir)
     return current_cart_lines(spark, out_dir)
 
 
+def current_cart_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current lines with a positive quantity, from the state that the last micro-batch left."""
+    carts = spark.read.format("statestore").load(os.path.join(out_dir, "_checkpoint"))
+    lines = carts.select(F.col("key.cart_id").alias("cart_id"), F.explode(F.arrays_zip(
+        F.col("value.groupState.product_ids").alias("product_id"), F.col("value.groupState.quantities").alias("quantity"))).alias("line"))
+    return lines.select("cart_id", "line.product_id", "line.quantity").where("quantity > 0")
+
+
 def _current(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
     """Each cart's rows of a table from the latest batch that touched it."""
     touched, rows = (read_if_exists(spark, os.path.join(out_dir, n)) for n in ("touched", name))
@@ -79,21 +118,17 @@ def _current(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataF
     return rows.join(last, ["cart_id", "batch_id"]).select(*spark.createDataFrame([], schema).columns)
 
 
-def current_cart_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current lines with a positive quantity."""
-    return _current(spark, out_dir, "cart_lines", LINES_SCHEMA)
-
-
 def _write_recommendations(batch: DataFrame, batch_id: int, out_dir: str, products: DataFrame,
                            rules: DataFrame, top_n: int) -> None:
-    touched, lines = _touched_lines(batch, batch_id, out_dir)
-    items = lines.join(products.select("product_id", F.col("name").alias("item")),
-                                                     "product_id")
+    lines = batch.persist()
+    touched = lines.select("cart_id").distinct().withColumn("batch_id", F.lit(batch_id))
+    items = lines.where("quantity > 0").join(products.select("product_id", F.col("name").alias("item")), "product_id")
     recs = rec.recommend(items, rules, top_n).select(
         "cart_id", "rank", "item", "reason_item", "confidence_pct", "lift", "strength").withColumn(
         "batch_id", F.lit(batch_id))
     overwrite_partitions(touched, os.path.join(out_dir, "touched"), ["batch_id"])
     overwrite_partitions(recs, os.path.join(out_dir, "recommendations"), ["batch_id"])
+    lines.unpersist()
 
 
 def run_cart_recommendation_stream(spark: SparkSession, landing_dir: str, out_dir: str, products: DataFrame,
@@ -105,7 +140,7 @@ def run_cart_recommendation_stream(spark: SparkSession, landing_dir: str, out_di
     """
     catalog = products.select("product_id", "name").persist()
     served = rules.persist()
-    _run(event_stream(spark, landing_dir, max_files_per_trigger), out_dir,
+    _run(changed_carts(event_stream(spark, landing_dir, max_files_per_trigger)), out_dir,
          lambda df, bid: _write_recommendations(df, bid, out_dir, catalog, served, top_n))
     catalog.unpersist()
     served.unpersist()

@@ -6,6 +6,10 @@ the same files.  ``foreachBatch`` is at-least-once; every write of a batch
 therefore *overwrites* the partition named after the batch id (facts,
 quarantine, per-file counts and the audit row), which makes a re-run replace
 rather than duplicate.
+
+A line delivered again in a later file loads once.  The sequence numbers of loaded lines
+are kept as bits, in folders of neighbouring numbers, so a batch looks up little more
+than its own numbers, however many lines have been loaded.
 """
 
 from __future__ import annotations
@@ -22,19 +26,36 @@ from cartwise.operators import etl
 from cartwise.sources.sinks import overwrite_partitions, read_if_exists
 from cartwise.sources.tables import read_purchase_csv
 
+#: Sequence numbers whose marks lie in one folder; a batch reads only the folders of its own numbers.
+FOLDER_LINES = 1 << 22
 FILE_COUNTS_SCHEMA = "source_file string, lines long, loaded long, rejected long"
 
 
+def _line_marks(lines: DataFrame) -> DataFrame:
+    """The sequence numbers of ``lines`` as bitmaps, each for 32768 numbers in a row, and the folder that each belongs to."""
+    return lines.groupBy(F.bitmap_bucket_number("seq").alias("block"), F.floor(F.col("seq") / FOLDER_LINES).alias("folder")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("marks"))
+
+
+def _not_loaded(lines: DataFrame, marks: DataFrame) -> DataFrame:
+    """The ``lines`` without a mark; bit ``n`` of a bitmap is bit ``n % 8`` of its byte ``n // 8``."""
+    folders = [r.folder for r in lines.select(F.floor(F.col("seq") / FOLDER_LINES).alias("folder")).distinct().collect()]
+    known = marks.filter(F.col("folder").isin(folders)).groupBy("block").agg(F.bitmap_or_agg("marks").alias("marks"))
+    bit = F.bitmap_bit_position("seq")
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, bit % 8), F.lit(0)) == 1
+    return lines.withColumn("block", F.bitmap_bucket_number("seq")).join(known, "block", "left").filter(~marked).select(*lines.columns)
+
+
 def _process_batch(batch: DataFrame, batch_id: int, products: DataFrame, out_dir: str) -> None:
     from concurrent.futures import ThreadPoolExecutor
 
     started = time.time()
     spark = batch.sparkSession
     lines = batch.distinct()
-    seen_path = os.path.join(out_dir, "seen_lines")
-    earlier = read_if_exists(spark, seen_path)
+    earlier = read_if_exists(spark, os.path.join(out_dir, "loaded_lines"))
     if earlier is not None:  # a line delivered again in a later file is the same line
-        lines = lines.join(earlier.filter(F.col("batch_id") < batch_id).select("seq"), "seq", "left_anti").select(*batch.columns)
+        lines = _not_loaded(lines, earlier.filter(F.col("batch_id") < batch_id))
     checked = etl.validate_batch(lines, products).withColumn("batch_id", F.lit(batch_id)).persist()
     loaded = checked.filter(F.col("reject_reason").isNull()).withColumn("purchase_date", etl.purchase_day())
     facts = etl.fact_rows(loaded, products).withColumn("batch_id", F.lit(batch_id))
@@ -48,12 +69,12 @@ def _process_batch(batch: DataFrame, batch_id: int, products: DataFrame, out_dir
         (facts, "fact_transactions"),
         (checked.filter(F.col("reject_reason").isNotNull()), "quarantine"),
         (per_file.drop("_last_seq"), "file_counts"),
-        (checked.select("seq", "batch_id"), "seen_lines"),
     ]
     # The outputs are independent, so they are written by concurrent jobs.
-    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        for f in [pool.submit(overwrite_partitions, df, os.path.join(out_dir, name), ["batch_id"])
-                  for df, name in outputs]:
+    with ThreadPoolExecutor(max_workers=len(outputs) + 1) as pool:
+        marks = pool.submit(overwrite_partitions, _line_marks(checked).withColumn("batch_id", F.lit(batch_id)),
+                            os.path.join(out_dir, "loaded_lines"), ["folder", "batch_id"])
+        for f in [marks, *(pool.submit(overwrite_partitions, df, os.path.join(out_dir, name), ["batch_id"]) for df, name in outputs)]:
             f.result()
     totals = per_file.agg(F.sum("loaded").alias("l"), F.sum("rejected").alias("r"), F.max("_last_seq").alias("o")).first()
     per_file.unpersist()

@@ -38,17 +38,18 @@ def fit_sweep(points: DataFrame, ks=ELBOW_K, n_init: int = 10) -> tuple[dict, in
     if n < 3:
         raise ValueError("K-Means needs at least three customers")
     models = clustering.fit_kmeans_many(points, [k for k in ks if k <= n - 1], n_init=n_init)
-    return models, clustering.elbow_k(list(models), [m.summary.trainingCost for m in models.values()])
+    return models, clustering.elbow_k(list(models), [m.inertia for m in models.values()])
 
 
 def elbow_sweep(points: DataFrame, ks=ELBOW_K, n_init: int = 10) -> DataFrame:
-    """Inertia and silhouette by squared distance of all customers per k, with the elbow and best-silhouette choices."""
+    """Inertia and Euclidean silhouette (of a sample, if there are many customers) per k, with the elbow and best-silhouette choices."""
     models, elbow = fit_sweep(points, ks, n_init)
-    rows = [(k, float(m.summary.trainingCost), clustering.squared_silhouette(m, points)) for k, m in models.items()]
+    silhouettes = clustering.sweep_silhouettes(points, models)
+    rows = [(k, m.inertia, silhouettes.get(k)) for k, m in models.items()]
     best = max(rows, key=lambda r: (-1e300 if r[2] is None else r[2], -r[0]))[0]
     return points.sparkSession.createDataFrame(
         [(*row, elbow, best) for row in rows],
-        "k int, inertia double, squared_silhouette double, elbow_k int, best_silhouette_k int")
+        "k int, inertia double, silhouette double, elbow_k int, best_silhouette_k int")
 
 
 def kmeans_elbow(spark: SparkSession, data_dir: str, n_init: int = 10) -> DataFrame:
@@ -92,7 +93,7 @@ def save_segment_model(spark: SparkSession, data_dir: str, model_dir: str, relea
     facts = read_table(spark, data_dir, "fact_transactions").filter(F.col("load_date") < F.lit(str(release)).cast("timestamp_ntz"))
     features = checkpointed(segments.customer_features(facts, read_table(spark, data_dir, "products")))
     model, _, _, profiles = _segmentation(features, k, n_init)
-    centres = spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(model.clusterCenters())], "cluster int, centre array<double>")
+    centres = spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(model.centres)], "cluster int, centre array<double>")
     write_table(profiles.select("cluster", "segment").join(F.broadcast(centres), "cluster"), os.path.join(model_dir, "clusters"))
     write_table(segments.feature_scales(features), os.path.join(model_dir, "scales"))
 

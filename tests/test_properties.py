@@ -201,7 +201,7 @@ def planted_shop(spark, tmp_path_factory):
 def test_segmentation_jobs_find_planted_kinds(spark, planted_shop):
     sweep = {r.k: r for r in customers.kmeans_elbow(spark, planted_shop, n_init=2).collect()}
     assert sorted(sweep) == list(range(2, 9)) and sweep[3].elbow_k == sweep[3].best_silhouette_k == 3
-    assert sweep[3].squared_silhouette > 0.9
+    assert sweep[3].silhouette > 0.8
     profiles = customers.cluster_profiles(spark, planted_shop, n_init=2).orderBy("avg_spent").collect()
     assert [(r.segment, r["size"]) for r in profiles] == [("Budget", 30), ("Regular", 30), ("Premium", 30)]
     kinds = {(r.customer_id % 3, r.segment) for r in customers.customer_segmentation_run(spark, planted_shop, n_init=2).collect()}

@@ -50,3 +50,21 @@ def test_loaded_lines_are_recognised_by_their_marks(spark):
     marks = feed_stream._line_marks(spark.createDataFrame([(n,) for n in loaded * 2], "seq long"))
     new = feed_stream._not_loaded(spark.createDataFrame([(n, "x") for n in asked], "seq long, item string"), marks)
     assert new.columns == ["seq", "item"] and sorted(r.seq for r in new.collect()) == [n for n in asked if n not in loaded]
+
+
+def test_shared_passes_fit_as_well_as_separate_ones(spark, small_dir):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    points = customers.standardize_features(spark, small_dir).persist()
+    fits = clustering.fit_kmeans_many(points, [2, 4, 6], n_init=10)
+    vectors = VectorAssembler(inputCols=list(clustering.Z_COLUMNS), outputCol="features").transform(points)
+    for k, fit in fits.items():
+        separate = min(KMeans(k=k, seed=seed, maxIter=300, tol=1e-3).fit(vectors).summary.trainingCost for seed in range(4))
+        assert fit.inertia <= 1.02 * separate
+        distance = clustering.assign(fit, points).toPandas()
+        own = distance[list(clustering.Z_COLUMNS)].to_numpy() - fit.centres[distance["cluster"]]
+        assert math.isclose((own ** 2).sum(), fit.inertia, rel_tol=1e-9)
+    labels = clustering.assign(fits[4], points).withColumnRenamed("cluster", "label")
+    exact = clustering.silhouette_exact(labels).where("label = 'ALL'").first().silhouette
+    assert math.isclose(clustering.sweep_silhouettes(points, fits, size=10 ** 6)[4], exact, abs_tol=1e-9)

@@ -34,6 +34,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 FREQUENT = 1 << 18
 #: Sets of one task that must share a shingle before it is reported as frequent.
 SHARED_IN_TASK = 4
+#: Cost of comparing a set with another one on its list, when moving the set to the list costs 1.
+COMPARE_COST = 0.02
 #: Shingles in a block of sets that are compared with another block.
 BLOCK_SHINGLES = 2_000_000
 #: Pairs of sketches compared at a time.
@@ -148,7 +150,7 @@ def light_boundary(list_length: float, similarity: Similarity) -> int:
     size = 0
     while size < 200:
         spare = size + 1 - similarity.needed(size + 1)
-        if (spare + 2) * (spare + 1) / 2 > (spare + 1) * (1 + list_length):
+        if (spare + 2) * (spare + 1) / 2 > (spare + 1) * (1 + COMPARE_COST * list_length):
             break
         size += 1
     return size

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -103,7 +104,12 @@ def run_cart_state_stream(spark: SparkSession, landing_dir: str, out_dir: str, m
 
 def current_cart_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current lines with a positive quantity, from the state that the last micro-batch left."""
-    carts = spark.read.format("statestore").load(os.path.join(out_dir, "_checkpoint"))
+    try:
+        carts = spark.read.format("statestore").load(os.path.join(out_dir, "_checkpoint"))
+    except PySparkException as error:
+        if error.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
+            raise
+        return spark.createDataFrame([], LINES_SCHEMA)  # no event has arrived yet
     lines = carts.select(F.col("key.cart_id").alias("cart_id"), F.explode(F.arrays_zip(
         F.col("value.groupState.product_ids").alias("product_id"), F.col("value.groupState.quantities").alias("quantity"))).alias("line"))
     return lines.select("cart_id", "line.product_id", "line.quantity").where("quantity > 0")

@@ -25,3 +25,8 @@ def test_very_late_events_and_copies_count_as_in_the_batch_job(spark, tmp_path):
         got = cart_stream.run_cart_state_stream(spark, landing, out)  # goes on from the checkpoint each time
         want = cart_state(spark.read.schema(schemas.CART_EVENTS).parquet(landing))
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_no_events_give_no_lines(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    assert cart_stream.run_cart_state_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out")).count() == 0

@@ -17,7 +17,9 @@ the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.numeric import round_half_up
@@ -179,63 +181,51 @@ def recommendation_graph(cart_items: DataFrame, rules: DataFrame, top_n: int = 5
 
 
 def association_tree(cart_items: DataFrame, rules: DataFrame, max_depth: int = 5,
-                     fan_in: int = 10, fan_out: int = 3, materialize=None) -> DataFrame:
+                     fan_in: int = 10, fan_out: int = 3) -> DataFrame:
     """Depth-bounded association tree per cart, as flat node rows.
 
     The root expands the whole cart; a deeper node expands only its own item.  At
     each node the first ``fan_in`` candidates are taken, items in the cart or on
     the node's path are dropped, and the first ``fan_out`` remain.  Because a
     deeper node's candidate list depends only on its item, each item's first
-    ``fan_in`` rules are prepared once as an array and broadcast; every depth is
-    then a narrow step over the previous one.
+    ``fan_in`` rules are prepared once as an array.
 
-    ``materialize`` (for example a reliable checkpoint) is applied to each level
-    before the next is built, so later levels do not recompute earlier ones.
+    Every depth passes all nodes on and adds the children of the deepest ones, so the
+    tree grows in one pass over the carts: no level is computed twice, written or
+    shuffled.  A node has its cart's items at hand only until its children are made.
     """
-    keep = materialize or (lambda df: df)
     ranked = ranked_rules(rules)
     items = cart_items.select("cart_id", "item")
     carts = items.groupBy("cart_id").agg(F.collect_set("item").alias("_cart"))
-    root = recommend_sets(items, ranked, ["cart_id"], fan_out)
-    level = keep(root.join(carts, "cart_id").select(
-        "cart_id", F.lit(1).alias("depth"), F.lit(None).cast("string").alias("parent"), "item",
-        F.array("item").alias("path"), "confidence", "lift", "users_bought", "_cart",
-    ))
-    lists = (
+    lists = bounded_broadcast(
         ranked.filter(F.col("_rule_rank") <= fan_in)
-        .groupBy("antecedent")
+        .groupBy(F.col("antecedent").alias("item"))
         .agg(F.array_sort(F.collect_list(F.struct(
             F.col("_rule_rank").alias("r"), "consequent", "confidence", "lift", "users_bought",
         ))).alias("_next"))
     )
-    lists = bounded_broadcast(lists)
-    levels = [level]
+
+    def node(depth: int, parent: Column, item: Column, path: Column, scores: Callable[[str], Column]) -> Column:
+        return F.struct(
+            F.lit(depth).alias("depth"), parent.alias("parent"), item.alias("item"), path.alias("path"),
+            *[scores(name).alias(name) for name in ("confidence", "lift", "users_bought")])
+
+    def children(depth: int) -> Column:
+        fresh = F.filter("_next", lambda x: ~F.array_contains("_cart", x["consequent"]) & ~F.array_contains("node.path", x["consequent"]))
+        return F.transform(F.slice(fresh, 1, fan_out), lambda x: node(
+            depth, F.col("node.item"), x["consequent"], F.concat("node.path", F.array(x["consequent"])), x.__getitem__))
+
+    nodes = recommend_sets(items, ranked, ["cart_id"], fan_out).join(carts, "cart_id").select(
+        "cart_id", "_cart", node(1, F.lit(None).cast("string"), F.col("item"), F.array("item"), F.col).alias("node"))
     for depth in range(2, max_depth + 1):
-        prev = levels[-1]
-        nxt = (
-            prev.join(lists, prev["item"] == lists["antecedent"])
-            .select(
-                "cart_id", "item", "path", "_cart",
-                F.slice(
-                    F.filter("_next", lambda x: ~F.array_contains(F.col("_cart"), x["consequent"])
-                             & ~F.array_contains(F.col("path"), x["consequent"])),
-                    1, fan_out,
-                ).alias("_kids"),
-            )
-            .select("cart_id", F.col("item").alias("parent"), "path", "_cart", F.explode("_kids").alias("k"))
-            .select(
-                "cart_id", F.lit(depth).alias("depth"), "parent", F.col("k.consequent").alias("item"),
-                F.concat("path", F.array(F.col("k.consequent"))).alias("path"),
-                F.col("k.confidence").alias("confidence"), F.col("k.lift").alias("lift"),
-                F.col("k.users_bought").alias("users_bought"), "_cart",
-            )
+        nodes = (
+            nodes.withColumn("item", F.col("node.item")).join(lists, "item", "left")
+            .select("cart_id", "_cart", F.explode(F.concat(
+                F.array("node"), F.coalesce(F.when(F.col("node.depth") == depth - 1, children(depth)), F.array()))).alias("node"))
+            .withColumn("_cart", F.when(F.col("node.depth") == depth, F.col("_cart")))
         )
-        levels.append(keep(nxt))
-    out = levels[0]
-    for nxt in levels[1:]:
-        out = out.unionByName(nxt)
-    return out.select(
-        "cart_id", F.col("depth").cast("int").alias("depth"), "parent", "item", "path",
+    return nodes.select("cart_id", "node.*").select(
+        "cart_id", "depth", "parent", "item", "path",
         round_half_up(F.col("confidence") * 100, 1).alias("confidence_pct"),
         round_half_up("lift", 2).alias("lift"),
         "users_bought",

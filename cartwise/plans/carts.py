@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartwise.operators import carts as cart_ops
 from cartwise.operators import recommend as rec
 from cartwise.operators.catalog import resolve_cart_items
-from cartwise.plans.common import checkpointed, resolved_cart_items, served_rules, visit_rules
+from cartwise.plans.common import resolved_cart_items, served_rules, visit_rules
 from cartwise.session import run_dir
 from cartwise.sources.sinks import write_table
 from cartwise.sources.tables import read_table
@@ -76,8 +76,7 @@ def recommendation_graph(spark: SparkSession, data_dir: str, rules_path: str | N
 
 def association_tree(spark: SparkSession, data_dir: str, max_depth: int = 5, rules_path: str | None = None) -> DataFrame:
     """Depth-bounded association tree of every cart, as node rows."""
-    return rec.association_tree(resolved_cart_items(spark, data_dir), served_rules(spark, data_dir, rules_path), max_depth,
-                                materialize=checkpointed)
+    return rec.association_tree(resolved_cart_items(spark, data_dir), served_rules(spark, data_dir, rules_path), max_depth)
 
 
 def cart_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,16 @@
 
 A surrogate is a keyed permutation of the entity's own characters: digits become
 digits, letters become letters of their script and case, and all else stays.  A
-permutation never maps two entities to the same surrogate, and the same entity
-always gets the same one, in whatever document it stands.  Given names are permuted
-within a list of names of their gender and script.  Anyone without the key can't
-undo it.
+permutation never maps two entities to the same surrogate, nor an entity to itself,
+and the same entity always gets the same one, in whatever document it stands and
+whatever else stands there.  Names are replaced word by word, so a surname alone
+agrees with the full name.  Given names are permuted within a list of names of their
+gender and script.  Anyone without the key can't undo it.
+
+People are found by titles, by listed given names, and by what stands around two
+capitalised words: an author, a verb of speech, an age.  Names of places and groups
+(``Virginia Beach``) are told apart by their last word and, without a listed given
+name, because the text also has one of the words in small letters.
 """
 
 from __future__ import annotations
@@ -14,7 +20,7 @@ import hmac
 import re
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +67,17 @@ UNCASED_NAMES = {
     "devanagari male": "राजेश सुरेश रमेश अमित राहुल विजय संजय अनिल मोहन राम",
     "devanagari family": "शर्मा वर्मा सिंह कुमार गुप्ता पटेल यादव मिश्रा जोशी चौधरी",
 }
+#: Last words of names of places, groups and things that begin like a person's name.
+NOT_PEOPLE = """Academy Airlines Airport Avenue Award Awards Bank Bay Beach Boulevard Bridge Building Castle Cathedral Center Centre Christians Church City Club
+    College Company Corporation County Court Creek Cup Day Democrat Democrats District Electric Falls Foundation Garden Gardens Group Hall Harbor Harbour
+    Heights Highway Hill Hills Hospital Hotel House Industries Institute Island Islands Lake Lane Library Line Market Memorial Motors Museum Parish Park Party Peak
+    Place Plaza Point Press Prize Province Republic River Road School Science Sea Shore Society Springs Square Stadium Station Street Studios Systems
+    Temple Theatre Tower Trust Tunnel University Valley Village Wing"""
+#: Words right before a person's name, and words right after one.
+BEFORE_PEOPLE = """author by colleague daughter dear director editor founder friend husband manager mother father minister named neighbour neighbor nurse
+    president professor sister brother son teacher wife"""
+AFTER_PEOPLE = """added agreed announced argued asked believes called claimed died explained explains joined laughed lives moved replied resigned retired
+    said says smiled teaches thinks told wants who whose wrote"""
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora г-н г-жа"
 #: Letters that may stand for each other: vowels and consonants of each script.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ"]
@@ -78,6 +95,7 @@ _MARKS = "".join(c for c in map(chr, range(0x300, 0x3100)) if unicodedata.catego
 _LETTER = rf"(?:[^\W\d_]|[{_MARKS}])"
 _NAME = rf"[^\W\d_a-zа-яα-ω](?:['’-]?{_LETTER})+"
 _GIVEN, _UNCASED = _any_of(GIVEN_NAMES.values()), _any_of(UNCASED_NAMES.values())
+_WORD = rf"[^\W\d_a-zа-яα-ω](?:['’]?{_LETTER})+(?:-{_NAME})?"
 _FIRST = rf"(?:{_GIVEN})(?:-{_NAME})? (?:(?:{_GIVEN}|[^\W\d_a-zа-яα-ω]\.) )?"
 PATTERNS: dict[str, str] = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
@@ -118,23 +136,46 @@ IBAN_LENGTHS = {country: size for size, countries in {
     31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 
-def permute(values: list[int], sizes: list[int], key: bytes) -> list[int]:
-    """A keyed one-to-one map of lists whose items are below ``sizes``.
+#: Capitalised words in a row, and what follows a person's name.
+CAPITALISED = re.compile(rf"(?<!\w){_WORD}(?: (?:[^\W\d_a-zа-яα-ω]\.|{_WORD}))*(?: {_WORD})(?!{_LETTER})")
+PERSON_BEFORE = re.compile(rf"(?: (?:{'|'.join(AFTER_PEOPLE.split())})\b|, (?:aged )?\d\d?,| \((?:born|aged|age|b\.) ?\d)")
+#: Capitalised words that begin sentences and lines, and are no given names.
+NO_FIRST_NAMES = set("""A After All An And As At Before Both But By Each Even Every For From He Her Here His How However I If In It Its Many Most My No
+    Now On One Only Or Our She Since So Some That The Their Then There These They This Those To Today Two We What When Where While Who Why With You
+    Your New North South East West Great Saint San United""".split())
+
+
+def _mixed(values: list[int], sizes: list[int], key: bytes, back: bool = False) -> list[int]:
+    """A keyed one-to-one map of lists whose items are below ``sizes``, or the way back.
 
     Each half is shifted in turn by amounts that a keyed hash draws from the other.
     """
     values, half = list(values), len(values) // 2
-    for turn in range(6):
+    for turn in reversed(range(6)) if back else range(6):
         own, other = (slice(0, half), slice(half, None)) if turn % 2 else (slice(half, None), slice(0, half))
         seed = bytes([turn]) + repr((values[other], sizes)).encode()
         stream = b""
         while len(stream) < 4 * len(values[own]):
             stream += hmac.digest(key, seed + len(stream).to_bytes(4, "little"), "sha512")
-        values[own] = [(v + int.from_bytes(stream[4 * i:4 * i + 4], "little")) % n
+        values[own] = [(v + (-1 if back else 1) * int.from_bytes(stream[4 * i:4 * i + 4], "little")) % n
                        for i, (v, n) in enumerate(zip(values[own], sizes[own]))]
     return values
 
 
+def permute(values: list[int], sizes: list[int], key: bytes) -> list[int]:
+    """Another list whose items are below ``sizes``: the next one in a keyed order of all such lists.
+
+    The order is a single circle, so no two lists get the same one, and none gets itself
+    unless it is the only one.
+    """
+    mixed = _mixed(values, sizes, key)
+    for i, n in enumerate(sizes):  # add one, with a carry
+        mixed[i] = (mixed[i] + 1) % n
+        if mixed[i]:
+            break
+    return _mixed(mixed, sizes, key, back=True)
+
+
 @cache
 def script_letters(c: str) -> str:
     """The lower-case or uncased letters near ``c`` in Unicode that are of its script and kind."""
@@ -193,8 +234,18 @@ def _name_after(key: bytes) -> dict[str, str]:
     return after
 
 
+@lru_cache(100_000)
 def name_surrogate(word: str, key: bytes) -> str:
-    return _name_after(key).get(word) or permute_text(word, key)
+    """The name that stands for ``word`` everywhere; listed names and others never get the same one."""
+    listed = _name_after(key)
+    if word in listed:
+        return listed[word]
+    new = permute_text(word, key)
+    while new in listed:  # the circle leads on to names that are not listed, at the latest to this one
+        new = permute_text(new, key)
+    if new != word:
+        return new
+    return permute_text("".join("x" if c.isalnum() else c for c in word), hmac.digest(key, word.encode(), "sha256"))
 
 
 def _ip(text: str, key: bytes) -> str:
@@ -244,6 +295,35 @@ def _matches(kind: str, text: str, start: int, end: int) -> Iterator[tuple[int,
         yield first, start, kind
 
 
+def _is_person(text: str, start: int, end: int, listed: bool = True) -> bool:
+    """Whether capitalised words are a person and not a place, a group or the start of a sentence.
+
+    Behind a title they always are.  Without a ``listed`` given name, no word may also stand in small letters in the text.
+    """
+    first, *_, last = text[start:end].split(" ")
+    if first.rstrip(".") in TITLES.split():
+        return True
+    if last in NOT_PEOPLE.split() or first in NO_FIRST_NAMES or first == last:
+        return False
+    return listed or not any(re.search(rf"(?<!\w){re.escape(w.lower())}(?!\w)", text) for w in (first, last))
+
+
+def _people_by_context(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Two capitalised words, or three, next to words that go with people."""
+    for m in CAPITALISED.finditer(text, start, end):
+        words = m[0].split(" ")
+        before = text[max(0, m.start() - 20):m.start()].rstrip(", ").rpartition(" ")[2]
+        if words[0].lower() in BEFORE_PEOPLE.split() and len(words) > 2:
+            before = words.pop(0).lower()
+        if before not in BEFORE_PEOPLE.split() or len(words) > 3:
+            if not PERSON_BEFORE.match(text, m.end()):
+                continue
+            words = words[-3 if words[-2][-1] == "." else -2:]
+        first = m.end() - len(" ".join(words))
+        if words[0][0].isupper() and len(words) > 1 and _is_person(text, first, m.end(), listed=False):
+            yield first, m.end()
+
+
 def _number_kind(text: str, start: int, end: int, digits: str) -> str | None:
     """What kind of number the groups from ``start`` to ``end`` are, if any."""
     joined = text[end:end + 1] == "-" or text[end:end + 1].isalnum()
@@ -298,7 +378,9 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         if kind == NUMBERS[0]:
             found += [number for a, b in _gaps(found, len(text)) for run in DIGIT_RUN.finditer(text, a, b) for number in _numbers(text, *run.span())]
         elif kind not in NUMBERS and HINTS[kind](text):
-            found += [entity for a, b in _gaps(found, len(text)) for entity in _matches(kind, text, a, b)]
+            found += [entity for a, b in _gaps(found, len(text)) for entity in _matches(kind, text, a, b)
+                      if kind != "person" or _is_person(text, *entity[:2])]
+    found += [(*person, "person") for a, b in _gaps(found, len(text)) for person in _people_by_context(text, a, b)]
     names = {w for a, b, kind in found if kind == "person" for w in text[a:b].split(" ")[1:] if w[-1] != "." and w not in TITLES.split()}
     if names:  # the surname alone is the same person
         surnames = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(names)))})(?!{_LETTER}|\w)")
@@ -306,29 +388,26 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     return sorted(found)
 
 
+def surrogate(kind: str, original: str, key: bytes) -> str:
+    """What stands for an entity in all texts.
+
+    Where nothing in it can be permuted, its characters are replaced by drawn ones.
+    """
+    own = hmac.digest(key, kind.encode(), "sha256")
+    new = MAKERS[kind](original, own)
+    if new == original:
+        return permute_text("".join("x" if not c.isspace() else c for c in original), hmac.digest(own, original.encode(), "sha256"))
+    return new
+
+
 def replace_entities(text: str, key: bytes) -> tuple[str, list[dict]]:
     """The text with surrogates, and the kind, start and length of each surrogate in it.
 
-    A surrogate that happens to be another entity of the same text would confuse the
-    two, so it is permuted on until it is neither an original nor taken.
+    Every original is replaced, so a surrogate that happens to be another entity of the text is not confused with it.
     """
-    found = find_entities(text)
-    originals = {text[a:b] for a, b, _ in found}
-    chosen: dict[tuple[str, str], str] = {}
     parts, spans, at, length = [], [], 0, 0
-    for start, end, kind in found:
-        original = text[start:end]
-        if (kind, original) not in chosen:
-            own, surrogate = hmac.digest(key, kind.encode(), "sha256"), original
-            for _ in range(1000):
-                surrogate = MAKERS[kind](surrogate, own)
-                if surrogate not in originals and surrogate not in chosen.values():
-                    break
-                if surrogate == original:  # back at the start, or nothing in it can be permuted
-                    surrogate = permute_text("".join("x" if not c.isspace() else c for c in original), hmac.digest(own, original.encode(), "sha256"))
-                    break
-            chosen[kind, original] = surrogate
-        parts += [text[at:start], chosen[kind, original]]
+    for start, end, kind in find_entities(text):
+        parts += [text[at:start], surrogate(kind, text[start:end], key)]
         length += start - at
         spans.append({"kind": kind, "start": length, "length": len(parts[-1])})
         length += len(parts[-1])

@@ -415,6 +415,8 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[dict]]:
     return "".join([*parts, text[at:]]), spans
 
 
+#: Documents whose texts are Python strings at a time.
+SLICE_ROWS = 250
 ENTITIES_SQL = "array<struct<kind: string, start: int, length: int>>"
 
 
@@ -428,7 +430,7 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     places = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("length", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, SLICE_ROWS) for whole in batches for at in range(0, whole.num_rows, SLICE_ROWS)):
             found = [(None, []) if t is None else replace_entities(t, key.encode()) for t in batch.column("text").to_pylist()]
             columns = {name: batch.column(name) for name in kept}
             columns["text"] = pa.array([t for t, _ in found], pa.string())

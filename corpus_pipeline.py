@@ -7,7 +7,7 @@ return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm.jaccard import similar_documents
@@ -29,6 +29,17 @@ def _packed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "lang", F.struct("*").alias("document"))
 
 
+def _beside_text(docs: DataFrame) -> DataFrame:
+    """``text``, with all other columns in ``document``, so that a text reaches Python once and no column can clash."""
+    return docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+
+
+def _restored(rows: DataFrame, columns: list[str], changed: dict[str, Column]) -> DataFrame:
+    """The ``columns`` that ``_beside_text`` put away, with some of them ``changed``."""
+    kept = {"text": F.col("text")} | changed
+    return rows.select(*[kept.get(c, F.col("document").getField(c)).alias(c) for c in columns])
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the quality rules hold for good text.
 
@@ -42,9 +53,9 @@ def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Rows without a ``lang`` are judged like others, by their text; null texts and those without a letter go.
     """
-    found = identify_languages(_packed(docs).drop("doc_id", "lang"), train_language_model(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)) \
-        .select(F.col("document").withField("lang", F.col("lang_pred")).alias("document")).select("document.*")
+    found = identify_languages(_beside_text(docs), train_language_model(docs))
+    known = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    return _restored(known, docs.columns, {"lang": F.col("lang_pred")})
 
 
 def ngram_jaccard_join(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -67,10 +78,8 @@ def pii(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     All rows stay, and null texts stay null.
     """
-    clean = with_surrogates(_packed(docs).drop("doc_id", "lang"), key=spark.conf.get("spark.cartwise.surrogateKey", "change this key"))
-    document = F.col("document").withField("text", F.col("text")).withField(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(document.alias("document")).select("document.*")
+    clean = with_surrogates(_beside_text(docs), key=spark.conf.get("spark.cartwise.surrogateKey", "change this key"))
+    return _restored(clean, docs.columns, {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)})
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -56,16 +56,19 @@ class TextEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null is an empty text."""
-        out: list[bytes] = []
+        return list(self.encoded(texts))
+
+    def encoded(self, texts: Sequence[str | None]) -> Iterator[bytes]:
+        """The same, with the ids of a slice of the texts in memory at a time."""
         part: list[str] = []
         chars = 0
         for text in texts:
             part.append(text or "")
             chars += len(part[-1])
             if chars >= SLICE_CHARS:
-                out += self._encode_slice(part)
+                yield from self._encode_slice(part)
                 part, chars = [], 0
-        return out + self._encode_slice(part)
+        yield from self._encode_slice(part)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -115,5 +118,5 @@ def encoded_documents(batches: Iterator, path: str, end_id: int) -> Iterator[tup
     encoder, end = text_encoder(path), np.array([end_id], dtype="<u4").tobytes()
     for batch in batches:
         ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-        for doc_id, raw in zip(ids, encoder.encode(texts)):
+        for doc_id, raw in zip(ids, encoder.encoded(texts)):
             yield doc_id, raw + end

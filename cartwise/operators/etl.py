@@ -188,8 +188,9 @@ def unknown_items(feed: DataFrame, products: DataFrame, price_list: DataFrame) -
     """Feed items that no load can place, the lines lost to each, and the nearest known name.
 
     Known are the catalog names and the priced names of the price list.  Lines are
-    counted per item first, so only distinct unknown items are compared, in full, with
-    the known names; these are broadcast if few, and only the best match is kept.
+    counted per item first, so only distinct unknown items are looked up.  A slip of the
+    pen is found by the part of the name that it left whole (:func:`names_within`); only
+    items that resemble no known name are compared with all of them.
     """
     known = products.select("name").union(
         price_list.filter(F.col("price").isNotNull()).select(normalize_name("item"))).filter(
@@ -198,12 +199,35 @@ def unknown_items(feed: DataFrame, products: DataFrame, price_list: DataFrame) -
         F.col("item").isNotNull()).distinct()
     unknown = lines.join(known, F.col("item") == F.col("name"), "left_anti").groupBy("item").agg(
         F.count(F.lit(1)).alias("lines"), F.countDistinct("member_number").alias("members"))
-    nearest = unknown.select("item").crossJoin(bounded_broadcast(known)).groupBy("item").agg(
-        F.min(F.struct(F.levenshtein("item", "name").alias("distance"), "name")).alias("_nearest"))
+    best = F.min(F.struct("distance", "name")).alias("_nearest")
+    near = names_within(unknown.select("item"), known).groupBy("item").agg(best)
+    far = unknown.select("item").join(near, "item", "left_anti").crossJoin(bounded_broadcast(known)).withColumn(
+        "distance", F.levenshtein("item", "name"))
+    nearest = near.unionByName(far.groupBy("item").agg(best))
     return unknown.join(nearest, "item", "left").select(
         "item", "lines", "members", F.col("_nearest.name").alias("nearest_name"), F.col("_nearest.distance").alias("distance"))
 
 
+def names_within(items: DataFrame, names: DataFrame, edits: int = 2) -> DataFrame:
+    """``item, name, distance`` of all pairs at most ``edits`` single-letter edits apart; a pair may come several times.
+
+    A name is cut into one part more than there may be edits, so one part at least stands
+    unchanged in the item, shifted by no more letters than there are edits.  Items and
+    names therefore meet by equal parts and the name's length, and only such pairs are compared.
+    """
+    cut = ["*", f"int(size * part div {edits + 1}) as start", f"int(size * (part + 1) div {edits + 1}) as stop"]
+    parts = f"explode(sequence(0, {edits})) as part"
+    by_name = names.selectExpr("name", "length(name) as size", parts).selectExpr(*cut).selectExpr(
+        "name", "size", "part", "substring(name, start + 1, stop - start) as letters")
+    sizes = f"explode(sequence(greatest(length(item) - {edits}, 0), length(item) + {edits})) as size"
+    by_item = items.selectExpr("item", sizes).selectExpr("*", parts).selectExpr(*cut).selectExpr(
+        "*", f"explode(sequence(start - {edits}, start + {edits})) as place").where(
+        "place >= 0 and place + stop - start <= length(item)").selectExpr(
+        "item", "size", "part", "substring(item, place + 1, stop - start) as letters")
+    return by_item.join(by_name, ["size", "part", "letters"]).select(
+        "item", "name", F.levenshtein("item", "name", edits).alias("distance")).where("distance >= 0")
+
+
 def next_batch(purchases_raw: DataFrame, offset_value: int, batch_size: int) -> DataFrame:
     """The ``batch_size`` smallest distinct ``seq`` lines above ``offset_value``.
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import csv
 import datetime
+import random
 from decimal import Decimal
 
 from cartwise import schemas
-from cartwise.operators.etl import fact_rows, new_catalog_rows, purchase_day, unknown_items, validate_batch
+from cartwise.operators.etl import fact_rows, names_within, new_catalog_rows, purchase_day, unknown_items, validate_batch
 from cartwise.plans.warehouse import csv_feed_load
 
 HEADER = ["seq", "member_number", "purchase_date", "item_description", "source_file", "received_at"]
@@ -57,6 +58,15 @@ def test_nearest_known_name_of_unknown_items(spark):
         assert (row.distance, row.nearest_name) == min((edits(item, n), n) for n in [*names, "tea"])
 
 
+def test_names_within_two_edits_are_all_found(spark):
+    # Made-up names of few letters, so that many are near each other; very short and empty ones too.
+    rng = random.Random(12)
+    items, names = ({"".join(rng.choice("abé😀") for _ in range(rng.randrange(9))) for _ in range(150)} for _ in range(2))
+    found = names_within(spark.createDataFrame([(i,) for i in items], "item string"), spark.createDataFrame([(n,) for n in names], "name string"))
+    want = {(i, n, edits(i, n)) for i in items for n in names if edits(i, n) <= 2}
+    assert {tuple(r) for r in found.select("item", "name", "distance").collect()} == want and len(want) > 500
+
+
 def test_batch_facts_without_a_valid_date_take_the_day_received(spark):
     received = datetime.datetime(2024, 3, 5, 23, 59)
     feed = spark.createDataFrame([(i, None, day, "milk", "s", received) for i, day in enumerate(

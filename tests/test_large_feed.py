@@ -16,6 +16,7 @@ from cartwise.sources import feed
     warehouse.read_purchases,
     reports.monthly_trend,
     reports.top_items,
+    reports.weekday_activity,
 ])
 def test_lines_of_a_task_stay_bounded(spark, tmp_path, monkeypatch, query):
     monkeypatch.setattr(feed, "LINES_PER_TASK", 10)

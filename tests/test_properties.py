@@ -295,3 +295,16 @@ def test_quality_run_scans_facts_once(spark, small_dir):
                                     read_table(spark, small_dir, "products"))
     plan = _plan(report)
     assert plan.count("fact_transactions.parquet") == 1
+
+
+def test_exact_silhouette_stores_no_pairs_of_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    points = spark.createDataFrame(pd.DataFrame({"label": rng.choice(["a", "b"], 60), **{z: rng.normal(size=60) for z in clustering.Z_COLUMNS}}))
+    whole = {r.label: r.silhouette for r in clustering.silhouette_exact(points).collect()}
+    compared, score = [], clustering._silhouettes
+    monkeypatch.setattr(clustering, "BLOCKS_MET", 2)
+    monkeypatch.setattr(clustering, "_silhouettes", lambda sums: compared.append(_plan(sums)) or score(sums))
+    in_blocks = {r.label: r.silhouette for r in clustering.silhouette_exact(points, block=7).collect()}
+    assert in_blocks == pytest.approx(whole, abs=1e-12)
+    plan = compared[0]
+    assert "CartesianProduct" in plan and "Exchange" not in plan[plan.index("MapInPandas"):plan.index("CartesianProduct")]

@@ -308,3 +308,9 @@ def test_exact_silhouette_stores_no_pairs_of_blocks(spark, monkeypatch):
     assert in_blocks == pytest.approx(whole, abs=1e-12)
     plan = compared[0]
     assert "CartesianProduct" in plan and "Exchange" not in plan[plan.index("MapInPandas"):plan.index("CartesianProduct")]
+
+
+def test_nearest_row_is_the_first_of_equal_ones():
+    distance = np.random.default_rng(3).integers(0, 4, (5, 200)).astype(float)
+    own, least = clustering._nearest_row(distance)
+    assert own.tolist() == distance.argmin(axis=0).tolist() and least.tolist() == distance.min(axis=0).tolist()

@@ -1,8 +1,9 @@
 """Live cart state and recommendations from the add/remove event stream.
 
-Spark keeps each cart's events and current lines in its state store.  A micro-batch
-reads and changes only the carts that its events touch, so its work doesn't grow with
-the log.  The events stay in the state because a late one counts at its client time,
+Spark keeps each cart's events and current lines in its state store, a few hundred
+neighbouring carts in one value, as a call for every single cart takes far longer than
+its few events.  A micro-batch reads and changes only the values that its events touch,
+and returns only the carts that they change, so its work doesn't grow with the log.  The events stay in the state because a late one counts at its client time,
 however late it is, and a copy of an event changes nothing.
 
 The state store and the file source share one checkpoint, so a stopped stream goes on
@@ -30,8 +31,10 @@ from cartwise.sources.sinks import overwrite_partitions, read_if_exists
 #: Keeps state on the executors' disks, with only the carts in use in memory.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LINES_SCHEMA = "cart_id long, product_id long, quantity long"
-STATE_SCHEMA = "events binary, product_ids array<long>, quantities array<long>"
-EVENT = np.dtype([("product_id", "i8"), ("at", "i8"), ("event_id", "i8"), ("step", "i8")])
+STATE_SCHEMA = "events binary, cart_ids array<long>, product_ids array<long>, quantities array<long>"
+#: Carts whose ids differ only in this many last bits share a state value.
+SHARED_BITS = 8
+EVENT = np.dtype([("cart_id", "i8"), ("product_id", "i8"), ("at", "i8"), ("event_id", "i8"), ("step", "i8")])
 
 
 def event_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -44,32 +47,37 @@ def event_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     )
 
 
-def line_quantities(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each product of a cart and its quantity after all events in the order of their times; none falls below 0.
+def line_quantities(events: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cart, product and quantity of each cart line after all events in the order of their times; none falls below 0.
 
     The quantity is the sum of all steps less the lowest sum on the way, if that is below 0.
     """
-    events = events[np.lexsort((events["event_id"], events["at"], events["product_id"]))]
-    products, first = np.unique(events["product_id"], return_index=True)
+    events = events[np.lexsort((events["event_id"], events["at"], events["product_id"], events["cart_id"]))]
+    carts, products = events["cart_id"], events["product_id"]
+    first = np.flatnonzero(np.append(True, (carts[1:] != carts[:-1]) | (products[1:] != products[:-1])))
     sums = np.cumsum(events["step"])
     before = np.append(0, sums)[first]
     last = np.append(first[1:], len(events)) - 1
-    return products, sums[last] - np.minimum(before, np.minimum.reduceat(sums, first))
+    return carts[first], products[first], sums[last] - np.minimum(before, np.minimum.reduceat(sums, first))
 
 
 def _add_events(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a cart's new events to its state; return all its lines, those with quantity 0 too."""
-    parts = [np.frombuffer(state.get[0], EVENT)] if state.exists else []
+    """Add new events to the state of their carts; return all lines of these carts, those with quantity 0 too."""
+    parts = []
     for frame in frames:
         new = np.empty(len(frame), EVENT)
         for name in EVENT.names:
-            new[name] = frame[name]
+            new[name] = frame[name] if name != "cart_id" or key[0] is not None else 0  # events without a cart share a key
         parts.append(new)
-    events = np.concatenate(parts)
-    events = events[np.unique(events["event_id"], return_index=True)[1]]
-    products, quantities = line_quantities(events)
-    state.update((events.tobytes(), products.tolist(), quantities.tolist()))
-    yield pd.DataFrame({"cart_id": key[0], "product_id": products, "quantity": quantities})
+    changed = np.unique(np.concatenate([new["cart_id"] for new in parts]))
+    events = np.concatenate(([np.frombuffer(state.get[0], EVENT)] if state.exists else []) + parts)
+    events = events[np.lexsort((events["event_id"], events["cart_id"]))]
+    again = (events["event_id"][1:] == events["event_id"][:-1]) & (events["cart_id"][1:] == events["cart_id"][:-1])
+    events = events[np.append(True, ~again)]
+    carts, products, quantities = line_quantities(events)
+    state.update((events.tobytes(), carts.tolist(), products.tolist(), quantities.tolist()))
+    now = np.isin(carts, changed)
+    yield pd.DataFrame({"cart_id": carts[now] if key[0] is not None else None, "product_id": products[now], "quantity": quantities[now]})
 
 
 def changed_carts(events: DataFrame) -> DataFrame:
@@ -77,8 +85,8 @@ def changed_carts(events: DataFrame) -> DataFrame:
     action = F.lower(F.trim("action"))
     steps = events.select(
         "cart_id", "product_id", F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', ts)").alias("at"), "event_id",
-        F.when(action == "add", 1).when(action == "remove", -1).alias("step"))
-    return steps.where("product_id is not null and step is not null").groupBy("cart_id").applyInPandasWithState(
+        F.when(action == "add", 1).when(action == "remove", -1).alias("step"), F.shiftright("cart_id", SHARED_BITS).alias("carts"))
+    return steps.where("product_id is not null and step is not null").groupBy("carts").applyInPandasWithState(
         _add_events, LINES_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
@@ -110,9 +118,10 @@ def current_cart_lines(spark: SparkSession, out_dir: str) -> DataFrame:
         if error.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
             raise
         return spark.createDataFrame([], LINES_SCHEMA)  # no event has arrived yet
-    lines = carts.select(F.col("key.cart_id").alias("cart_id"), F.explode(F.arrays_zip(
-        F.col("value.groupState.product_ids").alias("product_id"), F.col("value.groupState.quantities").alias("quantity"))).alias("line"))
-    return lines.select("cart_id", "line.product_id", "line.quantity").where("quantity > 0")
+    lines = carts.select("key.carts", F.explode(F.arrays_zip(
+        F.col("value.groupState.cart_ids").alias("cart_id"), F.col("value.groupState.product_ids").alias("product_id"), F.col("value.groupState.quantities").alias("quantity"))).alias("line"))
+    return lines.select(F.when(F.col("carts").isNotNull(), F.col("line.cart_id")).alias("cart_id"),
+                        "line.product_id", "line.quantity").where("quantity > 0")
 
 
 def _current(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:

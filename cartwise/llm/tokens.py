@@ -8,8 +8,8 @@ from itertools import filterfalse
 
 import numpy as np
 
-#: Distinct words whose ids one Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 2_000_000
+#: Distinct words whose ids one Python worker remembers before it drops those not in use.
+REMEMBERED_WORDS = 600_000
 #: New words encoded as one short text.
 GROUP = 50
 #: Characters of text encoded at a time.
@@ -82,9 +82,8 @@ class TextEncoder:
         new: set[str] = set()
         for words in split:
             new.update(filterfalse(self.words.__contains__, words))
-        if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words.clear()
-            new = set().union(*split)
+        if len(self.words) + len(new) > REMEMBERED_WORDS:  # the words of these texts stay, common ones among them
+            self.words = {w: self.words[w] for w in set().union(*split) - new}
         self._learn(new)
         out, known = [], self.words.__getitem__
         for text, head, words in zip(texts, heads, split):

@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartwise.llm import packing, pieces, token_files
-from cartwise.llm.tokens import text_encoder
+from cartwise.llm import packing, pieces, token_files, tokens
+from cartwise.llm.tokens import TextEncoder, text_encoder
 
 
 def test_word_wise_ids_are_the_library_ids(odd_texts, tokenizer):
@@ -19,6 +19,17 @@ def test_word_wise_ids_are_the_library_ids(odd_texts, tokenizer):
     assert encoder.encode(odd_texts) == encoder._whole([t or "" for t in odd_texts])
 
 
+def test_words_in_use_are_remembered_when_memory_is_full(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 30)
+    encoder, learnt = TextEncoder(tokenizer), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda new: (learnt.extend(new), learn(new)))
+    texts = [f"the common words {' '.join(f'rare{i}x{j}' for j in range(10))}" for i in range(20)]
+    found = [encoder.encode([text])[0] for text in texts]
+    assert found == encoder._whole(texts)
+    assert learnt.count("common") == 1 and len(encoder.words) <= 30
+
+
 def test_pieces_are_the_library_pieces_and_decode(spark, odd_docs, odd_texts, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = pieces.piece_model(path).library

@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 import os
+import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import filterfalse
+from itertools import islice
 
 import numpy as np
 
 #: Distinct words whose ids one Python worker remembers before it drops those not in use.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 #: New words encoded as one short text.
 GROUP = 50
 #: Characters of text encoded at a time.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
+#: Documents of a batch that are Python strings at a time.
+SLICE_DOCUMENTS = 500
+
+_LETTERS = "0-9A-Za-zÀ-ÖØ-öø-ɏ"
+_MARKS = re.escape("!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~")  # no apostrophe, as "'s" is a piece of its own
+#: Words and marks with the blank before them; what holds other characters reaches to the next blank.
+WORDS = re.compile(rf" ?(?:[{_LETTERS}]++(?=[{_MARKS}\n ]|\Z)|[{_MARKS}]++(?=[{_LETTERS} ]|\Z)|[{_MARKS}]*+\n(?=[{_LETTERS}])|[^ ]+)| ")
 
 _loaded: dict[str, TextEncoder] = {}
 
@@ -34,10 +43,10 @@ class TextEncoder:
     """Encodes texts with a byte-level BPE vocabulary, each distinct word once.
 
     A byte-level vocabulary of this kind never merges across a space that follows
-    a visible character, and the space belongs to the word behind it.  So the ids
-    of a text are the joined ids of its words, each with its leading space.  Texts
-    that have blanks in a row are encoded as a whole, as are all texts when the
-    vocabulary is of another kind.
+    a visible character, nor between a letter or digit and a mark or line end, and
+    the space belongs to the word behind it.  So the ids of a text are the joined ids
+    of its words and marks, each with its leading space.  Texts that have blanks in a
+    row are encoded as a whole, as are all texts when the vocabulary is of another kind.
     """
 
     def __init__(self, path: str):
@@ -50,9 +59,14 @@ class TextEncoder:
         self.starts_word = np.zeros(size, dtype=bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.starts_word[i] = token.startswith("Ġ")
-        self.by_word = str(self.tokenizer.pre_tokenizer).startswith("ByteLevel(add_prefix_space=False") \
-            and self.tokenizer.normalizer is None
-        self.words: dict[str, bytes | None] = {}
+        splitter = str(self.tokenizer.pre_tokenizer)
+        self.by_word = splitter.startswith("ByteLevel(add_prefix_space=False") and "use_regex=True" in splitter \
+            and self.tokenizer.normalizer is None \
+            and all(token.special for token in self.tokenizer.get_added_tokens_decoder().values())
+        #: Each known word has a number, which is the place of its ids; a new one gets the next number.
+        self.words: dict[str, int] = defaultdict(None)
+        self.words.default_factory = self.words.__len__
+        self.ids: list[bytes | None] = []
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null is an empty text."""
@@ -77,45 +91,51 @@ class TextEncoder:
     def _encode_slice(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._whole(texts)
-        split = [text.split(" ") for text in texts]
-        heads = self._whole([words[0] for words in split])
-        new: set[str] = set()
-        for words in split:
-            new.update(filterfalse(self.words.__contains__, words))
-        if len(self.words) + len(new) > REMEMBERED_WORDS:  # the words of these texts stay, common ones among them
-            self.words = {w: self.words[w] for w in set().union(*split) - new}
-        self._learn(new)
-        out, known = [], self.words.__getitem__
-        for text, head, words in zip(texts, heads, split):
+        number = self.words.__getitem__
+        split = [list(map(number, WORDS.findall(text))) for text in texts]
+        new = list(islice(reversed(self.words), len(self.words) - len(self.ids)))[::-1]
+        self.ids += [None] * len(new)
+        alone = [w for w in new if w[0] != " "]
+        for word, raw in zip(alone, self._whole(alone)):
+            self.ids[self.words[word]] = raw
+        self._learn([w[1:] for w in new if w[0] == " "])
+        out, known = [], self.ids.__getitem__
+        for text, words in zip(texts, split):
             try:
-                out.append(head + b"".join(map(known, words[1:])))
+                out.append(b"".join(map(known, words)))
             except TypeError:  # blanks in a row
                 out += self._whole([text])
+        if len(self.ids) > REMEMBERED_WORDS:  # the words of these texts stay, common ones among them
+            used = set().union(*split)
+            words = [w for w, i in self.words.items() if i in used]
+            self.ids = [self.ids[self.words[w]] for w in words]
+            self.words.clear()
+            self.words.update(zip(words, range(len(words))))
         return out
 
-    def _learn(self, new: set[str]) -> None:
-        """Remember the ids of new words; None marks words that can't be encoded on their own."""
-        words = [w for w in new if not w[:1].isspace()]
-        if len(words) < len(new) or "" in new:
-            self.words.update(dict.fromkeys([w for w in new if not w or w[0].isspace()]))
-            words = [w for w in words if w]
+    def _learn(self, new: list[str]) -> None:
+        """Remember the ids of new words that follow a blank; there are none for words that can't be encoded on their own."""
+        words = [w for w in new if w and not w[0].isspace()]
         groups = [words[i:i + GROUP] for i in range(0, len(words), GROUP)]
         found = self.tokenizer.encode_batch_fast([" " + " ".join(g) for g in groups], add_special_tokens=False)
         for group, encoding in zip(groups, found):
             ids = np.array(encoding.ids, dtype="<u4")
             cuts = (4 * np.flatnonzero(self.starts_word[ids])).tolist()
-            if len(cuts) != len(group):
-                self.words.update(zip(group, self._whole([" " + w for w in group])))
-                continue
-            raw = ids.tobytes()
-            cuts.append(len(raw))
-            self.words.update(zip(group, map(raw.__getitem__, map(slice, cuts, cuts[1:]))))
+            if len(cuts) == len(group):
+                raw = ids.tobytes()
+                cuts.append(len(raw))
+                parts = map(raw.__getitem__, map(slice, cuts, cuts[1:]))
+            else:
+                parts = self._whole([" " + w for w in group])
+            for word, part in zip(group, parts):
+                self.ids[self.words[" " + word]] = part
 
 
 def encoded_documents(batches: Iterator, path: str, end_id: int) -> Iterator[tuple[int, bytes]]:
     """``(doc_id, ids)`` of Arrow batches with ``doc_id`` and ``text``; each document ends with ``end_id``."""
     encoder, end = text_encoder(path), np.array([end_id], dtype="<u4").tobytes()
     for batch in batches:
-        ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-        for doc_id, raw in zip(ids, encoder.encoded(texts)):
-            yield doc_id, raw + end
+        for first in range(0, batch.num_rows, SLICE_DOCUMENTS):
+            part = batch.slice(first, SLICE_DOCUMENTS)
+            for doc_id, raw in zip(part.column("doc_id").to_pylist(), encoder.encoded(part.column("text").to_pylist())):
+                yield doc_id, raw + end

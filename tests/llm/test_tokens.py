@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -30,6 +31,21 @@ def test_words_in_use_are_remembered_when_memory_is_full(tokenizer, monkeypatch)
     assert learnt.count("common") == 1 and len(encoder.words) <= 30
 
 
+def test_a_word_is_remembered_once_whatever_mark_follows(tokenizer):
+    encoder, marks = TextEncoder(tokenizer), [".", ",", ";", ":", "!", "?", ")", ".\nAnd", "***", ""]
+    texts = [f"a plain word{mark} again" for mark in marks]
+    assert encoder.encode(texts) == encoder._whole(texts)
+    assert [w for w in encoder.words if "word" in w] == [" word"]
+
+
+def test_marks_line_ends_and_blanks_in_any_order_give_the_library_ids(tokenizer):
+    pick, encoder = random.Random(5), text_encoder(tokenizer)
+    parts = ["word", "The", "é", "²", "½", "12", "ж", "字", "😀", " ", " ", " ", "  ", "\n", "\n", "\t", "\r\n", "\x85", "\xa0", "\x1c",
+             ".", ",", "(", "_", "'s", "'", "’", "…", "—", "</s>", "\u0301", "\u200d"]
+    texts = ["".join(pick.choices(parts, k=pick.randrange(12))) for _ in range(20_000)]
+    assert encoder.encode(texts) == encoder._whole(texts)
+
+
 def test_pieces_are_the_library_pieces_and_decode(spark, odd_docs, odd_texts, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = pieces.piece_model(path).library

@@ -158,22 +158,23 @@ def light_boundary(list_length: float, similarity: Similarity) -> int:
 
 def describe_sets(docs: DataFrame, width: int) -> DataFrame:
     """Per document its set's id, size and sketch; and, without a sketch, how many sets of a task share a shingle."""
-    schema = pa.schema([("doc_id", pa.int64()), ("id", pa.int64()), ("size", pa.int64()), ("sketch", pa.binary())])
+    schema = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("id", pa.int64()), ("size", pa.int64()), ("sketch", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch.column("text").to_pylist(), width)
             ids = set_ids(sets)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                [batch.column("doc_id"), batch.column("row"), pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array(sketches(sets), pa.binary())], schema=schema)
             different = list(dict(zip(ids, sets)).values())
             found, counts = np.unique(np.concatenate(different), return_counts=True) if different else (np.zeros(0, np.uint64),) * 2
             often = counts >= SHARED_IN_TASK
-            yield pa.RecordBatch.from_arrays([pa.nulls(int(often.sum()), pa.int64()), pa.array(found[often].view(np.int64)),
-                                              pa.array(counts[often].astype(np.int64)), pa.nulls(int(often.sum()), pa.binary())], schema=schema)
+            none = pa.nulls(int(often.sum()), pa.int64())
+            yield pa.RecordBatch.from_arrays([none, none, pa.array(found[often].view(np.int64)), pa.array(counts[often].astype(np.int64)),
+                                              pa.nulls(len(none), pa.binary())], schema=schema)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, id long, size long, sketch binary")
+    return docs.select("doc_id", "row", "text").mapInArrow(run, "doc_id long, row long, id long, size long, sketch binary")
 
 
 class RareFirst:
@@ -245,14 +246,14 @@ def in_blocks(members: DataFrame) -> DataFrame:
 
 
 def with_partner(blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members whose sketch leaves a link with another member possible (``first``, ``one``, ``other``, ``doc_id``)."""
-    schema = pa.schema([("first", pa.int64()), ("one", pa.int32()), ("other", pa.int32()), ("doc_id", pa.int64())])
+    """The members whose sketch leaves a link with another member possible (``first``, ``one``, ``other``, ``id``, ``row``)."""
+    schema = pa.schema([("first", pa.int64()), ("one", pa.int32()), ("other", pa.int32()), ("id", pa.int64()), ("row", pa.int64())])
 
     def run(table: pa.Table) -> pa.Table:
         near = possible_partners(table.column("sketch").to_pylist(), table.column("size").to_numpy(), similarity)
         return table.select(schema.names).filter(pa.array(near))
 
-    return blocks.groupBy("first", "one", "other").applyInArrow(run, "first long, one int, other int, doc_id long")
+    return blocks.groupBy("first", "one", "other").applyInArrow(run, "first long, one int, other int, id long, row long")
 
 
 def links_within(sets: list[np.ndarray], similarity: Similarity) -> list[tuple[int, int]]:
@@ -284,14 +285,15 @@ def links_within(sets: list[np.ndarray], similarity: Similarity) -> list[tuple[i
 
 
 def find_links(blocks: DataFrame, width: int, similarity: Similarity) -> DataFrame:
-    """Links (``a``, ``b``) between the documents of each pair of blocks (``doc_id``, ``text``)."""
+    """Links (``a``, ``b``) between the sets of each pair of blocks (``id``, ``text``)."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def run(table: pa.Table) -> pa.Table:
-        ids = table.column("doc_id").to_pylist()
+        texts = dict(zip(table.column("id").to_pylist(), table.column("text")))  # repeated rows bring a set twice
+        ids = list(texts)
         if len(ids) < 2:
             return schema.empty_table()
-        links = links_within(shingle_sets(table.column("text").to_pylist(), width), similarity)
+        links = links_within(shingle_sets([t.as_py() for t in texts.values()], width), similarity)
         return pa.table({"a": pa.array([ids[i] for i, _ in links], pa.int64()),
                          "b": pa.array([ids[j] for _, j in links], pa.int64())}, schema=schema)
 
@@ -303,12 +305,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, the document's own
     if there is none.  Equal sets always link, unless they are empty: null texts and
-    texts without words stand alone.  Repeated rows give repeated rows; other columns
-    are ignored; an empty table gives no rows.  Components are exact.  A document without
-    an id links with nothing, and its ``component_id`` is null.
+    texts without words stand alone.  Every row is a document of its own: ids may repeat,
+    and one without an id links like any other.  Other columns are ignored; an empty
+    table gives no rows.  Components are exact.
     """
     spark, similarity = docs.sparkSession, Similarity(percent)
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("row"))
     described = write_table(describe_sets(docs, width), run_dir(spark, "shingle-sets"))
     members = described.where("sketch is not null")
     frequent = described.where("sketch is null").groupBy("id").agg(F.sum("size").alias("sets"))
@@ -317,20 +319,22 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     total = members.agg(F.sum("size")).first()[0] or 1
     boundary = light_boundary(float((often["sets"].to_numpy(np.float64) ** 2).sum()) / total, similarity)
 
-    classes = write_table(members.where("size > 0 and doc_id is not null").groupBy("id").agg(
-        F.min("doc_id").alias("doc_id"), F.min("sketch").alias("sketch"), F.count("*").alias("copies")), run_dir(spark, "different-sets"))
-    together = write_table(list_members(first_keys(docs.where("doc_id is not null"), width, similarity, order, boundary)), run_dir(spark, "shared-lists"))
+    classes = write_table(members.where("size > 0").groupBy("id").agg(
+        F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.min("sketch").alias("sketch"), F.count("*").alias("copies")),
+        run_dir(spark, "different-sets"))
+    together = write_table(list_members(first_keys(docs, width, similarity, order, boundary)), run_dir(spark, "shared-lists"))
     near = write_table(with_partner(in_blocks(together).join(classes, "id"), similarity), run_dir(spark, "near-sets"))
-    texts = docs.join(sent_if_few(near.select("doc_id").distinct(), "near-ids"), "doc_id", "left_semi")
-    found = connected_components(find_links(near.join(texts, "doc_id"), width, similarity))
+    texts = docs.join(sent_if_few(near.select("row").distinct(), "near-rows"), "row", "left_semi")
+    texts = texts.where("doc_id is not null").unionByName(texts.where("doc_id is null").dropDuplicates(["row"]))
+    found = connected_components(find_links(near.join(texts, "row"), width, similarity)).withColumnRenamed("node", "id")
+    smallest = found.join(classes, "id").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     # Most documents are alone: only copies and linked sets get a component other than their own id.
-    linked = classes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").where("copies > 1 or component is not null") \
-        .select("id", "copies", F.coalesce("component", "doc_id").alias("component"))
+    linked = classes.join(found.join(smallest, "component"), "id", "left").where("copies > 1 or component is not null") \
+        .select("id", "copies", F.coalesce("smallest", "doc_id").alias("component"))
     own = members.select("doc_id", "id", F.col("size").alias("n_shingles"))
-    alone = F.expr("n_shingles = 0 or doc_id is null")
-    grouped = join_counted(own.where(~alone), linked, ["id"], "copies", members.count(), "left")
+    grouped = join_counted(own.where("n_shingles > 0"), linked, ["id"], "copies", members.count(), "left")
     return grouped.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).unionByName(
-        own.where(alone).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+        own.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     that labels still have to go.  Each round is written to the shared folder.
     """
     spark = links.sparkSession
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = write_table(both, run_dir(spark, "links"))
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = write_table(links.select(F.inline(ways)).distinct(), run_dir(spark, "links"))  # finds the links once, not for each way
     labels = write_table(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed("a", "node"),
                          run_dir(spark, "labels"))
     while True:

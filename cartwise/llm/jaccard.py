@@ -192,8 +192,11 @@ class RareFirst:
 
 
 def first_keys(docs: DataFrame, width: int, similarity: Similarity, order, boundary: int) -> DataFrame:
-    """``key``, ``id`` and ``size``: the lists on which each different set stands at first."""
-    schema = pa.schema([("key", pa.int64()), ("id", pa.int64()), ("size", pa.int64())])
+    """``id`` and ``key``: the lists on which each different set stands at first.
+
+    This is the largest table of the join, so keys have 48 bits: a list that two keys share only costs a comparison.
+    """
+    schema = pa.schema([("id", pa.int64()), ("key", pa.int64())])
 
     def keys(shingles: np.ndarray) -> np.ndarray:
         size = len(shingles)
@@ -218,22 +221,29 @@ def first_keys(docs: DataFrame, width: int, similarity: Similarity, order, bound
             found = {i: keys(s) for i, s in different.items()}
             counts = [len(k) for k in found.values()]
             yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([np.zeros(0, np.uint64), *found.values()]).view(np.int64)),
                 pa.array(np.repeat(np.array(list(found), np.int64), counts)),
-                pa.array(np.repeat(np.array([len(s) for s in different.values()], np.int64), counts))], schema=schema)
+                pa.array((np.concatenate([np.zeros(0, np.uint64), *found.values()]) >> np.uint64(16)).view(np.int64))], schema=schema)
 
-    return docs.select("text").mapInArrow(run, "key long, id long, size long")
+    return docs.select("text").mapInArrow(run, "id long, key long")
 
 
 def list_members(keys: DataFrame) -> DataFrame:
-    """``first``, ``id`` and ``size``: the sets that share a list, named by the smallest id on it.
+    """``first`` and ``id``: the sets that share a list, named by the smallest id on it.
 
     Near copies share many lists, but mostly the same smallest id, so each of them
     is a member of few groups.  Lists with a single set are dropped.
     """
     on_list = Window.partitionBy("key")
     shared = keys.withColumn("first", F.min("id").over(on_list)).withColumn("last", F.max("id").over(on_list)).where("first < last")
-    return shared.select("first", "id", "size").distinct()
+    return shared.select("first", "id").distinct()
+
+
+def of_like_size(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members (``first``, ``id``, ``size``) of whose group another one is near enough in size to link."""
+    by_size = Window.partitionBy("first").orderBy("size")
+    sized = members.withColumn("less", F.lag("size").over(by_size)).withColumn("more", F.lead("size").over(by_size))
+    return sized.where((100 * F.col("less") >= similarity.percent * F.col("size")) | (100 * F.col("size") >= similarity.percent * F.col("more"))) \
+        .select("first", "id", "size")
 
 
 def in_blocks(members: DataFrame) -> DataFrame:
@@ -320,10 +330,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     boundary = light_boundary(float((often["sets"].to_numpy(np.float64) ** 2).sum()) / total, similarity)
 
     classes = write_table(members.where("size > 0").groupBy("id").agg(
-        F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.min("sketch").alias("sketch"), F.count("*").alias("copies")),
-        run_dir(spark, "different-sets"))
-    together = write_table(list_members(first_keys(docs, width, similarity, order, boundary)), run_dir(spark, "shared-lists"))
-    near = write_table(with_partner(in_blocks(together).join(classes, "id"), similarity), run_dir(spark, "near-sets"))
+        F.min("doc_id").alias("doc_id"), F.min("row").alias("row"), F.min("size").alias("size"), F.min("sketch").alias("sketch"),
+        F.count("*").alias("copies")), run_dir(spark, "different-sets"))
+    together = list_members(first_keys(docs, width, similarity, order, boundary)).join(classes.select("id", "size"), "id")
+    together = write_table(of_like_size(together, similarity), run_dir(spark, "shared-lists"))
+    near = write_table(with_partner(in_blocks(together).join(classes.drop("size"), "id"), similarity), run_dir(spark, "near-sets"))
     texts = docs.join(sent_if_few(near.select("row").distinct(), "near-rows"), "row", "left_semi")
     texts = texts.where("doc_id is not null").unionByName(texts.where("doc_id is null").dropDuplicates(["row"]))
     found = connected_components(find_links(near.join(texts, "row"), width, similarity)).withColumnRenamed("node", "id")

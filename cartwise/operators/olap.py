sales_cube_refresh: count customers before the 16 groupings

Symptom: sales_cube_refresh needs much memory in each task, and spills to disk when that runs short.
Evidence: The distinct customer count made every line of a customer go through all 16 groupings. On 2.5 million facts, 12.1 million rows were shuffled for it, and a task held up to 223 MB.
Fix: Mark one line of each customer per way to group by month and category, sum the marks up with the sales per cell, and build the groupings from these sums.
Effect: at 1 GB of input CPU 1311 -> 463 s, shuffle 4.21 -> 0.98 GB, spill 2.48 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 72 -> 15 s, peak JVM execution memory of a task 1145 -> 445 MB; at 6 GB of input CPU 6950 -> 1346 s, shuffle 25.17 -> 5.99 GB, spill 16.04 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 83 -> 14 s, peak JVM execution memory of a task 1510 -> 487 MB; with hot keys, at 1 GB of input CPU 1287 -> 374 s, shuffle 3.83 -> 0.88 GB, spill 2.24 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 70 -> 9 s, peak JVM execution memory of a task 1078 -> 412 MB.

@@ -6,7 +6,7 @@ counts cannot be summed upward, so every level is computed from the facts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.operators.etl import latest_profiles
@@ -15,11 +15,12 @@ CUSTOMER_COLUMNS = ("age_group", "location", "customer_segment")
 CALENDAR_COLUMNS = ("year", "month")
 
 
-def _measures():
+def _measures(customers: Column | None = None):
+    """Sales, quantity and distinct customers; ``customers`` is their number if lines don't tell it."""
     return [
         F.sum("total_price").cast("decimal(28,2)").alias("total_sales"),
         F.sum("quantity").cast("long").alias("total_quantity"),
-        F.countDistinct("customer_id").alias("unique_customers"),
+        (F.countDistinct("customer_id") if customers is None else customers).alias("unique_customers"),
     ]
 
 
@@ -94,15 +95,31 @@ def sales_cube(facts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Sales with all subtotals over month, category, location and customer segment.
 
     ``grouped_by`` names the dimensions of a row, so that a null among them is a value
-    and elsewhere means "all".  Facts are first summed up per customer, month and
-    category: this shrinks them before the join and the 16 groupings, and keeps the
-    customers apart, whose distinct numbers do not add up.
+    and elsewhere means "all".  Facts are first summed up per customer, month and category.
+
+    Distinct customers don't add up over months and categories, but they do over locations and
+    segments, as a customer has only one of each.  So for each way to group by month and
+    category, one line of a customer is marked, and the marks are summed up like the sales.
+    The 16 groupings then start from these sums and not from the lines of every customer.
     """
     day = F.col("time_id").cast("string")
     month = F.concat_ws("-", F.substring(day, 1, 4), F.substring(day, 5, 2))
     lines = facts.groupBy("customer_id", month.alias("month"), "category").agg(
         F.sum("total_price").alias("total_price"), F.sum("quantity").alias("quantity"))
-    buyers = latest_profiles(profiles).select("customer_id", "location", "customer_segment")
+
+    def first_line(*dimensions: str) -> Column:
+        """1 for one line of each customer within the ``dimensions``, else 0."""
+        of = Window.partitionBy("customer_id", *dimensions).orderBy(*[d for d in ("month", "category") if d not in dimensions])
+        return (F.col("customer_id").isNotNull() & (F.row_number().over(of) == 1)).cast("long")
+
+    marks = {"buyers": first_line(), "month_buyers": first_line("month"), "category_buyers": first_line("category"),
+             "month_category_buyers": F.col("customer_id").isNotNull().cast("long")}
+    profile = latest_profiles(profiles).select("customer_id", "location", "customer_segment")
+    cells = lines.withColumns(marks).join(profile, "customer_id", "left").groupBy(*CUBE_DIMENSIONS).agg(
+        *[F.sum(c).alias(c) for c in ("total_price", "quantity", *marks)])
+    by_month, by_category = F.grouping("month") == 0, F.grouping("category") == 0
+    customers = (F.when(by_month & by_category, F.sum("month_category_buyers")).when(by_month, F.sum("month_buyers"))
+                 .when(by_category, F.sum("category_buyers")).otherwise(F.sum("buyers")))
     names = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in CUBE_DIMENSIONS])
-    cube = lines.join(buyers, "customer_id", "left").cube(*CUBE_DIMENSIONS).agg(names.alias("grouped_by"), *_measures())
+    cube = cells.cube(*CUBE_DIMENSIONS).agg(names.alias("grouped_by"), *_measures(customers))
     return cube.select("grouped_by", *CUBE_DIMENSIONS, "total_sales", "total_quantity", "unique_customers")

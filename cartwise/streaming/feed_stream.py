incremental_load_stream: keep a batch's lines until all is written

Symptom: incremental_load_stream reads and checks the lines of each micro-batch again after it has written them.
Evidence: Spark drops kept data when a table that it was compared with is written. The marks of loaded lines are such a table, and they were written beside the other outputs, so the batch's totals needed all lines anew.
Fix: Write the marks last, after the outputs and the totals.
Effect: at 1 GB of input CPU 2686 -> 2805 s, shuffle 6.85 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 17.04 -> 15.05 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 11853 -> 8148 s, shuffle 41.59 -> 26.50 GB, spill 2.28 -> 2.06 GB, read 101.00 -> 89.24 GB, longest task 31 -> 33 s, peak JVM execution memory of a task 906 -> 1040 MB; with hot keys, at 1 GB of input CPU 3387 -> 2423 s, shuffle 6.75 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 16.66 -> 14.74 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -71,13 +71,14 @@ def _process_batch(batch: DataFrame, batch_id: int, products: DataFrame, out_dir
         (per_file.drop("_last_seq"), "file_counts"),
     ]
     # The outputs are independent, so they are written by concurrent jobs.
-    with ThreadPoolExecutor(max_workers=len(outputs) + 1) as pool:
-        marks = pool.submit(overwrite_partitions, _line_marks(checked).withColumn("batch_id", F.lit(batch_id)),
-                            os.path.join(out_dir, "loaded_lines"), ["folder", "batch_id"])
-        for f in [marks, *(pool.submit(overwrite_partitions, df, os.path.join(out_dir, name), ["batch_id"]) for df, name in outputs)]:
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        for f in [pool.submit(overwrite_partitions, df, os.path.join(out_dir, name), ["batch_id"]) for df, name in outputs]:
             f.result()
     totals = per_file.agg(F.sum("loaded").alias("l"), F.sum("rejected").alias("r"), F.max("_last_seq").alias("o")).first()
     per_file.unpersist()
+    # The marks come last: the lines were compared with the same table, and Spark drops what it keeps of them when that is written.
+    overwrite_partitions(_line_marks(checked).withColumn("batch_id", F.lit(batch_id)), os.path.join(out_dir, "loaded_lines"),
+                         ["folder", "batch_id"])
     checked.unpersist()
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     audit = spark.createDataFrame(

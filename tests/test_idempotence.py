@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from cartwise import schemas
 from cartwise.operators import etl
 from cartwise.plans import carts, mining, warehouse
 from cartwise.sources.feed import parse_purchases
@@ -92,6 +95,26 @@ def test_line_delivered_again_in_a_later_file_loads_once(spark, small_dir, tmp_p
     assert feed_stream.loaded_facts(spark, out).count() == counts["loaded"].sum()
 
 
+def test_a_batch_works_its_lines_out_once_beside_earlier_batches(spark, small_dir, tmp_path):
+    products = read_table(spark, small_dir, "products")
+    feed = read_table(spark, small_dir, "purchase_lines").distinct().orderBy("seq").limit(60).collect()
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        seen.add(1)
+        return text
+
+    for batch_id, lines in enumerate((feed[:40], feed[30:])):  # ten lines come again
+        seen.value = 0
+        batch = spark.createDataFrame(lines, schemas.PURCHASE_LINES).withColumn("item_description", counted("item_description"))
+        feed_stream._process_batch(batch, batch_id, products, str(tmp_path))
+        assert seen.value == len(lines)
+    assert feed_stream.file_counts(spark, str(tmp_path)).agg({"lines": "sum"}).first()[0] == len(feed)
+    audit = spark.read.parquet(str(tmp_path / "load_audit"))
+    assert audit.selectExpr("sum(records_loaded + records_rejected)").first()[0] == len(feed)
+
+
 def test_csv_reader_round_trip(spark, odd_dir, tmp_path):
     feed = read_table(spark, odd_dir, "purchase_lines")
     path = str(tmp_path / "csv")
